@@ -1,0 +1,5 @@
+-- Distinct sensors per local day (exact; the job's estimate must lie within 5% of it).
+SELECT CAST(make_timestamp(epoch_us(event_time) + 19800000000) AS DATE) AS day,
+       CAST(COUNT(DISTINCT sensor_id) AS DOUBLE) AS sensors_estimate
+FROM sensor_readings
+GROUP BY 1

@@ -160,11 +160,15 @@ def to_reading_log(accepted_rows: DataFrame, processing_time: Column | None = No
 def reading_message(sensor_id: Column, event_time: Column, vehicle_count: Column, speed: Column) -> Column:
     """The wire JSON of one reading: UTC timestamp with all six fraction digits."""
     return F.to_json(
-        F.struct(
-            sensor_id.alias("sensor_id"),
-            format_iso_utc(event_time).alias("timestamp"),
-            vehicle_count.alias("vehicle_count"),
-            speed.alias("avg_speed_kmh"),
+        F.named_struct(
+            F.lit("sensor_id"),
+            sensor_id,
+            F.lit("timestamp"),
+            format_iso_utc(event_time),
+            F.lit("vehicle_count"),
+            vehicle_count,
+            F.lit("avg_speed_kmh"),
+            speed,
         )
     )
 
@@ -188,11 +192,15 @@ def route_messages(readings: DataFrame) -> DataFrame:
 def alert_message(sensor_id: Column, event_time: Column, vehicle_count: Column, speed: Column) -> Column:
     """The JSON of one alert, under the decoded field names."""
     return F.to_json(
-        F.struct(
-            sensor_id.alias("sensor_id"),
-            format_iso_utc(event_time).alias("event_time"),
-            vehicle_count.alias("vehicle_count"),
-            speed.alias("avg_speed"),
+        F.named_struct(
+            F.lit("sensor_id"),
+            sensor_id,
+            F.lit("event_time"),
+            format_iso_utc(event_time),
+            F.lit("vehicle_count"),
+            vehicle_count,
+            F.lit("avg_speed"),
+            speed,
         )
     )
 

@@ -21,12 +21,19 @@ from pyspark.sql import functions as F
 ROW_INDEX_BITS = 33
 
 
-def with_ordinal(df: DataFrame, name: str = "ordinal", checkpoint: bool = True) -> DataFrame:
+def with_ordinal(
+    df: DataFrame, name: str = "ordinal", checkpoint: bool = True, partition_order: str | None = None
+) -> DataFrame:
     """Add a 1-based position following partition order, then row order within partitions.
 
+    ``partition_order`` names a column that is constant within each partition
+    (such as the source file of a file read one file per partition); partitions
+    are then taken in its order instead of by index.
+
     The numbered frame is read twice (for counts and for rows), so by default it
     is checkpointed to the shared checkpoint folder first: both reads then see
-    exactly the same partitions, also after an executor is lost.
+    exactly the same partitions, also after an executor is lost. A
+    deterministic source, such as a file read, needs no checkpoint.
     """
     tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     if checkpoint:
@@ -34,8 +41,10 @@ def with_ordinal(df: DataFrame, name: str = "ordinal", checkpoint: bool = True)
 
         work_dir(df.sparkSession)
         tagged = tagged.checkpoint(eager=True)
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sort_key = [F.min(partition_order).alias("_key")] if partition_order else [F.lit(0).alias("_key")]
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), *sort_key)
+    # One row per partition: this window's single task handles a bounded table.
+    before = Window.orderBy("_key", "_pid").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     local_index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), ROW_INDEX_BITS)
     return (
