@@ -56,12 +56,26 @@ def message_id(partition: Column | str = "partition", offset: Column | str = "of
     return F.shiftleft(p.cast("long"), OFFSET_BITS) + o
 
 
+def is_json_object(text: Column) -> Column:
+    """The text is one well-formed JSON object.
+
+    ``from_json`` alone returns the fields it read before a truncation; the key
+    listing is null for malformed JSON and for anything but an object.
+    """
+    return F.json_object_keys(text).isNotNull()
+
+
 def _message_struct(value: Column) -> Column:
-    return F.from_json(value.cast("string"), MESSAGE_SCHEMA)
+    text = value.cast("string")
+    return F.when(is_json_object(text), F.from_json(text, MESSAGE_SCHEMA))
 
 
 def decode_messages(raw: DataFrame, processing_time: Column | None = None) -> DataFrame:
-    """Every message as a reading; broken fields are null, nothing is dropped."""
+    """Every message as a reading; broken fields are null, nothing is dropped.
+
+    A value that is null, malformed or not a JSON object gives a reading whose
+    four fields are all null.
+    """
     m = _message_struct(F.col("value"))
     now = processing_time if processing_time is not None else F.current_timestamp()
     return raw.select(
@@ -85,7 +99,7 @@ def conform_messages(raw: DataFrame) -> DataFrame:
     2-place value.
     """
     text = F.col("value").cast("string")
-    m = F.from_json(text, MESSAGE_SCHEMA)
+    m = _message_struct(F.col("value"))
     some_null = (
         m["sensor_id"].isNull() | m["timestamp"].isNull() | m["vehicle_count"].isNull() | m["avg_speed_kmh"].isNull()
     )
