@@ -32,6 +32,7 @@ def build_session(master: str | None = None, app: str = "roadpulse", conf: dict
         builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
     settings.setdefault("spark.ui.enabled", "false")
+    settings.setdefault("spark.ui.showConsoleProgress", "false")
     settings.update(conf or {})
     for k, v in settings.items():
         builder = builder.config(k, v)
