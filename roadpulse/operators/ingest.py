@@ -70,15 +70,34 @@ def _message_struct(value: Column) -> Column:
     return F.when(is_json_object(text), F.from_json(text, MESSAGE_SCHEMA))
 
 
+def _parsed(raw: DataFrame) -> DataFrame:
+    """The raw columns plus the message parsed once, as column ``_m``.
+
+    The parse is produced by a one-row generator. A filter on a column derived
+    from a projection is pushed below that projection with the expression
+    copied into the condition; a filter on generator output cannot move below
+    the generator, so filtering on the outcome (``reason IS NULL``) never
+    parses a message twice.
+    """
+    return raw.select(
+        "partition",
+        "offset",
+        "key",
+        "value",
+        F.col("timestamp").alias("ingested_at"),
+        F.inline(F.array(F.struct(_message_struct(F.col("value")).alias("_m")))),
+    )
+
+
 def decode_messages(raw: DataFrame, processing_time: Column | None = None) -> DataFrame:
     """Every message as a reading; broken fields are null, nothing is dropped.
 
     A value that is null, malformed or not a JSON object gives a reading whose
     four fields are all null.
     """
-    m = _message_struct(F.col("value"))
+    m = F.col("_m")
     now = processing_time if processing_time is not None else F.current_timestamp()
-    return raw.select(
+    return _parsed(raw).select(
         "partition",
         "offset",
         m["sensor_id"].alias("sensor_id"),
@@ -86,7 +105,7 @@ def decode_messages(raw: DataFrame, processing_time: Column | None = None) -> Da
         m["avg_speed_kmh"].alias("avg_speed"),
         parse_event_time(m["timestamp"]).alias("event_time"),
         now.alias("processing_time"),
-        F.col("timestamp").alias("ingested_at"),
+        "ingested_at",
     )
 
 
@@ -98,38 +117,50 @@ def conform_messages(raw: DataFrame) -> DataFrame:
     ``speed`` is the speed as sent (unrounded double), ``avg_speed`` the stored
     2-place value.
     """
+    m = F.col("_m")
     text = F.col("value").cast("string")
-    m = _message_struct(F.col("value"))
     some_null = (
         m["sensor_id"].isNull() | m["timestamp"].isNull() | m["vehicle_count"].isNull() | m["avg_speed_kmh"].isNull()
     )
-    # The untyped parse only runs for the rare message with a null typed field.
-    t = F.when(m.isNotNull() & some_null, F.from_json(text, MESSAGE_TEXT_SCHEMA))
-    missing = some_null & (
+    fields = _parsed(raw).select(
+        "partition",
+        "offset",
+        "key",
+        "value",
+        "ingested_at",
+        (F.col("value").isNull() | ~F.is_valid_utf8(text) | m.isNull()).alias("_not_json"),
+        # The untyped parse only runs for the rare message with a null typed field.
+        F.when(m.isNotNull() & some_null, F.from_json(text, MESSAGE_TEXT_SCHEMA)).alias("_t"),
+        m["sensor_id"].alias("sensor_id"),
+        parse_event_time(m["timestamp"]).alias("event_time"),
+        m["vehicle_count"].alias("vehicle_count"),
+        m["avg_speed_kmh"].alias("speed"),
+        half_away(m["avg_speed_kmh"], config.SPEED_TYPE).alias("avg_speed"),
+    )
+    t = F.col("_t")
+    missing = t.isNotNull() & (
         t["sensor_id"].isNull() | t["timestamp"].isNull() | t["vehicle_count"].isNull() | t["avg_speed_kmh"].isNull()
     )
-    event_time = parse_event_time(m["timestamp"])
-    speed = m["avg_speed_kmh"]
-    stored_speed = half_away(speed, config.SPEED_TYPE)
+    speed = F.col("speed")
     reason = (
-        F.when(F.col("value").isNull() | ~F.is_valid_utf8(text) | m.isNull(), F.lit(NOT_JSON))
+        F.when(F.col("_not_json"), F.lit(NOT_JSON))
         .when(missing, F.lit(MISSING_FIELD))
-        .when(m["vehicle_count"].isNull() | speed.isNull(), F.lit(BAD_TYPE))
-        .when(event_time.isNull(), F.lit(BAD_TIMESTAMP))
-        .when(F.isnan(speed) | stored_speed.isNull(), F.lit(OUT_OF_RANGE))
-        .when(F.char_length(m["sensor_id"]) > config.MAX_SENSOR_ID_CHARS, F.lit(ID_TOO_LONG))
+        .when(F.col("vehicle_count").isNull() | speed.isNull(), F.lit(BAD_TYPE))
+        .when(F.col("event_time").isNull(), F.lit(BAD_TIMESTAMP))
+        .when(F.isnan(speed) | F.col("avg_speed").isNull(), F.lit(OUT_OF_RANGE))
+        .when(F.char_length(F.col("sensor_id")) > config.MAX_SENSOR_ID_CHARS, F.lit(ID_TOO_LONG))
     )
-    return raw.select(
+    return fields.select(
         "partition",
         "offset",
         "key",
         "value",
-        m["sensor_id"].alias("sensor_id"),
-        event_time.alias("event_time"),
-        m["vehicle_count"].alias("vehicle_count"),
-        speed.alias("speed"),
-        stored_speed.alias("avg_speed"),
-        F.col("timestamp").alias("ingested_at"),
+        "sensor_id",
+        "event_time",
+        "vehicle_count",
+        "speed",
+        "avg_speed",
+        "ingested_at",
         reason.alias("reason"),
     )
 

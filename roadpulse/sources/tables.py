@@ -23,8 +23,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all cores when it has fewer splits than the session's parallelism.
+
+    Message parsing is the costly step of every raw-topic job. A large input
+    already splits into at least as many tasks as there are cores and is left
+    as it is; only an input smaller than that (a few small files, or one file
+    with a single row group) is shuffled, which moves little data.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def raw_messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, TRAFFIC_RAW)
+    """The raw topic table, spread over the session's cores when it is small."""
+    return spread(read_table(spark, base, TRAFFIC_RAW))
 
 
 def sensor_readings(spark: SparkSession, base: str) -> DataFrame:

@@ -31,6 +31,7 @@ from roadpulse.operators import alerts as alert_ops
 from roadpulse.operators import analytics, congestion, ingest
 from roadpulse.plans import logs
 from roadpulse.schemas import RAW_TOPIC_SCHEMA
+from roadpulse.sources import tables
 
 # Sources ---------------------------------------------------------------------
 
@@ -82,7 +83,7 @@ def start_reading_log(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        conformed = ingest.conform_messages(batch).persist()
+        conformed = ingest.conform_messages(tables.spread(batch)).persist()
         try:
             logs.store_readings(spark, conformed, log_path, tz)
             logs.store_rejected(spark, conformed, quarantine_path)
@@ -116,7 +117,7 @@ def start_critical_alerts(
     """Append one alert per accepted reading below 10 km/h to the alert log, every 10 seconds."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = logs.with_log_day(alert_rows(ingest.conform_messages(batch)), tz)
+        rows = logs.with_log_day(alert_rows(ingest.conform_messages(tables.spread(batch))), tz)
         logs.append_new_rows(batch.sparkSession, rows, alert_log_path, logs.MESSAGE_KEY, partition_col="day")
 
     writer = raw.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
