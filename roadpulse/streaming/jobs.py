@@ -42,16 +42,23 @@ def kafka_source(
     topic: str = config.RAW_TOPIC,
     starting_offsets: str = "latest",
     fail_on_data_loss: bool = False,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """The raw topic as a stream, from the latest offsets, tolerating lost offsets."""
-    return (
+    """The raw topic as a stream, from the latest offsets, tolerating lost offsets.
+
+    ``min_partitions`` splits each topic partition's offset range over several
+    tasks, so parsing is not limited to one task per topic partition.
+    """
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", str(fail_on_data_loss).lower())
-        .load()
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
+    return reader.load()
 
 
 def file_source(
@@ -309,3 +316,30 @@ def read_congestion_windows(spark: SparkSession, windows_path: str) -> DataFrame
         "speed_units",
     )
     return congestion.congestion_measures(shaped, congestion.MESSAGE_SPEED_SCALE)
+
+
+def start_traffic_jobs(
+    spark: SparkSession,
+    raw: DataFrame,
+    folder: str,
+    checkpoints: str,
+    brokers: str | None = None,
+    available_now: bool = False,
+) -> list[StreamingQuery]:
+    """Start the reading-log, window and alert queries over one source definition.
+
+    Each query reads the source itself and keeps its own checkpoint and
+    trigger; ``await_any`` ends the job when any of them stops or fails.
+    """
+    return [
+        start_reading_log(raw, f"{folder}/reading_log", f"{folder}/quarantine", f"{checkpoints}/readings", available_now),
+        start_congestion_windows(raw, f"{folder}/congestion_windows", f"{checkpoints}/windows", available_now),
+        start_critical_alerts(raw, f"{folder}/alert_log", f"{checkpoints}/alerts", available_now),
+        start_alert_publish(
+            raw, f"{checkpoints}/publish", brokers=brokers, topic_path=f"{folder}/critical_topic", available_now=available_now
+        ),
+    ]
+
+
+def await_any(spark: SparkSession) -> None:
+    spark.streams.awaitAnyTermination()

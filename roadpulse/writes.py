@@ -264,3 +264,18 @@ def stream_congestion_windows(spark: SparkSession, base: str, out_dir: str | Non
     q = streams.start_congestion_windows(_raw_stream(spark, base), f"{out}/windows", f"{out}/checkpoint", True)
     q.awaitTermination()
     return streams.read_congestion_windows(spark, f"{out}/windows")
+
+
+def jdbc_append_readings(
+    spark: SparkSession, base: str, url: str, table: str = "sensor_readings", properties: dict | None = None
+) -> DataFrame:
+    """Append the accepted raw messages to a relational table and read the table back.
+
+    Needs a database the job can reach. Ids are the stable message ids; plain
+    inserts are at-least-once, so a replayed batch may add copies.
+    """
+    from roadpulse.sources import jdbc
+
+    rows = ingest.to_reading_log(ingest.accepted(ingest.conform_messages(tables.raw_messages(spark, base))))
+    jdbc.append_readings(rows, url, table, properties)
+    return jdbc.read_table(spark, url, table, properties)

@@ -104,3 +104,18 @@ def test_window_stream_drops_rows_behind_the_watermark(spark):
         for r in streams.read_congestion_windows(spark, f"{work}/windows").collect()
     }
     assert out == {"12:00": 101, "12:05": 10000, "12:15": 10, "12:40": 5}
+
+
+def test_fan_out_runs_every_job(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="fanout-")
+    raw_stream = streams.file_source(spark, sf0001, glob="traffic_raw.parquet")
+    queries = streams.start_traffic_jobs(spark, raw_stream, f"{work}/out", f"{work}/chk", available_now=True)
+    for q in queries:
+        q.awaitTermination()
+    topic = spark.read.parquet(f"{sf0001}/traffic_raw.parquet")
+    accepted = ingest.validated_readings(topic)
+    assert logs.read_reading_log(spark, f"{work}/out/reading_log").count() == accepted.count()
+    slow = ingest.accepted(ingest.conform_messages(topic)).where(F.col("speed") < 10).count()
+    assert spark.read.parquet(f"{work}/out/alert_log").count() == slow
+    assert spark.read.parquet(f"{work}/out/critical_topic").count() == slow
+    assert streams.read_congestion_windows(spark, f"{work}/out/congestion_windows").count() > 0
