@@ -39,13 +39,15 @@ def current_day(spark: SparkSession, log: DataFrame, time_col: str, tz: str = co
     return latest
 
 
-def _readings_day(spark: SparkSession, base: str, day, tz: str) -> dt.date:
+def readings_day(spark: SparkSession, base: str, day, tz: str = config.ZONE) -> dt.date:
+    """``day`` as a date, or the reading log's current local day when it is None."""
     if day is not None:
         return as_date(day)
     return current_day(spark, tables.sensor_readings(spark, base), "ingested_at", tz)
 
 
-def _alerts_day(spark: SparkSession, base: str, day, tz: str) -> dt.date:
+def alerts_day(spark: SparkSession, base: str, day, tz: str = config.ZONE) -> dt.date:
+    """``day`` as a date, or the alert log's current local day when it is None."""
     if day is not None:
         return as_date(day)
     return current_day(spark, tables.critical_alerts(spark, base), "alerted_at", tz)
@@ -65,22 +67,22 @@ def recent_alerts(spark: SparkSession, base: str, k: int = config.RECENT_ALERTS)
 
 
 def active_sensors(spark: SparkSession, base: str, day=None, tz: str = config.ZONE) -> DataFrame:
-    d = _readings_day(spark, base, day, tz)
+    d = readings_day(spark, base, day, tz)
     return analytics.active_sensors(tables.sensor_readings(spark, base), d, tz)
 
 
 def alert_counts(spark: SparkSession, base: str, day=None, tz: str = config.ZONE) -> DataFrame:
-    d = _alerts_day(spark, base, day, tz)
+    d = alerts_day(spark, base, day, tz)
     return analytics.alert_counts(tables.critical_alerts(spark, base), d, tz)
 
 
 def hourly_profile(spark: SparkSession, base: str, day=None, tz: str = config.ZONE) -> DataFrame:
-    d = _readings_day(spark, base, day, tz)
+    d = readings_day(spark, base, day, tz)
     return analytics.hourly_profile(tables.sensor_readings(spark, base), d, tz)
 
 
 def hourly_profile_open_ended(spark: SparkSession, base: str, day=None, tz: str = config.ZONE) -> DataFrame:
-    d = _readings_day(spark, base, day, tz)
+    d = readings_day(spark, base, day, tz)
     return analytics.hourly_profile_open_ended(tables.sensor_readings(spark, base), d, tz)
 
 
@@ -89,12 +91,12 @@ def hourly_profile_all_days(spark: SparkSession, base: str, tz: str = config.ZON
 
 
 def hourly_grid(spark: SparkSession, base: str, day=None, tz: str = config.ZONE) -> DataFrame:
-    d = _readings_day(spark, base, day, tz)
+    d = readings_day(spark, base, day, tz)
     return analytics.hourly_grid(tables.sensor_readings(spark, base), d, tz)
 
 
 def hourly_series(spark: SparkSession, base: str, day=None, tz: str = config.ZONE) -> DataFrame:
-    d = _readings_day(spark, base, day, tz)
+    d = readings_day(spark, base, day, tz)
     return analytics.hourly_series(tables.sensor_readings(spark, base), d, tz)
 
 
@@ -113,13 +115,13 @@ def hourly_series_selected(
     spark: SparkSession, base: str, day=None, sensor: str | None = None, tz: str = config.ZONE
 ) -> DataFrame:
     readings = tables.sensor_readings(spark, base)
-    d = _readings_day(spark, base, day, tz)
+    d = readings_day(spark, base, day, tz)
     s = sensor if sensor is not None else default_sensor(spark, readings)
     return analytics.hourly_series_selected(readings, d, s, tz)
 
 
 def peak_hours(spark: SparkSession, base: str, day=None, tz: str = config.ZONE) -> DataFrame:
-    d = _readings_day(spark, base, day, tz)
+    d = readings_day(spark, base, day, tz)
     return analytics.peak_hours(tables.sensor_readings(spark, base), d, tz)
 
 
@@ -130,7 +132,7 @@ def deployment_ranking(
     tz: str = config.ZONE,
     threshold: Decimal = config.DEPLOY_AT_LEAST,
 ) -> DataFrame:
-    d = _readings_day(spark, base, day, tz)
+    d = readings_day(spark, base, day, tz)
     return analytics.deployment_ranking(
         tables.sensor_readings(spark, base), tables.critical_alerts(spark, base), d, tz, threshold
     )
@@ -143,7 +145,7 @@ def deployment_ranking_open_ended(
     tz: str = config.ZONE,
     threshold: Decimal = config.DEPLOY_AT_LEAST,
 ) -> DataFrame:
-    d = _readings_day(spark, base, day, tz)
+    d = readings_day(spark, base, day, tz)
     return analytics.deployment_ranking(
         tables.sensor_readings(spark, base), tables.critical_alerts(spark, base), d, tz, threshold, open_ended=True
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadpulse import config
 from roadpulse.functions.clock import as_date
-from roadpulse.jobs import _readings_day, current_day
+from roadpulse.jobs import readings_day, current_day
 from roadpulse.operators import analytics, ingest
 from roadpulse.plans import exports, logs
 from roadpulse.schemas import ALERT_LOG_COLUMNS
@@ -128,7 +128,7 @@ def retention_purge(
 
 
 def _daily_report(spark: SparkSession, base: str, table_name: str, day, out_dir, tz: str) -> DataFrame:
-    d = _readings_day(spark, base, day, tz)
+    d = readings_day(spark, base, day, tz)
     out = _out(spark, out_dir, "reports")
     table = tables.read_table(spark, base, table_name)
     path = exports.daily_table_report(spark, table, table_name, d, out, tz)
@@ -152,7 +152,7 @@ def daily_report_alerts(spark: SparkSession, base: str, day=None, out_dir=None,
 
 def daily_report_bundle(spark: SparkSession, base: str, day=None, out_dir=None, tz=config.ZONE) -> DataFrame:
     """The nightly job: all three daily reports for one local day, with their data line counts."""
-    d = _readings_day(spark, base, day, tz)
+    d = readings_day(spark, base, day, tz)
     out = _out(spark, out_dir, "reports")
     stored = {n: tables.read_table(spark, base, n) for n in exports.REPORT_TIME_COLUMN}
     return exports.daily_report_bundle(spark, stored, d, out, tz)
@@ -160,7 +160,7 @@ def daily_report_bundle(spark: SparkSession, base: str, day=None, out_dir=None,
 
 def hourly_profile_export(spark: SparkSession, base: str, day=None, out_dir=None, tz=config.ZONE) -> DataFrame:
     """Export the day's hourly profile as CSV and read it back with its types."""
-    d = _readings_day(spark, base, day, tz)
+    d = readings_day(spark, base, day, tz)
     out = _out(spark, out_dir, "reports")
     profile = analytics.hourly_profile(tables.sensor_readings(spark, base), d, tz)
     path = exports.hourly_profile_csv(profile, exports.report_path(out, "hourly_profile", d))
@@ -176,7 +176,7 @@ def deployment_ranking_export(
     threshold: Decimal = config.DEPLOY_AT_LEAST,
 ) -> DataFrame:
     """Export the day's deployment ranking as CSV and read it back with its types."""
-    d = _readings_day(spark, base, day, tz)
+    d = readings_day(spark, base, day, tz)
     out = _out(spark, out_dir, "reports")
     ranking = analytics.deployment_ranking(
         tables.sensor_readings(spark, base), tables.critical_alerts(spark, base), d, tz, threshold
@@ -187,7 +187,7 @@ def deployment_ranking_export(
 
 def api_json_export(spark: SparkSession, base: str, day=None, out_dir=None, tz=config.ZONE) -> DataFrame:
     """Write the four dashboard results for the day as JSON rows; count the objects written."""
-    d = _readings_day(spark, base, day, tz)
+    d = readings_day(spark, base, day, tz)
     out = _out(spark, out_dir, "api")
     readings = tables.sensor_readings(spark, base)
     alerts = tables.critical_alerts(spark, base)
