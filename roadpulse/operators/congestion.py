@@ -71,8 +71,12 @@ def congestion_measures(
     speed_limit: int = config.SPEED_LIMIT_KMH,
     congested_above: Decimal = config.CONGESTED_ABOVE,
     clamp: bool = False,
+    keep: list[str] | tuple = (),
 ) -> DataFrame:
-    """Window rows with the rounded mean, the index and the congested flag."""
+    """Window rows with the rounded mean, the index and the congested flag.
+
+    Columns named in ``keep`` are carried through unchanged.
+    """
     v = F.col("total_vehicle_count").cast("decimal(38,0)")
     n = F.col("n").cast("decimal(38,0)")
     s = F.col("speed_units").cast("decimal(38,0)")
@@ -90,6 +94,7 @@ def congestion_measures(
         round_ratio(s, n * units, 2, config.SPEED_TYPE).alias("avg_speed_window"),
         index.alias("congestion_index"),
         ratio_above(p, q, congested_above).alias("is_congested"),
+        *keep,
     )
 
 

@@ -174,11 +174,15 @@ def start_alert_publish(
 
 
 def _revision_sink(path: str):
-    """foreachBatch sink writing each batch's updated rows under its batch id."""
+    """foreachBatch sink writing each batch's updated rows under its batch id.
+
+    Each row also records ``computed_at``, the time the revision was stored.
+    """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            batch.withColumn("computed_at", F.current_timestamp())
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -305,6 +309,23 @@ def start_congestion_windows(
     return _trigger(writer, available_now, config.WINDOW_TRIGGER).start()
 
 
+def read_window_revisions(spark: SparkSession, windows_path: str) -> DataFrame:
+    """Every stored revision of every window, with its measures, batch and storage time."""
+    stored = spark.read.parquet(windows_path)
+    shaped = stored.select(
+        "sensor_id",
+        F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end")).alias("w"),
+        "total_vehicle_count",
+        "n",
+        "speed_units",
+        "batch_id",
+        "computed_at",
+    )
+    return congestion.congestion_measures(
+        shaped, congestion.MESSAGE_SPEED_SCALE, keep=["batch_id", "computed_at"]
+    )
+
+
 def read_congestion_windows(spark: SparkSession, windows_path: str) -> DataFrame:
     """Latest revision of every window, with its measures."""
     latest = latest_revision(spark, windows_path, ["sensor_id", "window_start"], WINDOW_VALUES)

@@ -119,3 +119,19 @@ def test_fan_out_runs_every_job(spark, sf0001):
     assert spark.read.parquet(f"{work}/out/alert_log").count() == slow
     assert spark.read.parquet(f"{work}/out/critical_topic").count() == slow
     assert streams.read_congestion_windows(spark, f"{work}/out/congestion_windows").count() > 0
+
+
+def test_window_revision_log_keeps_every_revision(spark):
+    work = tempfile.mkdtemp(prefix="revisions-")
+    src = f"{work}/src"
+    # Made-up batches for one sensor: the 12:00 window is revised by the second batch.
+    _raw_file(spark, src, "b0", [(0, ("12:01", 1))], 1_700_000_000)
+    _raw_file(spark, src, "b1", [(1, ("12:02", 2))], 1_700_000_010)
+    raw_stream = (
+        spark.readStream.schema(RAW_TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet").parquet(src)
+    )
+    streams.start_congestion_windows(raw_stream, f"{work}/w", f"{work}/chk", available_now=True).awaitTermination()
+    revisions = sorted((r["batch_id"], r["total_vehicle_count"]) for r in streams.read_window_revisions(spark, f"{work}/w").collect())
+    assert revisions == [(0, 1), (1, 3)]
+    assert [r["total_vehicle_count"] for r in streams.read_congestion_windows(spark, f"{work}/w").collect()] == [3]
