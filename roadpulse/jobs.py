@@ -67,35 +67,42 @@ def recent_alerts(spark: SparkSession, base: str, k: int = config.RECENT_ALERTS)
 
 
 def active_sensors(spark: SparkSession, base: str, day=None, tz: str = config.ZONE) -> DataFrame:
+    """Sensors with at least one reading on the local day (exact ids; case and spaces count)."""
     d = readings_day(spark, base, day, tz)
     return analytics.active_sensors(tables.sensor_readings(spark, base), d, tz)
 
 
 def alert_counts(spark: SparkSession, base: str, day=None, tz: str = config.ZONE) -> DataFrame:
+    """Critical alerts per sensor on the local day, replayed copies included."""
     d = alerts_day(spark, base, day, tz)
     return analytics.alert_counts(tables.critical_alerts(spark, base), d, tz)
 
 
 def hourly_profile(spark: SparkSession, base: str, day=None, tz: str = config.ZONE) -> DataFrame:
+    """Vehicle volume and unrounded mean speed per local hour and sensor for the local day."""
     d = readings_day(spark, base, day, tz)
     return analytics.hourly_profile(tables.sensor_readings(spark, base), d, tz)
 
 
 def hourly_profile_open_ended(spark: SparkSession, base: str, day=None, tz: str = config.ZONE) -> DataFrame:
+    """The hourly profile of everything from local midnight of the day on, as the live dashboard filters."""
     d = readings_day(spark, base, day, tz)
     return analytics.hourly_profile_open_ended(tables.sensor_readings(spark, base), d, tz)
 
 
 def hourly_profile_all_days(spark: SparkSession, base: str, tz: str = config.ZONE) -> DataFrame:
+    """Volume and mean speed per local day, hour and sensor over the whole reading log."""
     return analytics.hourly_profile_all_days(tables.sensor_readings(spark, base), tz)
 
 
 def hourly_grid(spark: SparkSession, base: str, day=None, tz: str = config.ZONE) -> DataFrame:
+    """24 rows per sensor active on the local day, with zero volume for silent hours."""
     d = readings_day(spark, base, day, tz)
     return analytics.hourly_grid(tables.sensor_readings(spark, base), d, tz)
 
 
 def hourly_series(spark: SparkSession, base: str, day=None, tz: str = config.ZONE) -> DataFrame:
+    """One 24-value hour-ordered volume series per sensor active on the local day, for charting."""
     d = readings_day(spark, base, day, tz)
     return analytics.hourly_series(tables.sensor_readings(spark, base), d, tz)
 
@@ -114,6 +121,7 @@ def default_sensor(spark: SparkSession, readings: DataFrame) -> str:
 def hourly_series_selected(
     spark: SparkSession, base: str, day=None, sensor: str | None = None, tz: str = config.ZONE
 ) -> DataFrame:
+    """The 24-hour series of one sensor on the local day; zeros when it has no readings."""
     readings = tables.sensor_readings(spark, base)
     d = readings_day(spark, base, day, tz)
     s = sensor if sensor is not None else default_sensor(spark, readings)
@@ -121,6 +129,7 @@ def hourly_series_selected(
 
 
 def peak_hours(spark: SparkSession, base: str, day=None, tz: str = config.ZONE) -> DataFrame:
+    """Each sensor's busiest local hour on the day, with its volume and 1-place mean speed."""
     d = readings_day(spark, base, day, tz)
     return analytics.peak_hours(tables.sensor_readings(spark, base), d, tz)
 
@@ -132,6 +141,7 @@ def deployment_ranking(
     tz: str = config.ZONE,
     threshold: Decimal = config.DEPLOY_AT_LEAST,
 ) -> DataFrame:
+    """Junctions ranked for police deployment on the local day by peak-hour volume over speed, weighted by alerts."""
     d = readings_day(spark, base, day, tz)
     return analytics.deployment_ranking(
         tables.sensor_readings(spark, base), tables.critical_alerts(spark, base), d, tz, threshold
@@ -145,6 +155,7 @@ def deployment_ranking_open_ended(
     tz: str = config.ZONE,
     threshold: Decimal = config.DEPLOY_AT_LEAST,
 ) -> DataFrame:
+    """The deployment ranking over everything from local midnight of the day on (the live dashboard's filter)."""
     d = readings_day(spark, base, day, tz)
     return analytics.deployment_ranking(
         tables.sensor_readings(spark, base), tables.critical_alerts(spark, base), d, tz, threshold, open_ended=True
@@ -154,6 +165,7 @@ def deployment_ranking_open_ended(
 def deployment_ranking_daily(
     spark: SparkSession, base: str, threshold: Decimal = config.DEPLOY_AT_LEAST, tz: str = config.ZONE
 ) -> DataFrame:
+    """The deployment ranking for every local day with readings, with a configurable deploy threshold."""
     return analytics.deployment_ranking_daily(
         tables.sensor_readings(spark, base), tables.critical_alerts(spark, base), tz, threshold
     )
@@ -168,6 +180,7 @@ def decode_readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validated_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Raw messages that fit the stored reading columns, conformed (speed rounded to 2 places)."""
     return ingest.validated_readings(tables.raw_messages(spark, base))
 
 
@@ -178,6 +191,7 @@ def critical_alerts_batch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def alerts_from_reading_log(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts rebuilt from stored readings whose 2-place speed is below 10.00."""
     return alert_ops.alerts_from_reading_log(tables.sensor_readings(spark, base))
 
 
@@ -185,27 +199,33 @@ def alerts_from_reading_log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def congestion_windows_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Five-minute congestion windows recomputed from every stored reading."""
     return congestion.congestion_windows_from_readings(tables.sensor_readings(spark, base))
 
 
 def congestion_windows_clamped(spark: SparkSession, base: str) -> DataFrame:
+    """Five-minute congestion windows with the index clamped at zero."""
     return congestion.congestion_windows_from_readings(tables.sensor_readings(spark, base), clamp=True)
 
 
 def congestion_windows_from_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Complete five-minute windows of the raw topic, from the speeds as sent, with no watermark."""
     conformed = ingest.conform_messages(tables.raw_messages(spark, base))
     return congestion.congestion_windows_from_messages(ingest.accepted(conformed))
 
 
 def latest_window_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """The stored window revision log reduced to each window's latest revision."""
     return congestion.latest_window_revisions(tables.congestion_windows(spark, base))
 
 
 def daily_congestion_summary(spark: SparkSession, base: str, tz: str = config.ZONE) -> DataFrame:
+    """Per sensor and local day: windows, congested windows, volume and worst index, over latest revisions."""
     return congestion.daily_congestion_summary(tables.congestion_windows(spark, base), tz)
 
 
 def window_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Each window's latest stored revision against the window recomputed from the reading log."""
     return congestion.window_reconciliation(
         tables.congestion_windows(spark, base), tables.sensor_readings(spark, base)
     )
@@ -215,28 +235,35 @@ def window_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedup_readings(spark: SparkSession, base: str) -> DataFrame:
+    """The reading log without replayed or resent copies (first id of each copy group kept)."""
     return alert_ops.dedup_readings(tables.sensor_readings(spark, base))
 
 
 def dedup_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The alert log without replayed copies (first id of each copy group kept)."""
     return alert_ops.dedup_alerts(tables.critical_alerts(spark, base))
 
 
 def sensor_daily_summary(spark: SparkSession, base: str, tz: str = config.ZONE) -> DataFrame:
+    """Per sensor and local day: readings, volume, 2-place mean speed and alerts."""
     return reports.sensor_daily_summary(tables.sensor_readings(spark, base), tables.critical_alerts(spark, base), tz)
 
 
 def late_readings_report(spark: SparkSession, base: str, tz: str = config.ZONE) -> DataFrame:
+    """Per sensor and local day: readings later than the watermark or ahead of the broker clock."""
     return reports.late_readings_report(tables.sensor_readings(spark, base), tz)
 
 
 def alert_latency_report(spark: SparkSession, base: str, tz: str = config.ZONE) -> DataFrame:
+    """Per local day: count and min, exact median, mean and max of alert storage latency in seconds."""
     return reports.alert_latency_report(tables.critical_alerts(spark, base), tz)
 
 
 def window_write_delay_report(spark: SparkSession, base: str, tz: str = config.ZONE) -> DataFrame:
+    """Per local day: window revisions stored while open or after the watermark, and delay statistics."""
     return reports.window_write_delay_report(tables.congestion_windows(spark, base), tz)
 
 
 def distinct_sensors_approx(spark: SparkSession, base: str, tz: str = config.ZONE) -> DataFrame:
+    """Approximate distinct reporting sensors per local day (HyperLogLog++, within 5%)."""
     return reports.distinct_sensors_approx(tables.sensor_readings(spark, base), tz)

@@ -26,6 +26,7 @@ from roadpulse.streaming import jobs as streams
 
 
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
+    """The given output folder, or a fresh one under the shared work folder."""
     return out_dir.rstrip("/") if out_dir else new_run_dir(spark, label)
 
 
@@ -41,6 +42,7 @@ def rejected_readings(spark: SparkSession, base: str, out_dir: str | None = None
 
 
 def _publish(messages: DataFrame, path: str, brokers: str | None) -> None:
+    """Send messages to Kafka, or write them as Parquet partitioned by topic."""
     if brokers:
         messages.select("topic", "key", F.col("value").cast("binary").alias("value")).write.format("kafka").option(
             "kafka.bootstrap.servers", brokers
@@ -128,6 +130,7 @@ def retention_purge(
 
 
 def _daily_report(spark: SparkSession, base: str, table_name: str, day, out_dir, tz: str) -> DataFrame:
+    """Write one stored table's daily CSV and read the file back line by line."""
     d = readings_day(spark, base, day, tz)
     out = _out(spark, out_dir, "reports")
     table = tables.read_table(spark, base, table_name)
@@ -211,6 +214,7 @@ def api_json_export(spark: SparkSession, base: str, day=None, out_dir=None, tz=c
 
 
 def _raw_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The raw-topic table streamed as a file source."""
     return streams.file_source(spark, base, glob=f"{tables.TRAFFIC_RAW}.parquet")
 
 
