@@ -44,6 +44,15 @@ def window_duration(minutes: int = config.WINDOW_MINUTES) -> str:
     return f"{minutes} minutes"
 
 
+SUM_COLUMNS = ["total_vehicle_count", "n", "speed_sum"]
+
+
+def window_start(ts: Column, minutes: int = config.WINDOW_MINUTES) -> Column:
+    """Start of the epoch-aligned, half-open window holding ``ts``."""
+    us = F.unix_micros(ts)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(minutes * 60 * 1_000_000)))
+
+
 def window_sums(
     readings: DataFrame,
     speed: Column,
@@ -54,13 +63,30 @@ def window_sums(
     """V, n and S per sensor and epoch-aligned tumbling window of ``time_col``.
 
     ``speed`` is a decimal column with at most ``scale`` places; its exact
-    decimal sum becomes ``S``, a whole number of ``10^-scale`` units.
+    decimal sum becomes ``S``, a whole number of ``10^-scale`` units. A batch
+    input groups by ``(sensor_id, window_start)``, so a later join on those
+    columns reuses this shuffle; a stream groups by Spark's window column,
+    which carries the watermark that lets closed windows leave the state.
     """
-    grouped = readings.groupBy(F.col("sensor_id"), F.window(time_col, window_duration(minutes)).alias("w")).agg(
+    sums = [
         F.sum("vehicle_count").cast("long").alias("total_vehicle_count"),
         F.count(F.lit(1)).alias("n"),
         F.sum(speed).alias("speed_sum"),
-    )
+    ]
+    if readings.isStreaming:
+        grouped = readings.groupBy(F.col("sensor_id"), F.window(time_col, window_duration(minutes)).alias("w")).agg(*sums)
+        grouped = grouped.select(
+            "sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *SUM_COLUMNS
+        )
+    else:
+        start = window_start(F.col(time_col), minutes)
+        grouped = readings.groupBy(F.col("sensor_id"), start.alias("window_start")).agg(*sums)
+        grouped = grouped.select(
+            "sensor_id",
+            "window_start",
+            (F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")).alias("window_end"),
+            *SUM_COLUMNS,
+        )
     return grouped.withColumn("speed_units", (F.col("speed_sum") * F.lit(10**scale)).cast("decimal(38,0)"))
 
 
@@ -88,8 +114,8 @@ def congestion_measures(
         index = F.greatest(index, F.lit(Decimal("0.0000")).cast(config.INDEX_TYPE))
     return sums.select(
         "sensor_id",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
+        "window_start",
+        "window_end",
         "total_vehicle_count",
         round_ratio(s, n * units, 2, config.SPEED_TYPE).alias("avg_speed_window"),
         index.alias("congestion_index"),

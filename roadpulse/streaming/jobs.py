@@ -286,14 +286,7 @@ def congestion_window_updates(
     sums = congestion.window_sums(
         rows, congestion.exact_message_speed(F.col("speed")), congestion.MESSAGE_SPEED_SCALE, window_minutes
     )
-    return sums.select(
-        "sensor_id",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "total_vehicle_count",
-        "n",
-        "speed_units",
-    )
+    return sums.select("sensor_id", "window_start", "window_end", "total_vehicle_count", "n", "speed_units")
 
 
 def start_congestion_windows(
@@ -312,31 +305,13 @@ def start_congestion_windows(
 def read_window_revisions(spark: SparkSession, windows_path: str) -> DataFrame:
     """Every stored revision of every window, with its measures, batch and storage time."""
     stored = spark.read.parquet(windows_path)
-    shaped = stored.select(
-        "sensor_id",
-        F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end")).alias("w"),
-        "total_vehicle_count",
-        "n",
-        "speed_units",
-        "batch_id",
-        "computed_at",
-    )
-    return congestion.congestion_measures(
-        shaped, congestion.MESSAGE_SPEED_SCALE, keep=["batch_id", "computed_at"]
-    )
+    return congestion.congestion_measures(stored, congestion.MESSAGE_SPEED_SCALE, keep=["batch_id", "computed_at"])
 
 
 def read_congestion_windows(spark: SparkSession, windows_path: str) -> DataFrame:
     """Latest revision of every window, with its measures."""
     latest = latest_revision(spark, windows_path, ["sensor_id", "window_start"], WINDOW_VALUES)
-    shaped = latest.select(
-        "sensor_id",
-        F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end")).alias("w"),
-        "total_vehicle_count",
-        "n",
-        "speed_units",
-    )
-    return congestion.congestion_measures(shaped, congestion.MESSAGE_SPEED_SCALE)
+    return congestion.congestion_measures(latest, congestion.MESSAGE_SPEED_SCALE)
 
 
 def start_traffic_jobs(
