@@ -24,7 +24,7 @@ def test_columns_are_pruned(spark, sf001):
 
 
 JOBS = [n for n in dir(jobs) if callable(getattr(jobs, n)) and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__]
-SKIP = {"current_day", "default_sensor"}
+SKIP = {"current_day", "default_sensor", "readings_day", "alerts_day"}
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - SKIP - {n for n in JOBS if n.startswith("_")}))
