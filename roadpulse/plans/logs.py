@@ -40,13 +40,16 @@ def with_log_day(rows: DataFrame, tz: str = config.ZONE) -> DataFrame:
 def append_new_rows(
     spark: SparkSession, rows: DataFrame, path: str, key: list[str], partition_col: str | None = None
 ) -> None:
-    """Append the rows whose ``key`` is not yet stored at ``path``.
-
-    With ``partition_col``, the stored side is read only for the partition
-    values present among the new rows; that list (for the log, the local days
-    a batch spans) is small and bounded by the batch's time range.
+    """Append the rows whose ``key`` is not yet stored at ``path``, once each.
+
+    Copies of one message within the batch (same key) are written once; the
+    de-duplication is an aggregation on the same key the anti-join shuffles
+    on, so it reuses that shuffle. With ``partition_col``, the stored side is
+    read only for the partition values present among the new rows; that list
+    (for the log, the local days a batch spans) is small and bounded by the
+    batch's time range.
     """
-    fresh = rows
+    fresh = rows.dropDuplicates([partition_col, *key] if partition_col else key)
     if path_exists(spark, path):
         stored = spark.read.parquet(path)
         if partition_col:
@@ -55,7 +58,7 @@ def append_new_rows(
             join_key = [partition_col, *key]
         else:
             join_key = key
-        fresh = rows.join(stored.select(*join_key), on=join_key, how="left_anti")
+        fresh = fresh.join(stored.select(*join_key), on=join_key, how="left_anti")
     writer = fresh.write.mode("append")
     if partition_col:
         writer = writer.partitionBy(partition_col)
