@@ -20,17 +20,23 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streaming state (per-sensor status, hourly totals, open windows) lives in
-    # RocksDB on local disk instead of the executor heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.dynamicPartitionPruning.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
+# For long-running streams whose state grows with time (the hourly profile keeps
+# every day, hour and sensor), keep state in RocksDB on local disk rather than
+# on the executor heap. Set before a query's first run: a checkpoint keeps the
+# provider it was created with.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def build_session(master: str | None = None, app: str = "roadpulse", conf: dict | None = None) -> SparkSession:
     """A session with the recommended settings; ``conf`` entries override them."""
     builder = SparkSession.builder.appName(app)
