@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.config import ZONE
@@ -65,6 +65,23 @@ def before_local_midnight(ts: Column | str, day: dt.date | str, tz: str = ZONE)
     return c < F.lit(local_midnight(day, tz))
 
 
+def rows_of_day(df: DataFrame, ts: str, day: dt.date | str, tz: str = ZONE, open_ended: bool = False) -> DataFrame:
+    """Rows whose ``ts`` lies in the local day (or from its midnight on, when open-ended).
+
+    When the input is the day-partitioned log (a ``day`` partition column
+    holding a local date), a predicate on ``day`` is added as well so that
+    whole partitions are skipped; it keeps one day either side, which is
+    correct for any zone the partitions were cut in.
+    """
+    d = as_date(day)
+    cond = since_local_midnight(ts, d, tz) if open_ended else in_local_day(ts, d, tz)
+    if "day" in df.columns:
+        lo = F.lit(d - dt.timedelta(days=1))
+        part = F.col("day") >= lo if open_ended else F.col("day").between(lo, F.lit(d + dt.timedelta(days=1)))
+        cond = cond & part
+    return df.where(cond)
+
+
 def wall_micros(ts: Column | str, tz: str = ZONE) -> Column:
     """Local wall-clock time of an instant, as microseconds since the local epoch.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse import config
-from roadpulse.functions.clock import in_local_day, local_day, local_hour, since_local_midnight
+from roadpulse.functions.clock import local_day, local_hour, rows_of_day
 from roadpulse.functions.exact import round_ratio, unscaled
 
 HOURS = 24
@@ -77,12 +77,12 @@ def _profile(sums: DataFrame, keys: list[str]) -> DataFrame:
 
 def hourly_profile(readings: DataFrame, day: dt.date | str, tz: str = config.ZONE) -> DataFrame:
     """Volume and unrounded mean speed per local hour and sensor for one local day."""
-    return _profile(hourly_sums(readings.where(in_local_day("event_time", day, tz)), tz), ["hour"])
+    return _profile(hourly_sums(rows_of_day(readings, "event_time", day, tz), tz), ["hour"])
 
 
 def hourly_profile_open_ended(readings: DataFrame, day: dt.date | str, tz: str = config.ZONE) -> DataFrame:
     """As ``hourly_profile`` but keeping everything from local midnight on, folded into hours."""
-    return _profile(hourly_sums(readings.where(since_local_midnight("event_time", day, tz)), tz), ["hour"])
+    return _profile(hourly_sums(rows_of_day(readings, "event_time", day, tz, open_ended=True), tz), ["hour"])
 
 
 def hourly_profile_all_days(readings: DataFrame, tz: str = config.ZONE) -> DataFrame:
@@ -102,7 +102,7 @@ def _volumes_array() -> Column:
 
 def hourly_series(readings: DataFrame, day: dt.date | str, tz: str = config.ZONE) -> DataFrame:
     """One 24-value, hour-ordered volume series per sensor active on the local day."""
-    day_rows = readings.where(in_local_day("event_time", day, tz))
+    day_rows = rows_of_day(readings, "event_time", day, tz)
     return _hour_volumes(day_rows, tz, ["sensor_id"]).select("sensor_id", _volumes_array().alias("volumes"))
 
 
@@ -122,13 +122,13 @@ def hourly_series_selected(
     A global aggregation always yields one row, even over no input, so a silent
     or unknown sensor still gets its 24 zeros without any join.
     """
-    rows = readings.where(in_local_day("event_time", day, tz) & (F.col("sensor_id") == F.lit(sensor)))
+    rows = rows_of_day(readings, "event_time", day, tz).where(F.col("sensor_id") == F.lit(sensor))
     return _hour_volumes(rows, tz, []).select(F.lit(sensor).alias("sensor_id"), _volumes_array().alias("volumes"))
 
 
 def active_sensors(readings: DataFrame, day: dt.date | str, tz: str = config.ZONE) -> DataFrame:
     """Distinct sensors with a reading on the local day."""
-    return readings.where(in_local_day("event_time", day, tz)).select("sensor_id").distinct()
+    return rows_of_day(readings, "event_time", day, tz).select("sensor_id").distinct()
 
 
 def _peaks(sums: DataFrame, group: list[str]) -> DataFrame:
@@ -147,7 +147,7 @@ def peak_label(hour: Column) -> Column:
 
 def peak_hours(readings: DataFrame, day: dt.date | str, tz: str = config.ZONE) -> DataFrame:
     """Each sensor's busiest local hour on the day, with its volume and 1-place mean speed."""
-    sums = hourly_sums(readings.where(in_local_day("event_time", day, tz)), tz)
+    sums = hourly_sums(rows_of_day(readings, "event_time", day, tz), tz)
     peaks = _peaks(sums, ["sensor_id"])
     return peaks.select(
         "sensor_id",
@@ -163,7 +163,7 @@ def peak_hours(readings: DataFrame, day: dt.date | str, tz: str = config.ZONE) -
 def alert_counts(alerts: DataFrame, day: dt.date | str, tz: str = config.ZONE) -> DataFrame:
     """Critical alerts per sensor on the local day, replayed copies included."""
     return (
-        alerts.where(in_local_day("event_time", day, tz))
+        rows_of_day(alerts, "event_time", day, tz)
         .groupBy("sensor_id")
         .agg(F.count(F.lit(1)).alias("critical_alert_count"))
     )
@@ -233,9 +233,8 @@ def deployment_ranking(
     ``open_ended=True`` keeps everything from local midnight on, as the live
     dashboard does, folding later days into the day's hours.
     """
-    keep = since_local_midnight if open_ended else in_local_day
-    r = readings.where(keep("event_time", day, tz))
-    a = alerts.where(keep("event_time", day, tz))
+    r = rows_of_day(readings, "event_time", day, tz, open_ended)
+    a = rows_of_day(alerts, "event_time", day, tz, open_ended)
     return _ranking(r, a, tz, Decimal(threshold), by_day=False)
 
 

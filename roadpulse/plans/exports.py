@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse import config
-from roadpulse.functions.clock import as_date, format_instant, in_local_day
+from roadpulse.functions.clock import as_date, format_instant, rows_of_day
 from roadpulse.operators.ordinal import with_ordinal
 
 CSV_OPTIONS = {
@@ -130,7 +130,7 @@ def daily_table_report(
 ) -> str:
     """Write one local day of a stored table as ``<table>_<day>.csv``, newest first."""
     time_col = REPORT_TIME_COLUMN[table_name]
-    rows = table.where(in_local_day(time_col, day, tz)).orderBy(F.col(time_col).desc())
+    rows = rows_of_day(table, time_col, day, tz).orderBy(F.col(time_col).desc())
     formatted = FORMATTERS[table_name](rows, tz)
     return write_csv(formatted, report_path(out_dir, table_name, day), single_file)
 

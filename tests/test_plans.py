@@ -38,3 +38,17 @@ def test_per_key_results_aggregate_raw_rows(spark, sf001, name):
     text = plan(getattr(jobs, name)(spark, sf001))
     assert "Window" not in text
     assert "partial_" in text
+
+
+def test_day_partitions_are_pruned_on_the_reading_log(spark, sf001, tmp_path):
+    from roadpulse.operators import analytics
+    from roadpulse.plans import logs
+    from roadpulse.sources import tables
+
+    log = str(tmp_path / "log")
+    logs.backfill_reading_log(spark, tables.raw_messages(spark, sf001), log, str(tmp_path / "q"))
+    stored = spark.read.parquet(log)
+    text = plan(analytics.hourly_profile(stored, "2026-04-02"))
+    assert "PartitionFilters: [isnotnull(day" in text and "2026-04-01" in text and "2026-04-03" in text
+    direct = analytics.hourly_profile(stored.drop("day"), "2026-04-02")
+    assert analytics.hourly_profile(stored, "2026-04-02").exceptAll(direct).count() == 0
