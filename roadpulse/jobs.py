@@ -231,6 +231,16 @@ def window_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def congestion_hotspots(spark: SparkSession, base: str, k: int = 10, tz: str = config.ZONE) -> DataFrame:
+    """Per local day, the ``k`` most congested stored windows (latest revisions)."""
+    return congestion.congestion_hotspots(tables.congestion_windows(spark, base), k, tz)
+
+
+def alert_bursts(spark: SparkSession, base: str, min_alerts: int = 2) -> DataFrame:
+    """Five-minute windows in which a sensor raised at least ``min_alerts`` distinct alerts."""
+    return alert_ops.alert_bursts(tables.critical_alerts(spark, base), min_alerts)
+
+
 # Log hygiene and reports ---------------------------------------------------
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse import config
+from roadpulse.functions.exact import round_ratio, unscaled
 
 
 def critical_alerts_from_messages(accepted_rows: DataFrame) -> DataFrame:
@@ -65,3 +66,28 @@ def dedup_alerts(alerts: DataFrame) -> DataFrame:
     """The alert log without replayed copies of an alert."""
     kept = _keep_first_copy(alerts, ["alert_type", "alerted_at"])
     return kept.select("id", "sensor_id", "event_time", "vehicle_count", "avg_speed", "alert_type", "alerted_at")
+
+
+def alert_bursts(alerts: DataFrame, min_alerts: int = 2, minutes: int = config.WINDOW_MINUTES) -> DataFrame:
+    """Five-minute windows in which a sensor raised at least ``min_alerts`` alerts.
+
+    A burst of slow readings marks a jam forming rather than a single slow
+    vehicle. Replayed copies are counted once (same sensor, time, count and
+    speed). Columns: sensor, window, alerts, lowest and mean 2-place speed.
+    """
+    from roadpulse.operators.congestion import window_start
+
+    distinct = dedup_alerts(alerts)
+    grouped = distinct.groupBy("sensor_id", window_start(F.col("event_time"), minutes).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.min("avg_speed").alias("min_speed"),
+        F.sum(unscaled("avg_speed", 2)).alias("speed_units"),
+    )
+    return grouped.where(F.col("alerts") >= min_alerts).select(
+        "sensor_id",
+        "window_start",
+        (F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")).alias("window_end"),
+        "alerts",
+        "min_speed",
+        round_ratio(F.col("speed_units"), F.col("alerts") * F.lit(100), 2, config.SPEED_TYPE).alias("mean_speed"),
+    )

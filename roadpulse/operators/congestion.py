@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse import config
@@ -212,3 +212,18 @@ def window_reconciliation(windows: DataFrame, readings: DataFrame) -> DataFrame:
         "recomputed_index",
         status.alias("status"),
     )
+
+
+def congestion_hotspots(windows: DataFrame, k: int = 10, tz: str = config.ZONE) -> DataFrame:
+    """Per local day of window_start, the ``k`` most congested windows (latest revisions).
+
+    Ordered by index descending, then sensor and window start; ``rank`` numbers
+    them from 1 within the day. The per-day top-k keeps at most ``k`` rows per
+    day and task before the shuffle.
+    """
+    latest = latest_window_revisions(windows).withColumn("day", local_day("window_start", tz))
+    w = Window.partitionBy("day").orderBy(F.desc("congestion_index"), F.asc("sensor_id"), F.asc("window_start"))
+    ranked = latest.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select(
+        "day", "rank", "sensor_id", "window_start", "total_vehicle_count", "avg_speed_window", "congestion_index"
+    )
