@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadpulse import config
 from roadpulse.functions.clock import format_iso_utc
@@ -57,35 +58,44 @@ def message_id(partition: Column | str = "partition", offset: Column | str = "of
 
 
 def is_json_object(text: Column) -> Column:
-    """The text is one well-formed JSON object.
-
-    ``from_json`` alone returns the fields it read before a truncation; the key
-    listing is null for malformed JSON and for anything but an object.
-    """
+    """The text is one well-formed JSON object (the key listing is null otherwise)."""
     return F.json_object_keys(text).isNotNull()
 
 
-def _message_struct(value: Column) -> Column:
-    text = value.cast("string")
-    return F.when(is_json_object(text), F.from_json(text, MESSAGE_SCHEMA))
+# The parse keeps the text of any message it could not read cleanly (malformed,
+# not an object, or a field of the wrong type) in this extra field.
+CORRUPT = "_corrupt"
+PARSE_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])
+PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
 
 
 def _parsed(raw: DataFrame) -> DataFrame:
     """The raw columns plus the message parsed once, as column ``_m``.
 
+    ``_m`` is null when the value is null, malformed or not a JSON object;
+    otherwise its fields are null where absent, null or of the wrong type.
+    Only messages the parse flags are tokenized a second time, to tell a
+    wrong-typed field (kept) from malformed text (rejected).
+
     The parse is produced by a one-row generator. A filter on a column derived
     from a projection is pushed below that projection with the expression
     copied into the condition; a filter on generator output cannot move below
     the generator, so filtering on the outcome (``reason IS NULL``) never
     parses a message twice.
     """
-    return raw.select(
+    text = F.col("value").cast("string")
+    parsed = raw.select(
         "partition",
         "offset",
         "key",
         "value",
         F.col("timestamp").alias("ingested_at"),
-        F.inline(F.array(F.struct(_message_struct(F.col("value")).alias("_m")))),
+        F.inline(F.array(F.struct(F.from_json(text, PARSE_SCHEMA, PARSE_OPTIONS).alias("_p")))),
+    )
+    p = F.col("_p")
+    well_formed = p[CORRUPT].isNull() | is_json_object(text)
+    return parsed.select(
+        "partition", "offset", "key", "value", "ingested_at", F.when(p.isNotNull() & well_formed, p).alias("_m")
     )
 
 
