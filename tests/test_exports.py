@@ -81,3 +81,64 @@ def test_json_rows_keep_nulls_and_micros(spark):
     text = "".join(open(p).read() for p in sorted(glob.glob(f"{out}/x/part-*.json")))
     assert '"a":null' in text and ".123456" in text
     assert exports.count_json_rows(spark, "x", f"{out}/x").first()["rows"] == 1
+
+
+def _tables_folder(spark, tmp_path, readings_df, alerts_df):
+    """Write built rows as a table folder, so the writing jobs can read them."""
+    from tests.builders import WINDOWS_DDL
+
+    base = str(tmp_path / "tables")
+    readings_df.write.parquet(f"{base}/sensor_readings.parquet")
+    alerts_df.write.parquet(f"{base}/critical_alerts.parquet")
+    spark.createDataFrame([], WINDOWS_DDL).write.parquet(f"{base}/congestion_windows.parquet")
+    return base
+
+
+def _built_tables(spark):
+    from tests.builders import alerts
+
+    # Made-up readings: a null-score junction (speed 0), an id with a comma, and a
+    # junction with alerts on the day.
+    r = readings(
+        spark,
+        [
+            ("J1, A", local(2026, 5, 9, 8, 1), 60, "10"),
+            ("J2", local(2026, 5, 9, 17, 1), 120, "0"),
+            ("J3", local(2026, 5, 9, 8, 2), 200, "40"),
+            ("J3", local(2026, 5, 9, 22, 2), 10, "5"),
+        ],
+    )
+    a = alerts(spark, [("J3", local(2026, 5, 9, 22, 2), 10, "5"), ("J2", local(2026, 5, 9, 17, 1), 120, "0")])
+    return r, a
+
+
+def test_profile_and_ranking_exports_round_trip(spark, tmp_path):
+    from roadpulse import writes
+    from roadpulse.operators import analytics
+
+    r, a = _built_tables(spark)
+    base = _tables_folder(spark, tmp_path, r, a)
+    out = str(tmp_path / "out")
+    profile = writes.hourly_profile_export(spark, base, day=DAY, out_dir=out)
+    expected = analytics.hourly_profile(r, DAY)
+    assert profile.drop("line").exceptAll(expected).count() == 0 and profile.count() == expected.count()
+    lines = [(x["line"], x["hour"], x["sensor_id"]) for x in profile.orderBy("line").collect()]
+    assert [x[1:] for x in lines] == sorted(x[1:] for x in lines)
+    ranking = writes.deployment_ranking_export(spark, base, day=DAY, out_dir=out)
+    assert ranking.exceptAll(analytics.deployment_ranking(r, a, DAY)).count() == 0
+    first = ranking.orderBy("position").first()
+    assert first["junction"] == "J2" and first["deployment_score"] is None and first["action"] == "MONITOR"
+    assert ",,MONITOR" in _file_text(f"{out}/deployment_ranking_{DAY.isoformat()}.csv")
+
+
+def test_bundle_and_json_export_counts(spark, tmp_path):
+    from roadpulse import writes
+
+    r, a = _built_tables(spark)
+    base = _tables_folder(spark, tmp_path, r, a)
+    bundle = {x["table_name"]: (x["report_day"], x["rows"]) for x in writes.daily_report_bundle(spark, base, day=DAY, out_dir=str(tmp_path / "b")).collect()}
+    assert bundle == {"sensor_readings": (DAY, 4), "congestion_windows": (DAY, 0), "critical_alerts": (DAY, 2)}
+    empty = {x["table_name"]: x["rows"] for x in writes.daily_report_bundle(spark, base, day=dt.date(2026, 1, 1), out_dir=str(tmp_path / "e")).collect()}
+    assert empty == {"sensor_readings": 0, "congestion_windows": 0, "critical_alerts": 0}
+    api = {x["name"]: x["rows"] for x in writes.api_json_export(spark, base, day=DAY, out_dir=str(tmp_path / "j")).collect()}
+    assert api == {"live_status": 3, "recent_alerts": 2, "hourly_profile": 4, "deployment_ranking": 3}

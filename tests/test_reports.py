@@ -69,3 +69,17 @@ def test_late_readings(spark):
     out = reports.late_readings_report(df).first()
     assert (out["readings"], out["late_readings"], out["future_readings"]) == (3, 1, 1)
     assert out["max_delay_seconds"] == 660.0
+
+
+def test_with_ordinal_numbers_rows_across_partitions(spark):
+    df = spark.range(0, 1000, 1, 7).withColumnRenamed("id", "v")
+    numbered = ordinal.with_ordinal(df, "n").collect()
+    assert sorted(r["n"] for r in numbered) == list(range(1, 1001))
+    assert all(r["n"] == r["v"] + 1 for r in numbered)
+
+
+def test_with_ordinal_follows_the_partition_order_column(spark):
+    # Partition 0 holds the "b" rows and partition 1 the "a" rows; numbering follows the key.
+    df = spark.createDataFrame([("b", 1), ("b", 2), ("a", 3)], "k string, v int").repartition(2, "k")
+    numbered = {r["v"]: r["n"] for r in ordinal.with_ordinal(df, "n", checkpoint=False, partition_order="k").collect()}
+    assert numbered[3] == 1 and sorted(numbered.values()) == [1, 2, 3]
