@@ -124,8 +124,13 @@ def start_critical_alerts(
     """Append one alert per accepted reading below 10 km/h to the alert log, every 10 seconds."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = logs.with_log_day(alert_rows(ingest.conform_messages(tables.spread(batch))), tz)
-        logs.append_new_rows(batch.sparkSession, rows, alert_log_path, logs.MESSAGE_KEY, partition_col="day")
+        # The alerts are read twice (the days they span, then the rows), so the
+        # batch is parsed once and kept.
+        rows = logs.with_log_day(alert_rows(ingest.conform_messages(tables.spread(batch))), tz).persist()
+        try:
+            logs.append_new_rows(batch.sparkSession, rows, alert_log_path, logs.MESSAGE_KEY, partition_col="day")
+        finally:
+            rows.unpersist()
 
     writer = raw.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, config.READING_TRIGGER).start()
