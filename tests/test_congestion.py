@@ -49,10 +49,10 @@ def test_window_edges(spark):
     assert starts == {"12:00": 1, "12:05": 2}
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=25, deadline=None)
 @given(
     st.lists(
-        st.tuples(st.integers(-1, 150), st.integers(0, 99999)),
+        st.tuples(st.integers(-1, 150), st.integers(-99999, 99999)),
         min_size=1,
         max_size=12,
     )
