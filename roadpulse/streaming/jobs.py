@@ -62,13 +62,24 @@ def kafka_source(
 
 
 def file_source(
-    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Parquet files with Kafka's columns, streamed as they appear in ``folder``."""
+    """Parquet files with Kafka's columns, streamed as they appear in ``folder``.
+
+    A micro-batch reads in as many tasks as its files have splits. When a
+    batch holds few large splits (one file with one row group, say),
+    ``partitions`` spreads its rows round-robin first so that parsing uses
+    every core; a batch of many files needs no such shuffle.
+    """
     reader = spark.readStream.schema(RAW_TOPIC_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(partitions) if partitions else stream
 
 
 def _trigger(writer, available_now: bool, interval: str):

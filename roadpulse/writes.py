@@ -214,8 +214,14 @@ def api_json_export(spark: SparkSession, base: str, day=None, out_dir=None, tz=c
 
 
 def _raw_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The raw-topic table streamed as a file source."""
-    return streams.file_source(spark, base, glob=f"{tables.TRAFFIC_RAW}.parquet")
+    """The raw-topic table streamed as a file source.
+
+    The table is a single file, so its rows are spread over the session's
+    cores before parsing.
+    """
+    return streams.file_source(
+        spark, base, glob=f"{tables.TRAFFIC_RAW}.parquet", partitions=spark.sparkContext.defaultParallelism
+    )
 
 
 def stream_reading_log(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
