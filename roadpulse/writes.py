@@ -89,12 +89,12 @@ def reading_log_backfill(
     base: str,
     out_dir: str | None = None,
     ranges: dict[int, tuple[int, int]] | None = None,
-    runs: int = 2,
+    runs: int = 1,
 ) -> DataFrame:
     """Backfill the day-partitioned reading log from the raw topic and read it back.
 
-    The load runs ``runs`` times over the same range; since writes merge on
-    ``(partition, offset)``, the second and later runs add nothing.
+    Writes merge on ``(partition, offset)``, so running the load again
+    (``runs`` > 1, or a later call with the same ``out_dir``) adds nothing.
     """
     out = _out(spark, out_dir, "backfill")
     raw = tables.raw_messages(spark, base)
