@@ -355,3 +355,48 @@ def start_traffic_jobs(
 
 def await_any(spark: SparkSession) -> None:
     spark.streams.awaitAnyTermination()
+
+
+def watermark_drop_report(
+    spark: SparkSession,
+    raw: DataFrame,
+    windows_path: str,
+    checkpoint: str,
+    watermark_minutes: int = config.WATERMARK_MINUTES,
+) -> DataFrame:
+    """Run the window job to completion and report, per micro-batch, the rows its watermark dropped.
+
+    ``raw`` should deliver the topic in fixed batches (for example one file per
+    span of broker time with ``max_files_per_trigger=1``), since which rows are
+    late depends on how the stream is cut into batches. Rows for a window whose
+    end is at or before the watermark leave the aggregate (they still reach
+    the reading and alert logs). The report comes from the query's progress
+    records, one per batch.
+    """
+    conf_key = "spark.sql.streaming.numRecentProgressUpdates"
+    previous = spark.conf.get(conf_key, None)
+    spark.conf.set(conf_key, "1000000")
+    try:
+        q = start_congestion_windows(raw, windows_path, checkpoint, True, watermark_minutes=watermark_minutes)
+        q.awaitTermination()
+        progress = q.recentProgress
+    finally:
+        if previous is None:
+            spark.conf.unset(conf_key)
+        else:
+            spark.conf.set(conf_key, previous)
+    rows = []
+    for p in progress:
+        ops = p.stateOperators
+        dropped = sum(op.numRowsDroppedByWatermark for op in ops)
+        updated = sum(op.numRowsUpdated for op in ops)
+        mark = p.eventTime.get("watermark") if p.eventTime else None
+        rows.append((p.batchId, p.numInputRows, dropped, mark, updated))
+    report = spark.createDataFrame(rows, "batch_id long, input_rows long, rows_dropped_by_watermark long, watermark string, window_updates long")
+    return report.select(
+        "batch_id",
+        "input_rows",
+        "rows_dropped_by_watermark",
+        F.to_timestamp("watermark").alias("watermark"),
+        "window_updates",
+    )
