@@ -135,3 +135,26 @@ def test_window_revision_log_keeps_every_revision(spark):
     revisions = sorted((r["batch_id"], r["total_vehicle_count"]) for r in streams.read_window_revisions(spark, f"{work}/w").collect())
     assert revisions == [(0, 1), (1, 3)]
     assert [r["total_vehicle_count"] for r in streams.read_congestion_windows(spark, f"{work}/w").collect()] == [3]
+
+
+def test_watermark_drop_report_counts_the_late_row(spark):
+    work = tempfile.mkdtemp(prefix="drops-")
+    src = f"{work}/src"
+    # Made-up batches for one sensor, as in the late-row trace above.
+    batches = [
+        [(0, ("12:01", 1))],
+        [(1, ("12:15", 10))],
+        [(2, ("12:02", 100))],
+        [(3, ("12:03", 1000)), (4, ("12:05", 10000))],
+        [(5, ("12:40", 5))],
+    ]
+    for i, rows in enumerate(batches):
+        _raw_file(spark, src, f"b{i}", rows, 1_700_000_000 + 10 * i)
+    raw_stream = (
+        spark.readStream.schema(RAW_TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet").parquet(src)
+    )
+    report = streams.watermark_drop_report(spark, raw_stream, f"{work}/w", f"{work}/chk").orderBy("batch_id").collect()
+    data = [r for r in report if r["input_rows"] > 0]
+    assert [r["input_rows"] for r in data] == [1, 1, 1, 2, 1]
+    assert [r["rows_dropped_by_watermark"] for r in data] == [0, 0, 0, 1, 0]
