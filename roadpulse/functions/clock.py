@@ -60,11 +60,6 @@ def since_local_midnight(ts: Column | str, day: dt.date | str, tz: str = ZONE) -
     return c >= F.lit(local_midnight(day, tz))
 
 
-def before_local_midnight(ts: Column | str, day: dt.date | str, tz: str = ZONE) -> Column:
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return c < F.lit(local_midnight(day, tz))
-
-
 def rows_of_day(df: DataFrame, ts: str, day: dt.date | str, tz: str = ZONE, open_ended: bool = False) -> DataFrame:
     """Rows whose ``ts`` lies in the local day (or from its midnight on, when open-ended).
 
@@ -106,14 +101,8 @@ def local_hour(ts: Column | str, tz: str = ZONE) -> Column:
     return (F.pmod(w, F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("long").cast("int")
 
 
-def seconds_between(later: Column | str, earlier: Column | str) -> Column:
-    """``later - earlier`` in seconds with microsecond precision (``double``)."""
-    a = F.col(later) if isinstance(later, str) else later
-    b = F.col(earlier) if isinstance(earlier, str) else earlier
-    return (F.unix_micros(a) - F.unix_micros(b)) / F.lit(float(MICROS_PER_SECOND))
-
-
 def micros_between(later: Column | str, earlier: Column | str) -> Column:
+    """``later - earlier`` in whole microseconds (``long``)."""
     a = F.col(later) if isinstance(later, str) else later
     b = F.col(earlier) if isinstance(earlier, str) else earlier
     return F.unix_micros(a) - F.unix_micros(b)

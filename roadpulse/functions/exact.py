@@ -32,7 +32,7 @@ def floor_div(num: Column, den: Column) -> Column:
 
 def unit(places: int) -> Decimal:
     """``10^-places`` as a decimal literal with exactly ``places`` digits."""
-    return Decimal(1).scaleb(-places).quantize(Decimal(1).scaleb(-places)) if places else Decimal(1)
+    return Decimal(1).scaleb(-places)
 
 
 def round_ratio(p: Column, q: Column, places: int, result_type: str | None = None) -> Column:

@@ -29,17 +29,6 @@ STORED_SPEED_SCALE = 2
 MESSAGE_SPEED_SCALE = 9
 MESSAGE_SPEED_TYPE = "decimal(18,9)"
 
-WINDOW_COLUMNS = [
-    "sensor_id",
-    "window_start",
-    "window_end",
-    "total_vehicle_count",
-    "avg_speed_window",
-    "congestion_index",
-    "is_congested",
-]
-
-
 def window_duration(minutes: int = config.WINDOW_MINUTES) -> str:
     return f"{minutes} minutes"
 
