@@ -22,3 +22,15 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_matches_reference_sql_small(spark, sf0001, name):
     diff = compare((getattr(jobs, name, None) or getattr(writes, name))(spark, sf0001), duck(sf0001), reference_sql(name))
     assert diff is None, diff
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql_on_odd_rows(spark, name):
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables next to the scale folders")
+    job = getattr(jobs, name, None) or getattr(writes, name)
+    diff = compare(job(spark, odd), duck(odd), reference_sql(name))
+    assert diff is None, diff
