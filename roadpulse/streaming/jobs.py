@@ -21,6 +21,8 @@ of Parquet files with Kafka's columns (``file_source``).
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,6 +88,26 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int | None):
+    """Start a stateful query with ``n`` state partitions.
+
+    A streaming query takes its shuffle and state partition count from the
+    session when it first starts and keeps it in its checkpoint; the setting is
+    changed only while the query starts. None leaves the session's value.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 # Append jobs -------------------------------------------------------------------
 
 
@@ -226,7 +248,7 @@ def live_status_updates(raw: DataFrame) -> DataFrame:
 
 
 def start_live_status(
-    raw: DataFrame, status_path: str, checkpoint: str, available_now: bool = False
+    raw: DataFrame, status_path: str, checkpoint: str, available_now: bool = False, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep each sensor's latest reading current; state holds one row per sensor."""
     writer = (
@@ -235,7 +257,8 @@ def start_live_status(
         .foreachBatch(_revision_sink(status_path))
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, config.READING_TRIGGER).start()
+    with _state_partitions(raw.sparkSession, state_partitions):
+        return _trigger(writer, available_now, config.READING_TRIGGER).start()
 
 
 def read_live_status(spark: SparkSession, status_path: str) -> DataFrame:
@@ -266,7 +289,12 @@ def hourly_profile_updates(raw: DataFrame, tz: str = config.ZONE) -> DataFrame:
 
 
 def start_hourly_profile(
-    raw: DataFrame, profile_path: str, checkpoint: str, available_now: bool = False, tz: str = config.ZONE
+    raw: DataFrame,
+    profile_path: str,
+    checkpoint: str,
+    available_now: bool = False,
+    tz: str = config.ZONE,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep hourly volume and mean speed current; every reading counts however late it arrives."""
     writer = (
@@ -275,7 +303,8 @@ def start_hourly_profile(
         .foreachBatch(_revision_sink(profile_path))
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, config.READING_TRIGGER).start()
+    with _state_partitions(raw.sparkSession, state_partitions):
+        return _trigger(writer, available_now, config.READING_TRIGGER).start()
 
 
 def read_hourly_profile(spark: SparkSession, profile_path: str) -> DataFrame:
@@ -306,7 +335,12 @@ def congestion_window_updates(
 
 
 def start_congestion_windows(
-    raw: DataFrame, windows_path: str, checkpoint: str, available_now: bool = False, **params
+    raw: DataFrame,
+    windows_path: str,
+    checkpoint: str,
+    available_now: bool = False,
+    state_partitions: int | None = None,
+    **params,
 ) -> StreamingQuery:
     """The five-minute window job: update mode, 10-minute watermark, a revision per trigger."""
     writer = (
@@ -315,7 +349,8 @@ def start_congestion_windows(
         .foreachBatch(_revision_sink(windows_path))
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, config.WINDOW_TRIGGER).start()
+    with _state_partitions(raw.sparkSession, state_partitions):
+        return _trigger(writer, available_now, config.WINDOW_TRIGGER).start()
 
 
 def read_window_revisions(spark: SparkSession, windows_path: str) -> DataFrame:
@@ -363,6 +398,7 @@ def watermark_drop_report(
     windows_path: str,
     checkpoint: str,
     watermark_minutes: int = config.WATERMARK_MINUTES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Run the window job to completion and report, per micro-batch, the rows its watermark dropped.
 
@@ -377,7 +413,9 @@ def watermark_drop_report(
     previous = spark.conf.get(conf_key, None)
     spark.conf.set(conf_key, "1000000")
     try:
-        q = start_congestion_windows(raw, windows_path, checkpoint, True, watermark_minutes=watermark_minutes)
+        q = start_congestion_windows(
+            raw, windows_path, checkpoint, True, state_partitions=state_partitions, watermark_minutes=watermark_minutes
+        )
         q.awaitTermination()
         progress = q.recentProgress
     finally:

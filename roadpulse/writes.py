@@ -213,6 +213,11 @@ def api_json_export(spark: SparkSession, base: str, day=None, out_dir=None, tz=c
 # Streaming -------------------------------------------------------------------
 
 
+def _cores(spark: SparkSession) -> int:
+    """State partitions for a replay of the table folder: one per core."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _raw_stream(spark: SparkSession, base: str) -> DataFrame:
     """The raw-topic table streamed as a file source.
 
@@ -255,7 +260,9 @@ def stream_alert_publish(spark: SparkSession, base: str, out_dir: str | None = N
 def stream_live_status(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Keep live status from the raw stream; return the current status table."""
     out = _out(spark, out_dir, "stream-live")
-    q = streams.start_live_status(_raw_stream(spark, base), f"{out}/status", f"{out}/checkpoint", True)
+    q = streams.start_live_status(
+        _raw_stream(spark, base), f"{out}/status", f"{out}/checkpoint", True, state_partitions=_cores(spark)
+    )
     q.awaitTermination()
     return streams.read_live_status(spark, f"{out}/status")
 
@@ -263,7 +270,9 @@ def stream_live_status(spark: SparkSession, base: str, out_dir: str | None = Non
 def stream_hourly_profile(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Keep the hourly profile from the raw stream; return the current table."""
     out = _out(spark, out_dir, "stream-hourly")
-    q = streams.start_hourly_profile(_raw_stream(spark, base), f"{out}/hourly", f"{out}/checkpoint", True)
+    q = streams.start_hourly_profile(
+        _raw_stream(spark, base), f"{out}/hourly", f"{out}/checkpoint", True, state_partitions=_cores(spark)
+    )
     q.awaitTermination()
     return streams.read_hourly_profile(spark, f"{out}/hourly")
 
@@ -271,7 +280,9 @@ def stream_hourly_profile(spark: SparkSession, base: str, out_dir: str | None =
 def stream_congestion_windows(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Run the watermarked window stream over the raw topic; return each window's latest revision."""
     out = _out(spark, out_dir, "stream-windows")
-    q = streams.start_congestion_windows(_raw_stream(spark, base), f"{out}/windows", f"{out}/checkpoint", True)
+    q = streams.start_congestion_windows(
+        _raw_stream(spark, base), f"{out}/windows", f"{out}/checkpoint", True, state_partitions=_cores(spark)
+    )
     q.awaitTermination()
     return streams.read_congestion_windows(spark, f"{out}/windows")
 
