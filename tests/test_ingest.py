@@ -20,6 +20,7 @@ def conform(spark, values):
 
 
 def test_thresholds_and_accepted_forms(spark):
+    # Made-up messages on the speed thresholds and in every accepted time form.
     values = [
         message(speed=9.99),
         message(speed=10.00),
@@ -42,6 +43,7 @@ def test_thresholds_and_accepted_forms(spark):
 
 
 def test_rejections_with_reasons(spark):
+    # Deliberately broken messages, made up for this test.
     values = [
         b'{"sensor_id": "J1", "timestamp": "2026-05-09T06:30:00+00:00", "vehicle_co',
         None,
