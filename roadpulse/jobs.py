@@ -22,6 +22,7 @@ from roadpulse import config
 from roadpulse.functions.clock import as_date, local_day
 from roadpulse.operators import alerts as alert_ops
 from roadpulse.operators import analytics, congestion, ingest, reports
+from roadpulse.operators.latest import order_key
 from roadpulse.sources import tables
 
 DAY_SETTING = "roadpulse.day"
@@ -112,10 +113,11 @@ def default_sensor(spark: SparkSession, readings: DataFrame) -> str:
     configured = spark.conf.get(SENSOR_SETTING, None)
     if configured is not None:
         return configured
-    row = readings.agg(F.max(F.struct("ingested_at", "id", "sensor_id")).alias("r")).first()["r"]
-    if row is None:
+    key = order_key(F.col("ingested_at"), F.col("id"))
+    sensor = readings.agg(F.max_by("sensor_id", key).alias("s")).first()["s"]
+    if sensor is None:
         raise ValueError("the reading log is empty; pass sensor explicitly")
-    return row["sensor_id"]
+    return sensor
 
 
 def hourly_series_selected(

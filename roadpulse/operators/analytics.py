@@ -4,7 +4,7 @@ Live status, the hourly profile and its 24-hour series, peak hours and the
 deployment ranking. Design points, all for scale:
 
 * Day filters are constant ranges on ``event_time`` and reach the Parquet scan.
-* Every per-sensor result is a hash or sort aggregation with map-side partial
+* Every per-sensor result is a hash aggregation with map-side partial
   aggregation, so a sensor that carries a third of the rows is reduced to one
   row per task before the shuffle; nothing groups raw rows into one task.
 * The 24-hour series is built with 24 conditional sums in one aggregation, not
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from roadpulse import config
 from roadpulse.functions.clock import local_day, local_hour, rows_of_day
 from roadpulse.functions.exact import round_ratio, unscaled
+from roadpulse.operators.latest import latest_by
 
 HOURS = 24
 SPEED_SCALE = 2  # stored speeds are decimal(5,2)
@@ -41,15 +42,13 @@ def mean_of_speeds(total_units: Column, n: Column) -> Column:
 
 def live_status(readings: DataFrame) -> DataFrame:
     """Each sensor's latest reading over all history: greatest event_time, then greatest id."""
-    latest = readings.groupBy("sensor_id").agg(
-        F.max(F.struct("event_time", "id", "vehicle_count", "avg_speed")).alias("r")
-    )
+    latest = latest_by(readings, ["sensor_id"], "event_time", "id", ["vehicle_count", "avg_speed"])
     return latest.select(
         "sensor_id",
-        F.col("r.event_time").alias("event_time"),
-        F.col("r.vehicle_count").alias("vehicle_count"),
-        F.col("r.avg_speed").alias("avg_speed"),
-        (F.col("r.avg_speed") < F.lit(config.SLOW_BELOW_KMH)).alias("is_slow"),
+        "event_time",
+        "vehicle_count",
+        "avg_speed",
+        (F.col("avg_speed") < F.lit(config.SLOW_BELOW_KMH)).alias("is_slow"),
         junction_label(F.col("sensor_id")).alias("label"),
     )
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from roadpulse import config
 from roadpulse.functions.clock import local_day
 from roadpulse.functions.exact import ratio_above, round_ratio
+from roadpulse.operators.latest import latest_by
 
 STORED_SPEED_SCALE = 2
 # Speeds as sent are taken at the exact value of their decimal text, to 9 places.
@@ -135,19 +136,11 @@ def latest_window_revisions(windows: DataFrame) -> DataFrame:
 
     An aggregation rather than a ranking window: partial aggregation keeps at
     most one revision per window and task before the shuffle, however many
-    copies a window has.
+    copies a window has, and every column comes from that one revision.
     """
     rest = ["window_end", "total_vehicle_count", "avg_speed_window", "congestion_index", "is_congested"]
-    latest = windows.groupBy("sensor_id", "window_start").agg(
-        F.max(F.struct("computed_at", "id", *rest)).alias("r")
-    )
-    return latest.select(
-        F.col("r.id").alias("id"),
-        "sensor_id",
-        "window_start",
-        *[F.col(f"r.{c}").alias(c) for c in rest],
-        F.col("r.computed_at").alias("computed_at"),
-    )
+    latest = latest_by(windows, ["sensor_id", "window_start"], "computed_at", "id", rest)
+    return latest.select("id", "sensor_id", "window_start", *rest, "computed_at")
 
 
 def daily_congestion_summary(windows: DataFrame, tz: str = config.ZONE) -> DataFrame:

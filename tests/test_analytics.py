@@ -121,3 +121,24 @@ def test_session_zone_does_not_matter(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert a == b and a[0]["hour"] == 0
+
+
+def test_latest_by_matches_struct_ordering(spark):
+    from pyspark.sql import functions as F
+
+    from roadpulse.operators.latest import latest_by
+
+    # Made-up rows: equal times resolved by id, a time before 1970, negative ids.
+    rows = [
+        ("a", dt.datetime(2026, 5, 9, 8, 0, tzinfo=dt.timezone.utc), 5, 1),
+        ("a", dt.datetime(2026, 5, 9, 8, 0, tzinfo=dt.timezone.utc), 7, 2),
+        ("a", dt.datetime(2026, 5, 9, 7, 0, tzinfo=dt.timezone.utc), 9, 3),
+        ("b", dt.datetime(1969, 12, 31, 23, 0, tzinfo=dt.timezone.utc), -4, 4),
+        ("b", dt.datetime(1969, 12, 31, 22, 0, tzinfo=dt.timezone.utc), 8, 5),
+        ("c", dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), -9, 6),
+        ("c", dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), -10, 7),
+    ]
+    df = spark.createDataFrame(rows, "g string, t timestamp, id long, v int")
+    got = latest_by(df, ["g"], "t", "id", ["v"]).select("g", "t", "id", "v")
+    expected = df.groupBy("g").agg(F.max(F.struct("t", "id", "v")).alias("r")).select("g", "r.t", "r.id", "r.v")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

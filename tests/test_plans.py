@@ -38,6 +38,8 @@ def test_per_key_results_aggregate_raw_rows(spark, sf001, name):
     text = plan(getattr(jobs, name)(spark, sf001))
     assert "Window" not in text
     assert "partial_" in text
+    if name != "dedup_alerts":  # carries a string column, whose buffer is not fixed-width
+        assert "SortAggregate" not in text
 
 
 def test_day_partitions_are_pruned_on_the_reading_log(spark, sf001, tmp_path):
