@@ -231,10 +231,13 @@ def _revision_sink(path: str):
 
 
 def latest_revision(spark: SparkSession, path: str, key: list[str], value_cols: list[str]) -> DataFrame:
-    """Each key's row from the latest batch that updated it."""
+    """Each key's row from the latest batch that updated it.
+
+    A batch writes at most one row per key, so ``max_by`` on the batch id picks
+    one whole revision; the fixed-width buffers keep this a hash aggregation.
+    """
     stored = spark.read.parquet(path)
-    latest = stored.groupBy(*key).agg(F.max(F.struct("batch_id", *value_cols)).alias("r"))
-    return latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in value_cols])
+    return stored.groupBy(*key).agg(*[F.max_by(c, "batch_id").alias(c) for c in value_cols])
 
 
 LIVE_VALUES = ["event_time", "ingested_at", "partition", "offset", "vehicle_count", "avg_speed"]
