@@ -8,8 +8,8 @@ fixed-scale decimals, ``True``/``False``. The writer quotes per RFC 4180
 sensor id.
 
 ``single_file=True`` (the default) writes the day as one CSV file: the global
-sort runs distributed, and one task streams the sorted partitions into the file
-in order. ``single_file=False`` writes ordered part files in parallel instead
+sort runs in all tasks and is kept, then one task streams the sorted
+partitions into the file in order. ``single_file=False`` writes ordered part files in parallel instead
 (each with its own header), for days too large for one writer.
 """
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,9 +100,22 @@ def report_path(out_dir: str, name: str, day: dt.date | str) -> str:
 
 
 def write_csv(ordered: DataFrame, path: str, single_file: bool = True) -> str:
-    """Write an ordered DataFrame as CSV with a header, replacing earlier output at ``path``."""
-    out = ordered.coalesce(1) if single_file else ordered
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write an ordered DataFrame as CSV with a header, replacing earlier output at ``path``.
+
+    For a single file, the range-partitioned sort is first run by all tasks
+    and kept (memory, spilling to disk); the one writing task then only reads
+    the sorted partitions in order. Coalescing the sort itself would run the
+    whole sort inside that one task.
+    """
+    if not single_file:
+        ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        return path
+    sorted_rows = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sorted_rows.count()
+        sorted_rows.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    finally:
+        sorted_rows.unpersist()
     return path
 
 
