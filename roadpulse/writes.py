@@ -9,6 +9,7 @@ processed (``availableNow``), then return the table they maintain.
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,7 +117,7 @@ def retention_purge(
     readings = tables.sensor_readings(spark, base)
     day = as_date(as_of) if as_of is not None else current_day(spark, readings, "ingested_at")
     out = _out(spark, out_dir, "retention")
-    database = "roadpulse_" + out.rsplit("-", 1)[-1]
+    database = "roadpulse_" + uuid.uuid4().hex[:12]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{out}/warehouse'")
     table = f"{database}.reading_log"
     logs.create_reading_log_table(spark, table, readings)

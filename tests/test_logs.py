@@ -58,3 +58,14 @@ def test_retention_laws(spark, sf001):
     assert kept.exceptAll(readings).count() == 0
     assert logs.purge_expired_days(spark, table, as_of) == []
     assert spark.table(table).count() == kept.count()
+
+
+def test_retention_job_with_a_given_folder(spark, sf0001, tmp_path):
+    from roadpulse import writes
+
+    kept = writes.retention_purge(spark, sf0001, as_of="2026-04-04", out_dir=str(tmp_path / "retention"))
+    readings = spark.read.parquet(f"{sf0001}/sensor_readings.parquet")
+    from roadpulse.functions.clock import local_midnight
+
+    cutoff = local_midnight(logs.retention_cutoff("2026-04-04"))
+    assert kept.count() == readings.where(F.col("event_time") >= F.lit(cutoff)).count()
