@@ -9,6 +9,7 @@ import re
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.operators import ingest
@@ -150,8 +151,11 @@ def _python_decode(value):
     return sid, c, s, _python_time(obj.get("timestamp"))
 
 
-def test_decode_matches_brute_force(spark, sf001):
-    path = os.path.join(sf001, "traffic_raw.parquet")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_decode_matches_brute_force(spark, scale):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], scale, "traffic_raw.parquet")
+    if not os.path.exists(path):
+        pytest.skip(f"no {scale} tables")
     expected = {
         (r["partition"], r["offset"]): _python_decode(r["value"]) for r in pq.read_table(path).to_pylist()
     }
