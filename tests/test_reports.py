@@ -7,6 +7,7 @@ import statistics
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.operators import ordinal, reports
@@ -33,8 +34,11 @@ def test_alert_latency_median_matches_python(spark, sf001):
     assert all(abs(got[d] - expected[d]) < 1e-9 for d in got)
 
 
-def test_distinct_estimate_within_five_percent(spark, sf001):
-    r = spark.read.parquet(f"{sf001}/sensor_readings.parquet")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_distinct_estimate_within_five_percent(spark, scale):
+    import os
+
+    r = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], scale, "sensor_readings.parquet"))
     est = {x["day"]: x["sensors_estimate"] for x in reports.distinct_sensors_approx(r).collect()}
     from roadpulse.functions.clock import local_day
 
