@@ -10,9 +10,10 @@
 3. Bands of the signature are bucket keys. Each set in a bucket is compared with
    the bucket's smallest member only: a star, so pairs grow with rows and not
    with the square of a bucket.
-4. Where a bucket still holds sets of several components afterwards, the pairs
-   between those components are compared too, so that a link which does not pass
-   through the smallest member is not lost.
+4. Where a bucket still holds sets of several components afterwards, its sets are
+   compared by their rarest shingles: two sets at or above the threshold always
+   share one of them, so no link is lost, and a large family of texts that all
+   stay just below the threshold gives few pairs.
 5. Pairs link when intersection and union of the full sets satisfy the threshold.
 """
 
@@ -32,6 +33,8 @@ from roadpulse.llm.tables import stored, with_size_check
 ROWS_PER_BAND = 6
 BANDS = 32
 BINS = ROWS_PER_BAND * BANDS
+# Counters that order shingles by rarity.
+SLOTS = 1 << 20
 
 _rng = np.random.default_rng(7)
 # For each bin, all bins in the order in which it looks for one to copy.
@@ -140,6 +143,61 @@ def _full_sets(width: int):
     return full
 
 
+def _set_rows(batch: pa.RecordBatch) -> tuple[np.ndarray, list[int]]:
+    """All shingles of a batch, and where each set begins and ends."""
+    sets = batch.column("s")
+    return sets.flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.concatenate([[0], np.cumsum(sets.value_lengths())]).astype(int).tolist()
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        counts += np.bincount((_set_rows(batch)[0] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """Each set's rarest shingles, as many as a partner of any size needs; ``m`` of them suffice for partners at least as large."""
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, bounds = _set_rows(batch)
+            firsts, enough = [np.zeros(0, np.uint64)], []
+            for i, j in zip(bounds, bounds[1:]):
+                s, n = values[i:j], j - i
+                order = np.lexsort((s, counts[(s % np.uint64(SLOTS)).astype(np.int64)]))
+                firsts.append(s[order[: n + 1 + -n * percent // 100]])
+                enough.append(n + 1 + -2 * percent * n // (100 + percent))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("k"), batch.column("component"), pa.array(np.diff(bounds)), pa.array(enough, pa.int64()), _lists(np.concatenate(firsts), [len(f) for f in firsts[1:]])],
+                ["k", "component", "n", "m", "e"],
+            )
+
+    return rarest
+
+
+def _pairs_across(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``members(k, component, s)`` in different components; has every pair at or above the similarity.
+
+    The order of rarity comes from SLOTS counters over all members, so what the
+    tasks receive has a fixed size. Any order gives all links; a good one gives few pairs.
+    """
+    counts = np.zeros(SLOTS, np.int64)
+    for row in members.select("s").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow().to_batches():
+        counts[row.column("slot").to_numpy()] = row.column("n").to_numpy()
+    rare = members.mapInArrow(_rarest(counts, percent), "k binary, component binary, n long, m long, e array<long>")
+    entries = stored(rare.select("k", "component", "n", "m", F.posexplode("e").alias("at", "e")), "rare-shingles")
+    mixed = entries.groupBy("e").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("e")
+    entries = entries.join(mixed, "e")
+    small = entries.where("at < m").select("e", F.col("k").alias("a"), F.col("component").alias("c_a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"))
+    large = entries.select("e", F.col("k").alias("b"), F.col("component").alias("c_b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"))
+    ordered = "(n_a < n_b or (n_a = n_b and a < b)) and c_a != c_b"
+    # What can still be common from the shared shingle on must be enough.
+    enough = f"least(n_a - at_a, n_b - at_b) * {100 + percent} >= {percent} * (n_a + n_b)"
+    return small.join(large, "e").where(f"{ordered} and {enough}").select("a", "b").distinct()
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs(a, b)`` whose full sets reach the similarity."""
     left = sets.select(F.col("k").alias("a"), F.col("s").alias("s_a"))
@@ -169,7 +227,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     in_bucket = sets.select("k", "n", F.explode("bands").alias("bucket"))
     centres = in_bucket.groupBy("bucket").agg(F.min("k").alias("a"), F.count("*").alias("many")).where("many > 1").select("bucket", "a")
     shared = stored(in_bucket.join(centres, "bucket"), "buckets")
-    near_size = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     members = shared.select("k").distinct().join(sets.select("k", "id"), "k").select("id").distinct()
     texts = rows.join(with_size_check(members), "id", "left_semi").select("text")
     full = stored(
@@ -179,15 +236,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = stored(_confirmed(stars, full, percent), "links")
     parts = connected_components(links).withColumnRenamed("node", "k")
     # Buckets that the stars did not join into one component: compare across components.
-    named = shared.select("bucket", "k", "n", "a").join(parts, "k", "left").withColumn("component", F.coalesce("component", "k"))
+    named = shared.select("bucket", "k").join(parts, "k", "left").withColumn("component", F.coalesce("component", "k"))
     split = named.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("bucket")
-    rest = stored(named.join(split, "bucket"), "split-buckets")
-    other = rest.select("bucket", F.col("k").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-    across = (
-        rest.withColumnRenamed("a", "centre").withColumnRenamed("k", "a").join(other, "bucket")
-        .where((F.col("component") < F.col("component_b")) & near_size(F.col("n"), F.col("n_b")))
-        .where("a != centre and b != centre").select("a", "b").distinct()
-    )
+    rest = named.join(split, "bucket").select("k", "component").distinct()
+    across = _pairs_across(stored(rest.join(full, "k"), "split-buckets"), percent)
     more = stored(_confirmed(across, full, percent), "more-links")
     if not more.isEmpty():
         parts = connected_components(links.union(more)).withColumnRenamed("node", "k")
