@@ -44,6 +44,11 @@ def _string(part: Column) -> Column:
     return shown.otherwise(escape(F.coalesce(part["text"], F.lit(""))))
 
 
+def _append(before: Column, shown: Column) -> Column:
+    """Joined strings; a "<|" that two texts make together is escaped as well."""
+    return F.concat(before, F.when(before.endswith("<") & shown.startswith("|"), "|").otherwise(""), shown)
+
+
 def _tokens(part: Column) -> Column:
     """What a placeholder expands to; unknown sizes count as the least possible."""
     patches = lambda side: F.ceil(F.greatest(F.coalesce(side, F.lit(1)), F.lit(1)) / PATCH_PIXELS)
@@ -65,7 +70,7 @@ def format_conversations(messages: DataFrame, parts: Column, id_col: str = "conv
     attachments: type, ref and tokens of the placeholders in order.
     """
     visited = F.coalesce(parts, F.array().cast(f"array<{PART}>"))
-    content = F.array_join(F.transform(visited, _string), "")
+    content = F.aggregate(F.transform(visited, _string), F.lit(""), _append)
     attached = F.transform(
         F.filter(visited, lambda p: _tokens(p).isNotNull()), lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), _tokens(p).alias("tokens"))
     )
