@@ -12,16 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roadpulse import config
 from roadpulse.functions.clock import format_iso_utc
 from roadpulse.functions.exact import half_away
-from roadpulse.schemas import MESSAGE_SCHEMA, MESSAGE_TEXT_SCHEMA
+from roadpulse.schemas import MESSAGE_TEXT_SCHEMA
 
 # ISO-8601 date and time with optional seconds fraction and optional offset.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$"
-OFFSET_SUFFIX = r"(Z|[+-]\d{2}:?\d{2})$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+OFFSET_SUFFIX = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+# Digits of a seconds fraction below the microsecond, which no stored time keeps.
+BELOW_MICROSECOND = r"(\.\d{6})\d+"
 
 # Reasons for rejecting a message, in the order the rules are checked.
 NOT_JSON = "not_json"
@@ -42,40 +43,34 @@ def parse_event_time(text: Column) -> Column:
     null rather than an error.
     """
     with_zone = F.when(text.rlike(OFFSET_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(TIMESTAMP_PATTERN), with_zone.try_cast("timestamp"))
+    return F.when(text.rlike(TIMESTAMP_PATTERN), F.regexp_replace(with_zone, BELOW_MICROSECOND, "$1").try_cast("timestamp"))
 
 
 def message_id(partition: Column | str = "partition", offset: Column | str = "offset") -> Column:
     """Stable surrogate id of the message at ``(partition, offset)``.
 
     The same message gets the same id in every run, which is what makes stream
-    replays and batch backfills idempotent. Unique while offsets stay below
-    2^42 and partitions below 2^21.
+    replays and batch backfills idempotent. An offset of 2^42 or more has no id
+    and fails the job, rather than share another message's.
     """
     p = F.col(partition) if isinstance(partition, str) else partition
     o = F.col(offset) if isinstance(offset, str) else offset
-    return F.shiftleft(p.cast("long"), OFFSET_BITS) + o
+    too_large = F.raise_error(F.lit(f"offset of {OFFSET_BITS} bits exceeded")).cast("long")
+    return F.when(o >= F.lit(1 << OFFSET_BITS), too_large).otherwise(F.shiftleft(p.cast("long"), OFFSET_BITS) + o)
 
 
-def is_json_object(text: Column) -> Column:
-    """The text is one well-formed JSON object (the key listing is null otherwise)."""
-    return F.json_object_keys(text).isNotNull()
-
-
-# The parse keeps the text of any message it could not read cleanly (malformed,
-# not an object, or a field of the wrong type) in this extra field.
-CORRUPT = "_corrupt"
-PARSE_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])
-PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
+# A message is parsed as the only element of an array: text after the object, or
+# a second object, then makes the array invalid or longer. The sensor id is kept as
+# sent, to tell a string from other values.
+PARSE_SCHEMA = "array<struct<sensor_id: variant, timestamp: string, vehicle_count: int, avg_speed_kmh: double>>"
+PARSE_OPTIONS = {"allowSingleQuotes": "false"}
 
 
 def _parsed(raw: DataFrame) -> DataFrame:
     """The raw columns plus the message parsed once, as column ``_m``.
 
-    ``_m`` is null when the value is null, malformed or not a JSON object;
-    otherwise its fields are null where absent, null or of the wrong type.
-    Only messages the parse flags are tokenized a second time, to tell a
-    wrong-typed field (kept) from malformed text (rejected).
+    ``_m`` is null when the value is null, not UTF-8, malformed or not one JSON
+    object; otherwise its fields are null where absent, null or of the wrong type.
 
     The parse is produced by a one-row generator. A filter on a column derived
     from a projection is pushed below that projection with the expression
@@ -84,19 +79,26 @@ def _parsed(raw: DataFrame) -> DataFrame:
     parses a message twice.
     """
     text = F.col("value").cast("string")
+    whole = F.concat(F.lit("["), text, F.lit("]"))
     parsed = raw.select(
         "partition",
         "offset",
         "key",
         "value",
         F.col("timestamp").alias("ingested_at"),
-        F.inline(F.array(F.struct(F.from_json(text, PARSE_SCHEMA, PARSE_OPTIONS).alias("_p")))),
+        F.inline(F.array(F.struct(F.from_json(whole, PARSE_SCHEMA, PARSE_OPTIONS).alias("_p")))),
     )
-    p = F.col("_p")
-    well_formed = p[CORRUPT].isNull() | is_json_object(text)
-    return parsed.select(
-        "partition", "offset", "key", "value", "ingested_at", F.when(p.isNotNull() & well_formed, p).alias("_m")
+    p = F.col("_p")[0]
+    # Two things pass the parse: a text that itself closes the array, which hides what
+    # follows, and a bare NaN or Infinity. As the field of an object neither does.
+    suspect = text.rlike(r"\}\s*\]|NaN|INF|Infinity")
+    hidden_fault = suspect & F.json_object_keys(F.concat(F.lit('{"m":'), text, F.lit("}"))).isNull()
+    message = F.struct(
+        F.when(F.schema_of_variant(p["sensor_id"]) == "STRING", p["sensor_id"].cast("string")).alias("sensor_id"),
+        *[p[f].alias(f) for f in ("timestamp", "vehicle_count", "avg_speed_kmh")],
     )
+    well_formed = F.is_valid_utf8(text) & (F.size("_p") == 1) & p.isNotNull() & ~hidden_fault
+    return parsed.select("partition", "offset", "key", "value", "ingested_at", F.when(well_formed, message).alias("_m"))
 
 
 def decode_messages(raw: DataFrame, processing_time: Column | None = None) -> DataFrame:
@@ -138,7 +140,7 @@ def conform_messages(raw: DataFrame) -> DataFrame:
         "key",
         "value",
         "ingested_at",
-        (F.col("value").isNull() | ~F.is_valid_utf8(text) | m.isNull()).alias("_not_json"),
+        m.isNull().alias("_not_json"),
         # The untyped parse only runs for the rare message with a null typed field.
         F.when(m.isNotNull() & some_null, F.from_json(text, MESSAGE_TEXT_SCHEMA)).alias("_t"),
         m["sensor_id"].alias("sensor_id"),
@@ -155,7 +157,7 @@ def conform_messages(raw: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("_not_json"), F.lit(NOT_JSON))
         .when(missing, F.lit(MISSING_FIELD))
-        .when(F.col("vehicle_count").isNull() | speed.isNull(), F.lit(BAD_TYPE))
+        .when(F.col("sensor_id").isNull() | F.col("vehicle_count").isNull() | speed.isNull(), F.lit(BAD_TYPE))
         .when(F.col("event_time").isNull(), F.lit(BAD_TIMESTAMP))
         .when(F.isnan(speed) | F.col("avg_speed").isNull(), F.lit(OUT_OF_RANGE))
         .when(F.char_length(F.col("sensor_id")) > config.MAX_SENSOR_ID_CHARS, F.lit(ID_TOO_LONG))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from roadpulse import config
 from roadpulse.functions.clock import as_date, local_day
 from roadpulse.operators import ingest
-from roadpulse.schemas import QUARANTINE_COLUMNS, READING_LOG_COLUMNS
+from roadpulse.schemas import QUARANTINE_SCHEMA, READING_LOG_COLUMNS, READING_LOG_SCHEMA
 
 MESSAGE_KEY = ["partition", "offset"]
 
@@ -44,21 +44,24 @@ def append_new_rows(
 
     Copies of one message within the batch (same key) are written once; the
     de-duplication is an aggregation on the same key the anti-join shuffles
-    on, so it reuses that shuffle. With ``partition_col``, the stored side is
-    read only for the partition values present among the new rows; that list
-    (for the log, the local days a batch spans) is small and bounded by the
-    batch's time range.
+    on, so it reuses that shuffle. The last key column, a message offset, only
+    grows: the stored side is read within the range of the new rows' offsets, so
+    Parquet statistics skip older files. With ``partition_col``, it is also read
+    only for the partition values among the new rows (for the log, the local
+    days a batch spans). A path that holds no rows yet is an empty log.
     """
     fresh = rows.dropDuplicates([partition_col, *key] if partition_col else key)
     if path_exists(spark, path):
-        stored = spark.read.parquet(path)
-        if partition_col:
-            values = [r[0] for r in rows.select(partition_col).distinct().collect()]
-            stored = stored.where(F.col(partition_col).isin(values))
-            join_key = [partition_col, *key]
-        else:
-            join_key = key
-        fresh = fresh.join(stored.select(*join_key), on=join_key, how="left_anti")
+        group = [partition_col] if partition_col else []
+        spans = rows.groupBy(*group).agg(F.min(key[-1]).alias("first"), F.max(key[-1]).alias("last")).collect()
+        spans = [r for r in spans if r["first"] is not None]
+        if spans:
+            first, last = min(r["first"] for r in spans), max(r["last"] for r in spans)
+            stored = spark.read.schema(rows.schema).parquet(path).where(F.col(key[-1]).between(first, last))
+            if partition_col:
+                stored = stored.where(F.col(partition_col).isin([r[partition_col] for r in spans]))
+            join_key = [*group, *key]
+            fresh = fresh.join(stored.select(*join_key), on=join_key, how="left_anti")
     writer = fresh.write.mode("append")
     if partition_col:
         writer = writer.partitionBy(partition_col)
@@ -79,11 +82,11 @@ def store_rejected(spark: SparkSession, conformed: DataFrame, quarantine_path: s
 
 
 def read_reading_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.parquet(log_path).select(*READING_LOG_COLUMNS)
+    return spark.read.schema(READING_LOG_SCHEMA).parquet(log_path).select(*READING_LOG_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path).select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
 
 
 def offset_range(raw: DataFrame, ranges: dict[int, tuple[int, int]] | None) -> DataFrame:

@@ -4,6 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+
+def _table(columns: str) -> T.StructType:
+    """A schema from "name type" pairs; needs no session."""
+    schema = T.StructType()
+    for column in columns.split(", "):
+        schema.add(*column.split(" "))
+    return schema
+
+
 # Columns a Kafka source delivers (the file stand-in has the same layout).
 RAW_TOPIC_SCHEMA = T.StructType(
     [
@@ -65,28 +74,31 @@ CRITICAL_ALERTS_COLUMNS = [
 # The reading log written by the streaming job and the batch backfill: stored
 # reading columns plus the message coordinates that make every write idempotent,
 # partitioned by the local day of event_time.
-READING_LOG_COLUMNS = [
-    "id",
-    "partition",
-    "offset",
-    "sensor_id",
-    "event_time",
-    "processing_time",
-    "vehicle_count",
-    "avg_speed",
-    "ingested_at",
-]
+READING_LOG_SCHEMA = _table(
+    "id long, partition integer, offset long, sensor_id string, event_time timestamp, processing_time timestamp, "
+    "vehicle_count integer, avg_speed decimal(5,2), ingested_at timestamp, day date"
+)
+READING_LOG_COLUMNS = READING_LOG_SCHEMA.names[:-1]
 
-ALERT_LOG_COLUMNS = [
-    "id",
-    "partition",
-    "offset",
-    "sensor_id",
-    "event_time",
-    "vehicle_count",
-    "avg_speed",
-    "alert_type",
-    "alerted_at",
-]
+ALERT_LOG_SCHEMA = _table(
+    "id long, partition integer, offset long, sensor_id string, event_time timestamp, vehicle_count integer, "
+    "avg_speed decimal(5,2), alert_type string, alerted_at timestamp, day date"
+)
+ALERT_LOG_COLUMNS = ALERT_LOG_SCHEMA.names[:-1]
+
+QUARANTINE_SCHEMA = _table("partition integer, offset long, key binary, value binary, reason string")
+QUARANTINE_COLUMNS = QUARANTINE_SCHEMA.names
 
-QUARANTINE_COLUMNS = ["partition", "offset", "key", "value", "reason"]
+# Revisions that the stateful streams store, one folder per micro-batch.
+REVISION = "computed_at timestamp, batch_id bigint"
+LIVE_STATUS_SCHEMA = (
+    "sensor_id string, event_time timestamp, ingested_at timestamp, partition int, offset bigint, vehicle_count int, "
+    f"avg_speed decimal(5,2), {REVISION}"
+)
+HOURLY_PROFILE_SCHEMA = (
+    f"day date, hour int, sensor_id string, total_vehicles bigint, speed_sum decimal(15,2), n bigint, {REVISION}"
+)
+WINDOW_SUMS_SCHEMA = (
+    "sensor_id string, window_start timestamp, window_end timestamp, total_vehicle_count bigint, n bigint, "
+    f"speed_units decimal(38,0), {REVISION}"
+)

@@ -32,8 +32,7 @@ from roadpulse.functions.clock import local_day, local_hour
 from roadpulse.operators import alerts as alert_ops
 from roadpulse.operators import analytics, congestion, ingest
 from roadpulse.plans import logs
-from roadpulse.schemas import RAW_TOPIC_SCHEMA
-from roadpulse.sources import tables
+from roadpulse.schemas import HOURLY_PROFILE_SCHEMA, LIVE_STATUS_SCHEMA, RAW_TOPIC_SCHEMA, WINDOW_SUMS_SCHEMA
 
 # Sources ---------------------------------------------------------------------
 
@@ -123,7 +122,7 @@ def start_reading_log(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        conformed = ingest.conform_messages(tables.spread(batch)).persist()
+        conformed = ingest.conform_messages(batch).persist()
         try:
             logs.store_readings(spark, conformed, log_path, tz)
             logs.store_rejected(spark, conformed, quarantine_path)
@@ -159,7 +158,7 @@ def start_critical_alerts(
     def store(batch: DataFrame, batch_id: int) -> None:
         # The alerts are read twice (the days they span, then the rows), so the
         # batch is parsed once and kept.
-        rows = logs.with_log_day(alert_rows(ingest.conform_messages(tables.spread(batch))), tz).persist()
+        rows = logs.with_log_day(alert_rows(ingest.conform_messages(batch)), tz).persist()
         try:
             logs.append_new_rows(batch.sparkSession, rows, alert_log_path, logs.MESSAGE_KEY, partition_col="day")
         finally:
@@ -230,13 +229,13 @@ def _revision_sink(path: str):
     return store
 
 
-def latest_revision(spark: SparkSession, path: str, key: list[str], value_cols: list[str]) -> DataFrame:
+def latest_revision(spark: SparkSession, path: str, schema: str, key: list[str], value_cols: list[str]) -> DataFrame:
     """Each key's row from the latest batch that updated it.
 
     A batch writes at most one row per key, so ``max_by`` on the batch id picks
     one whole revision; the fixed-width buffers keep this a hash aggregation.
     """
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(schema).parquet(path)
     return stored.groupBy(*key).agg(*[F.max_by(c, "batch_id").alias(c) for c in value_cols])
 
 
@@ -265,7 +264,7 @@ def start_live_status(
 
 
 def read_live_status(spark: SparkSession, status_path: str) -> DataFrame:
-    latest = latest_revision(spark, status_path, ["sensor_id"], LIVE_VALUES)
+    latest = latest_revision(spark, status_path, LIVE_STATUS_SCHEMA, ["sensor_id"], LIVE_VALUES)
     return latest.select(
         "sensor_id",
         "event_time",
@@ -311,7 +310,7 @@ def start_hourly_profile(
 
 
 def read_hourly_profile(spark: SparkSession, profile_path: str) -> DataFrame:
-    latest = latest_revision(spark, profile_path, ["day", "hour", "sensor_id"], HOURLY_VALUES)
+    latest = latest_revision(spark, profile_path, HOURLY_PROFILE_SCHEMA, ["day", "hour", "sensor_id"], HOURLY_VALUES)
     return latest.select(
         "day",
         "hour",
@@ -358,13 +357,13 @@ def start_congestion_windows(
 
 def read_window_revisions(spark: SparkSession, windows_path: str) -> DataFrame:
     """Every stored revision of every window, with its measures, batch and storage time."""
-    stored = spark.read.parquet(windows_path)
+    stored = spark.read.schema(WINDOW_SUMS_SCHEMA).parquet(windows_path)
     return congestion.congestion_measures(stored, congestion.MESSAGE_SPEED_SCALE, keep=["batch_id", "computed_at"])
 
 
 def read_congestion_windows(spark: SparkSession, windows_path: str) -> DataFrame:
     """Latest revision of every window, with its measures."""
-    latest = latest_revision(spark, windows_path, ["sensor_id", "window_start"], WINDOW_VALUES)
+    latest = latest_revision(spark, windows_path, WINDOW_SUMS_SCHEMA, ["sensor_id", "window_start"], WINDOW_VALUES)
     return congestion.congestion_measures(latest, congestion.MESSAGE_SPEED_SCALE)
 
 

@@ -20,7 +20,7 @@ from roadpulse.functions.clock import as_date
 from roadpulse.jobs import readings_day, current_day
 from roadpulse.operators import analytics, ingest
 from roadpulse.plans import exports, logs
-from roadpulse.schemas import ALERT_LOG_COLUMNS
+from roadpulse.schemas import ALERT_LOG_COLUMNS, ALERT_LOG_SCHEMA
 from roadpulse.session import new_run_dir
 from roadpulse.sources import tables
 from roadpulse.streaming import jobs as streams
@@ -245,7 +245,7 @@ def stream_critical_alerts(spark: SparkSession, base: str, out_dir: str | None =
     out = _out(spark, out_dir, "stream-alerts")
     q = streams.start_critical_alerts(_raw_stream(spark, base), f"{out}/alert_log", f"{out}/checkpoint", True)
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/alert_log").select(*ALERT_LOG_COLUMNS)
+    return spark.read.schema(ALERT_LOG_SCHEMA).parquet(f"{out}/alert_log").select(*ALERT_LOG_COLUMNS)
 
 
 def stream_alert_publish(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

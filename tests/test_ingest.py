@@ -212,3 +212,21 @@ def test_alert_messages_fields(spark):
     assert out[0]["key"] is None
     body = json.loads(out[0]["value"])
     assert body == {"sensor_id": "J1", "event_time": "2026-05-09T06:30:00.000000+00:00", "vehicle_count": 90, "avg_speed": 9.57}
+
+
+def test_only_one_strict_json_object_is_a_message(spark):
+    """Made-up messages that a lenient parser would read."""
+    good = message()
+    broken = [good + b" x", good + good, good + b"," + good, good + b"] {}", good.replace(b'"', b"'"), b"\xff" + good, good[:-1] + b', "x": "\xff"}', b'{"avg_speed_kmh": NaN}', b"[]", b""]
+    wrong = [message(sensor=5), message(sensor=True), message(sensor={"a": 1})]
+    fine = [good, b" " + good + b"\n", message(more=[{"a": 1}]), message(ts="2026-05-09T06:30:00+05"), message(ts="2026-05-09T06:30:00.1234567891234Z")]
+    table = raw(spark, broken + wrong + fine)
+    reasons = [r.reason for r in ingest.conform_messages(table).orderBy("offset").collect()]
+    assert reasons == [ingest.NOT_JSON] * len(broken) + [ingest.BAD_TYPE] * len(wrong) + [None] * len(fine)
+    decoded = ingest.decode_messages(table).orderBy("offset").collect()
+    assert all(r.sensor_id is r.vehicle_count is r.avg_speed is r.event_time is None for r in decoded[: len(broken)])
+
+
+def test_an_offset_beyond_the_id_fails(spark):
+    with pytest.raises(Exception, match="offset"):
+        spark.range(1).select(ingest.message_id(F.lit(0), F.lit(1 << 42))).collect()

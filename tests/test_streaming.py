@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import ingest
 from roadpulse.plans import logs
-from roadpulse.schemas import RAW_TOPIC_SCHEMA
+from roadpulse.schemas import ALERT_LOG_SCHEMA, RAW_TOPIC_SCHEMA
 from roadpulse.streaming import jobs as streams
 from tests.builders import message
 
@@ -158,3 +158,41 @@ def test_watermark_drop_report_counts_the_late_row(spark):
     data = [r for r in report if r["input_rows"] > 0]
     assert [r["input_rows"] for r in data] == [1, 1, 1, 2, 1]
     assert [r["rows_dropped_by_watermark"] for r in data] == [0, 0, 0, 1, 0]
+
+
+def _topic_file(path: str, values: list[bytes], first_offset: int) -> None:
+    at = dt.datetime(2026, 5, 9, 6, 31, tzinfo=dt.timezone.utc)
+    rows = [{"key": None, "value": v, "topic": "t", "partition": 0, "offset": first_offset + i, "timestamp": at} for i, v in enumerate(values)]
+    types = [("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64())]
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema([*types, ("timestamp", pa.timestamp("us", "UTC"))])), path)
+
+
+def test_streams_go_on_after_a_first_batch_with_nothing_to_store(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = f"{work}/src"
+    os.makedirs(src)
+
+    def run():
+        raw = streams.file_source(spark, src)
+        for query in (
+            streams.start_reading_log(raw, f"{work}/log", f"{work}/bad", f"{work}/c1", available_now=True),
+            streams.start_critical_alerts(raw, f"{work}/alerts", f"{work}/c2", available_now=True),
+            streams.start_live_status(raw, f"{work}/status", f"{work}/c3", available_now=True),
+            streams.start_hourly_profile(raw, f"{work}/hours", f"{work}/c4", available_now=True),
+            streams.start_congestion_windows(raw, f"{work}/windows", f"{work}/c5", available_now=True),
+        ):
+            query.awaitTermination()
+        return [
+            logs.read_reading_log(spark, f"{work}/log").count(),
+            logs.read_quarantine(spark, f"{work}/bad").count(),
+            spark.read.schema(ALERT_LOG_SCHEMA).parquet(f"{work}/alerts").count(),
+            streams.read_live_status(spark, f"{work}/status").count(),
+            streams.read_hourly_profile(spark, f"{work}/hours").count(),
+            streams.read_congestion_windows(spark, f"{work}/windows").count(),
+        ]
+
+    # Made-up messages: one that is not JSON, then a slow reading and a normal one.
+    _topic_file(f"{src}/a.parquet", [b"broken"], 0)
+    assert run() == [0, 1, 0, 0, 0, 0]
+    _topic_file(f"{src}/b.parquet", [message(speed=4.0), message()], 1)
+    assert run() == [2, 1, 1, 1, 1, 1]
