@@ -36,12 +36,13 @@ def test_languages_of_held_out_texts(spark, docs):
     assert language.identify(table.limit(0), model).count() == 0
 
 
-def test_text_likelihood_beats_the_unigram_baseline(spark, docs):
-    table = with_odd(spark, docs, [])
+def test_text_likelihood_of_held_out_texts(spark):
+    table = with_odd(spark, spark.read.parquet(data_dir("sf0.01") + "/documents.parquet"), [])
     out = language_model.score_texts(table, jobs.fold(7) != 2).collect()
     assert len(out) == table.count()
-    held_out = [r for r in out if not r.learnt]
-    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+    held_out = [r for r in out if not r.learnt and r.doc_id not in dict(ODD)]
+    # Contexts must tell much about the next byte: single bytes alone take over 4 bits each.
+    assert sum(r.bits_per_byte for r in held_out) < 3 * len(held_out)
     assert all(r.score <= 0 and r.n_known <= r.n_tokens for r in out)
     assert {r.n_tokens for r in out if r.doc_id in (9001, 9002)} == {1}
     assert language_model.score_texts(table.limit(0), F.lit(True)).count() == 0
