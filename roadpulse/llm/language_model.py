@@ -283,7 +283,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
                 cells, ends_at = nodes.value.cells(data, bounds)
                 values = (
                     np.diff(before) + 1,
-                    np.bincount(of, logs[at[at >= 0]], len(bounds) - 1),
+                    np.bincount(of, logs[at[at >= 0]], len(bounds) - 1).astype(np.float64),
                     np.bincount(of, seen[at[at >= 0]], len(bounds) - 1).astype(np.int64),
                     np.add.reduceat(table[cells], ends_at[:-1], dtype=np.float64),
                     np.diff(ends_at),

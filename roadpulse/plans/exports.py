@@ -95,6 +95,9 @@ FORMATTERS = {
 }
 
 
+QUOTED_EMPTY = "\u0001empty"
+
+
 def report_path(out_dir: str, name: str, day: dt.date | str) -> str:
     return f"{out_dir.rstrip('/')}/{name}_{as_date(day).isoformat()}.csv"
 
@@ -124,10 +127,13 @@ def read_csv_lines(spark: SparkSession, path: str, columns: list[str], line_col:
 
     Multi-line reading keeps each file whole in one partition (a quoted field
     may hold a line break), so rows come back in file order; part files are
-    numbered in name order.
+    numbered in name order. A quoted empty field is an empty string, one without
+    quotes is null.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    # The reader makes null of both, unless quoted empty fields get a mark of their own.
+    read = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("emptyValue", QUOTED_EMPTY)
+    df = read.csv(path).select(*[F.when(F.col(c) == QUOTED_EMPTY, "").otherwise(F.col(c)).alias(c) for c in columns])
     df = df.withColumn("_file", F.input_file_name())
     numbered = with_ordinal(df, line_col, checkpoint=False, partition_order="_file")
     return numbered.select(F.col(line_col).cast("int").alias(line_col), *columns)

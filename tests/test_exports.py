@@ -142,3 +142,9 @@ def test_bundle_and_json_export_counts(spark, tmp_path):
     assert empty == {"sensor_readings": 0, "congestion_windows": 0, "critical_alerts": 0}
     api = {x["name"]: x["rows"] for x in writes.api_json_export(spark, base, day=DAY, out_dir=str(tmp_path / "j")).collect()}
     assert api == {"live_status": 3, "recent_alerts": 2, "hourly_profile": 4, "deployment_ranking": 3}
+
+
+def test_an_empty_text_is_not_read_back_as_null(spark, tmp_path):
+    rows = spark.createDataFrame([("", "x"), (None, "y"), (" ", "")], "a string, b string")
+    path = exports.write_csv(rows.orderBy("b"), f"{tmp_path}/r.csv")
+    assert {(r.a, r.b) for r in exports.read_csv_lines(spark, path, ["a", "b"]).collect()} == {("", "x"), (None, "y"), (" ", "")}
