@@ -12,8 +12,9 @@
    with the square of a bucket.
 4. Where a bucket still holds sets of several components afterwards, its sets are
    compared by their rarest shingles: two sets at or above the threshold always
-   share one of them, so no link is lost, and a large family of texts that all
-   stay just below the threshold gives few pairs.
+   share one of them, so no link is lost. Parities of each set's shingles bound
+   from below how much two sets differ, so a large family of texts that all stay
+   just below the threshold gives few pairs.
 5. Pairs link when intersection and union of the full sets satisfy the threshold.
 """
 
@@ -35,6 +36,8 @@ BANDS = 32
 BINS = ROWS_PER_BAND * BANDS
 # Counters that order shingles by rarity.
 SLOTS = 1 << 20
+# Words of 64 bits in a set's parities.
+PARITIES = 8
 
 _rng = np.random.default_rng(7)
 # For each bin, all bins in the order in which it looks for one to copy.
@@ -157,21 +160,34 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
 
 
+def _parities(s: np.ndarray) -> np.ndarray:
+    """Whether each of 64 * PARITIES bins holds an odd number of the set's shingles, as bits.
+
+    Bins that differ between two sets each hold a shingle that only one of them has.
+    """
+    odd = np.bincount((s >> np.uint64(40)).astype(np.int64) % (64 * PARITIES), minlength=64 * PARITIES) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def _rarest(counts: np.ndarray, percent: int):
     """Each set's rarest shingles, as many as a partner of any size needs; ``m`` of them suffice for partners at least as large."""
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, bounds = _set_rows(batch)
-            firsts, enough = [np.zeros(0, np.uint64)], []
+            firsts, enough, odd = [np.zeros(0, np.uint64)], [], [np.zeros(0, np.uint64)]
             for i, j in zip(bounds, bounds[1:]):
                 s, n = values[i:j], j - i
                 order = np.lexsort((s, counts[(s % np.uint64(SLOTS)).astype(np.int64)]))
                 firsts.append(s[order[: n + 1 + -n * percent // 100]])
                 enough.append(n + 1 + -2 * percent * n // (100 + percent))
+                odd.append(_parities(s))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("k"), batch.column("component"), pa.array(np.diff(bounds)), pa.array(enough, pa.int64()), _lists(np.concatenate(firsts), [len(f) for f in firsts[1:]])],
-                ["k", "component", "n", "m", "e"],
+                [
+                    batch.column("k"), batch.column("component"), pa.array(np.diff(bounds)), pa.array(enough, pa.int64()),
+                    _lists(np.concatenate(firsts), [len(f) for f in firsts[1:]]), _lists(np.concatenate(odd), [PARITIES] * len(enough)),
+                ],
+                ["k", "component", "n", "m", "e", "odd"],
             )
 
     return rarest
@@ -186,16 +202,20 @@ def _pairs_across(members: DataFrame, percent: int) -> DataFrame:
     counts = np.zeros(SLOTS, np.int64)
     for row in members.select("s").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow().to_batches():
         counts[row.column("slot").to_numpy()] = row.column("n").to_numpy()
-    rare = members.mapInArrow(_rarest(counts, percent), "k binary, component binary, n long, m long, e array<long>")
-    entries = stored(rare.select("k", "component", "n", "m", F.posexplode("e").alias("at", "e")), "rare-shingles")
+    rare = members.mapInArrow(_rarest(counts, percent), "k binary, component binary, n long, m long, e array<long>, odd array<long>")
+    odd = [f"odd{i}" for i in range(PARITIES)]
+    entries = stored(rare.select("k", "component", "n", "m", *[F.col("odd")[i].alias(c) for i, c in enumerate(odd)], F.posexplode("e").alias("at", "e")), "rare-shingles")
     mixed = entries.groupBy("e").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("e")
     entries = entries.join(mixed, "e")
-    small = entries.where("at < m").select("e", F.col("k").alias("a"), F.col("component").alias("c_a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"))
-    large = entries.select("e", F.col("k").alias("b"), F.col("component").alias("c_b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"))
+    small = entries.where("at < m").select("e", F.col("k").alias("a"), F.col("component").alias("c_a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), *[F.col(c).alias(f"{c}_a") for c in odd])
+    large = entries.select("e", F.col("k").alias("b"), F.col("component").alias("c_b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), *[F.col(c).alias(f"{c}_b") for c in odd])
     ordered = "(n_a < n_b or (n_a = n_b and a < b)) and c_a != c_b"
     # What can still be common from the shared shingle on must be enough.
     enough = f"least(n_a - at_a, n_b - at_b) * {100 + percent} >= {percent} * (n_a + n_b)"
-    return small.join(large, "e").where(f"{ordered} and {enough}").select("a", "b").distinct()
+    # At least so many shingles are in one of the sets only.
+    apart = " + ".join(f"bit_count({c}_a ^ {c}_b)" for c in odd)
+    alike = f"({apart}) * {100 + percent} <= {100 - percent} * (n_a + n_b)"
+    return small.join(large, "e").where(f"{ordered} and {enough} and {alike}").select("a", "b").distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
