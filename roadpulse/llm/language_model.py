@@ -1,9 +1,11 @@
 """Text scoring by context-tree weighting over binary-decomposed bytes.
 
-A byte is eight binary decisions. For each decision, every context of zero to eight
+A byte is a symbol, and a symbol six binary decisions: the 63 commonest bytes have
+a symbol each, the others share one and are told apart by how often each occurs.
+For each decision, every context of zero to eight
 preceding bytes has a Krichevsky-Trofimov estimate, and the tree of contexts
 mixes all depths by how well each has coded the training texts. Once the counts
-are frozen, the mixture is one probability per (context, byte), kept in a table,
+are frozen, the mixture is one probability per (context, symbol), kept in a table,
 so scoring a text is a walk down the tree and a lookup per byte.
 
 A context has a node of its own if it stands before enough of the bytes of a
@@ -31,8 +33,10 @@ from roadpulse.llm import bytetext as bt
 from roadpulse.llm.tables import stored
 
 CLASSES, DEPTH = 32, 8
-# A context before this share of all bytes has its own node: at most 67,000 at each depth.
-OWN_NODE = 1.5e-5
+SYMBOL_BITS = 6
+SYMBOLS = 1 << SYMBOL_BITS
+# A context before this share of all bytes has its own node: at most 250,000 at each depth.
+OWN_NODE = 4e-6
 # Text per bucket of words, and the sample in which frequent words are found.
 BUCKET_BYTES, SAMPLE_BYTES = 16_000_000, 64_000_000
 # A word with this share of all words is frequent: at most 100,000 words are.
@@ -60,8 +64,14 @@ class ContextNodes:
     Counts and probabilities are kept by rest, one row for each node.
     """
 
-    def __init__(self, codes: list[np.ndarray]):
-        """``codes``: the sorted contexts of length 1, 2, ... that have a node."""
+    def __init__(self, codes: list[np.ndarray], bytes_seen: np.ndarray):
+        """``codes``: the sorted contexts of length 1, 2, ... that have a node; ``bytes_seen``: the count of each byte."""
+        common = np.argsort(-bytes_seen, kind="stable")[: SYMBOLS - 1]
+        self.symbol = np.full(256, SYMBOLS - 1)
+        self.symbol[common] = np.arange(SYMBOLS - 1)
+        # log10 probability of a byte given its symbol.
+        others = np.where(self.symbol == SYMBOLS - 1, bytes_seen + 0.5, 0)
+        self.within = np.log10(np.where(others > 0, others / others.sum(), 1)).astype(np.float32)
         self.spans, self.parent = [(0, 1)], np.zeros(1, np.int64)
         above, parts = np.zeros(1, np.int64), []
         for depth, code in enumerate(codes):
@@ -84,21 +94,22 @@ class ContextNodes:
             self.parent = np.append(self.parent, parent)
         self.step = step.ravel()
 
-    def cells(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The table position (rest * 256 + byte) of each byte and end, and the row bounds."""
+    def cells(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The table position (rest * SYMBOLS + symbol) of each byte and end, its log10 probability given the symbol, and the row bounds."""
         data, before, bounds = bt.histories(_PLAIN[data], bounds, DEPTH)
         state = np.zeros(len(data), np.int32)
         for b in before:
             state = self.step[state * CLASSES + _CLASS[b]]
-        return np.where(state >= self.size, state - self.size, state).astype(np.int64) * 256 + data, bounds
+        rest = np.where(state >= self.size, state - self.size, state).astype(np.int64)
+        return rest * SYMBOLS + self.symbol[data], self.within[data], bounds
 
     def weighted_table(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte in each rest, from the counts of all cells."""
-        out = np.zeros((self.size, 256), np.float32)
-        for level in range(8):
-            shape = (self.size, 1 << level, 2, 128 >> level)
-            for first in range(0, 1 << level, 16):  # sixteen decisions at a time, to bound memory
-                part = slice(first, first + 16)
+        """log10 probability of each symbol in each rest, from the counts of all cells."""
+        out = np.zeros((self.size, SYMBOLS), np.float32)
+        for level in range(SYMBOL_BITS):
+            shape = (self.size, 1 << level, 2, SYMBOLS // 2 >> level)
+            for first in range(0, 1 << level, 4):  # four decisions at a time, to bound memory
+                part = slice(first, first + 4)
                 one = self._decide(counts.reshape(shape)[:, part].sum(-1, dtype=np.float64))
                 view = out.reshape(shape)[:, part]
                 view[:, :, 0] += np.log10(1 - one)[..., None]
@@ -146,6 +157,7 @@ def _tree(sample: DataFrame) -> ContextNodes:
         for batch in batches:
             for _, _, data, bounds in _parts(batch):
                 data, before, _ = bt.histories(_PLAIN[data], bounds, DEPTH)
+                yield pa.RecordBatch.from_arrays([pa.array(np.zeros(256, np.int64)), pa.array(np.arange(256)), pa.array(np.bincount(data, minlength=256))], ["depth", "code", "n"])
                 code = np.zeros(len(data), np.int64)
                 for k, b in enumerate(before):
                     code |= _CLASS[b].astype(np.int64) << 5 * k
@@ -160,8 +172,10 @@ def _tree(sample: DataFrame) -> ContextNodes:
 
     counted = stored(sample.mapInArrow(count, "depth long, code long, n long").groupBy("depth", "code").agg(F.sum("n").alias("n")), "contexts")
     total = counted.where("code = -1 and depth = 1").agg(F.sum("n")).first()[0] or 0
-    found = counted.where((F.col("code") >= 0) & (F.col("n") >= OWN_NODE * total)).toPandas()
-    return ContextNodes([np.sort(found.code[found.depth == d].to_numpy()) for d in range(1, DEPTH + 1)])
+    found = counted.where((F.col("code") >= 0) & ((F.col("depth") == 0) | (F.col("n") >= OWN_NODE * total))).toPandas()
+    plain, bytes_seen = found[found.depth == 0], np.zeros(256, np.int64)
+    bytes_seen[plain.code.to_numpy()] = plain.n.to_numpy()
+    return ContextNodes([np.sort(found.code[found.depth == d].to_numpy()) for d in range(1, DEPTH + 1)], bytes_seen)
 
 
 def _frequent_words(sample: DataFrame) -> np.ndarray:
@@ -207,7 +221,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     frequent = spark.sparkContext.broadcast(_frequent_words(_sample(rows, total)))
     tree = _tree(_sample(rows.where("train"), total))
-    nodes, cells_ = spark.sparkContext.broadcast(tree), tree.size * 256
+    nodes, cells_ = spark.sparkContext.broadcast(tree), tree.size * SYMBOLS
     buckets = max(16, -(-total // BUCKET_BYTES))
 
     def count(batches):
@@ -280,12 +294,12 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
                 starts, ends, before = bt.word_spans(data, bounds)
                 at = _place(bt.span_hashes(data, starts, ends), frequent.value)
                 of = np.repeat(np.arange(len(bounds) - 1), np.diff(before))[at >= 0]
-                cells, ends_at = nodes.value.cells(data, bounds)
+                cells, within, ends_at = nodes.value.cells(data, bounds)
                 values = (
                     np.diff(before) + 1,
                     np.bincount(of, logs[at[at >= 0]], len(bounds) - 1).astype(np.float64),
                     np.bincount(of, seen[at[at >= 0]], len(bounds) - 1).astype(np.int64),
-                    np.add.reduceat(table[cells], ends_at[:-1], dtype=np.float64),
+                    np.add.reduceat(table[cells] + within, ends_at[:-1], dtype=np.float64),
                     np.diff(ends_at),
                 )
                 for o, v in zip(out, values):
