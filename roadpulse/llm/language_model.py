@@ -35,8 +35,8 @@ from roadpulse.llm.tables import stored
 CLASSES, DEPTH = 32, 8
 SYMBOL_BITS = 6
 SYMBOLS = 1 << SYMBOL_BITS
-# A context before this share of all bytes has its own node: at most 250,000 at each depth.
-OWN_NODE = 4e-6
+# A context before this share of all bytes has its own node: at most 100,000 at each depth.
+OWN_NODE = 1e-5
 # Text per bucket of words, and the sample in which frequent words are found.
 BUCKET_BYTES, SAMPLE_BYTES = 16_000_000, 64_000_000
 # A word with this share of all words is frequent: at most 100,000 words are.
