@@ -1,22 +1,19 @@
 """Text scoring by context-tree weighting over binary-decomposed bytes.
 
-A byte is a symbol, and a symbol six binary decisions: the 63 commonest bytes have
-a symbol each, the others share one and are told apart by how often each occurs.
-For each decision, every context of zero to eight
-preceding bytes has a Krichevsky-Trofimov estimate, and the tree of contexts
-mixes all depths by how well each has coded the training texts. Once the counts
-are frozen, the mixture is one probability per (context, symbol), kept in a table,
-so scoring a text is a walk down the tree and a lookup per byte.
-
-A context has a node of its own if it stands before enough of the bytes of a
-sample; the others at its depth share one. This bounds the number of nodes
-whatever the corpus. Bytes that serve as context fall into 32 classes: each
-letter its own; digits, marks, white space and the bytes of longer characters by
-kind. The counts in the nodes come from all training texts.
-
-The unigram baseline needs the count of every word in the training texts. Words
-are looked up by hash in buckets of bounded size; the few that make up a large
-part of all words are counted and looked up in a broadcast table instead.
+A byte is eight binary decisions, each named by the bits before it. For each
+decision, every context of zero to eight preceding bytes has a
+Krichevsky-Trofimov estimate, and the tree of contexts mixes all depths by how
+well each has coded the training texts. A context that they lack predicts as the
+longest part of it that they have.
+
+All contexts of all texts are counted into a table, so the tree grows with the
+corpus. It is weighted in three steps, from eight bytes to five, to two and to
+none, each in groups that share the latest bytes, and the probabilities come back
+the same way. Only contexts of two bytes, whose number has a fixed bound, pass
+through the driver. Texts are then scored by joining their contexts with the table.
+
+The unigram baseline counts and looks up words in the same manner. Equal texts are
+worked on once.
 """
 
 from __future__ import annotations
@@ -24,31 +21,30 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm import bytetext as bt
-from roadpulse.llm.tables import stored
-
-CLASSES, DEPTH = 32, 8
-SYMBOL_BITS = 6
-SYMBOLS = 1 << SYMBOL_BITS
-# A context before this share of all bytes has its own node: at most 100,000 at each depth.
-OWN_NODE = 1e-5
-# Text per bucket of words, and the sample in which frequent words are found.
-BUCKET_BYTES, SAMPLE_BYTES = 16_000_000, 64_000_000
-# A word with this share of all words is frequent: at most 100,000 words are.
-FREQUENT = 1e-5
+from roadpulse.llm.tables import stored, with_size_check
+
+DEPTH = 8
+# Depths between which the tree is weighted in separate groups.
+MIDDLE, TOP = 5, 2
+# Text per group of contexts.
+GROUP_BYTES = 500_000
 
 # White space of every kind counts as a space, as it does between words.
-_PLAIN = np.where(bt.SPACE, 0x20, np.arange(256)).astype(np.uint8)
-_CLASS = np.full(256, 26, np.int32)  # marks
-_CLASS[ord("a") : ord("z") + 1] = np.arange(26)
-_CLASS[ord("0") : ord("9") + 1] = 27
-_CLASS[bt.SPACE] = 28
-_CLASS[0x80:0xA8], _CLASS[0xA8:0xC0], _CLASS[0xC0:] = 29, 30, 31
+_PLAIN = np.where(bt.SPACE, 0x20, bt.LOWER).astype(np.uint8)
+_HALF = np.log(2)
+
+# Decision nodes sorted by (node, code): node, code, zeros, ones, below. A code holds a
+# context's bytes, the latest in the highest bits; below is the log probability that the
+# longer contexts give to what was seen.
+Nodes = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+NODES = "node short, code long, zeros double, ones double, below double"
+# What the shorter contexts make of a decision: the probability of a one so far, the weight left, and the last estimate.
+STATE = "node short, code long, sure double, rest double, last double"
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -57,150 +53,148 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5) * (x + 6))
 
 
-class ContextNodes:
-    """The tree's shape: contexts as class codes, the latest byte's class in the lowest five bits.
+def _weigh(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The log probability of what each node has seen, mixed with the longer contexts, and the weight of its own estimate."""
+    own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+    if depth == DEPTH:
+        return own, np.ones(len(own))
+    mixed = np.logaddexp(own, below) - _HALF
+    return mixed, np.exp(own - _HALF - mixed)
 
-    Each node also has a rest: all contexts that go on from it to no other node.
-    Counts and probabilities are kept by rest, one row for each node.
-    """
 
-    def __init__(self, codes: list[np.ndarray], bytes_seen: np.ndarray):
-        """``codes``: the sorted contexts of length 1, 2, ... that have a node; ``bytes_seen``: the count of each byte."""
-        common = np.argsort(-bytes_seen, kind="stable")[: SYMBOLS - 1]
-        self.symbol = np.full(256, SYMBOLS - 1)
-        self.symbol[common] = np.arange(SYMBOLS - 1)
-        # log10 probability of a byte given its symbol.
-        others = np.where(self.symbol == SYMBOLS - 1, bytes_seen + 0.5, 0)
-        self.within = np.log10(np.where(others > 0, others / others.sum(), 1)).astype(np.float32)
-        self.spans, self.parent = [(0, 1)], np.zeros(1, np.int64)
-        above, parts = np.zeros(1, np.int64), []
-        for depth, code in enumerate(codes):
-            code = np.asarray(code, np.int64)
-            head = code & ((1 << 5 * depth) - 1)
-            at = np.minimum(np.searchsorted(above, head), len(above) - 1)
-            code, at = code[above[at] == head], at[above[at] == head]
-            start = self.spans[-1][1]
-            parts.append((self.spans[-1][0] + at, code >> 5 * depth))
-            self.spans.append((start, start + len(code)))
-            above = code
-            if not len(code):
-                break
-        self.size = self.spans[-1][1]
-        # Where each state goes on a class; the rests, numbered from ``size`` on, go nowhere.
-        step = np.repeat(np.arange(2 * self.size, dtype=np.int32)[:, None], CLASSES, axis=1)
-        step[: self.size] += self.size
-        for (start, end), (parent, last) in zip(self.spans[1:], parts):
-            step[parent, last] = np.arange(start, end)
-            self.parent = np.append(self.parent, parent)
-        self.step = step.ravel()
-
-    def cells(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The table position (rest * SYMBOLS + symbol) of each byte and end, its log10 probability given the symbol, and the row bounds."""
-        data, before, bounds = bt.histories(_PLAIN[data], bounds, DEPTH)
-        state = np.zeros(len(data), np.int32)
-        for b in before:
-            state = self.step[state * CLASSES + _CLASS[b]]
-        rest = np.where(state >= self.size, state - self.size, state).astype(np.int64)
-        return rest * SYMBOLS + self.symbol[data], self.within[data], bounds
-
-    def weighted_table(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of each symbol in each rest, from the counts of all cells."""
-        out = np.zeros((self.size, SYMBOLS), np.float32)
-        for level in range(SYMBOL_BITS):
-            shape = (self.size, 1 << level, 2, SYMBOLS // 2 >> level)
-            for first in range(0, 1 << level, 4):  # four decisions at a time, to bound memory
-                part = slice(first, first + 4)
-                one = self._decide(counts.reshape(shape)[:, part].sum(-1, dtype=np.float64))
-                view = out.reshape(shape)[:, part]
-                view[:, :, 0] += np.log10(1 - one)[..., None]
-                view[:, :, 1] += np.log10(one)[..., None]
-        return out.ravel()
-
-    def _decide(self, rest: np.ndarray) -> np.ndarray:
-        """Probability of a one in every rest, from the zeros and ones (last axis) seen there."""
-        half = np.log(2)
-        estimate = lambda n: (n[..., 1] + 0.5) / (n.sum(-1) + 1)
-        cost = lambda n: _log_gamma(n[..., 0] + 0.5) + _log_gamma(n[..., 1] + 0.5) - _log_gamma(n.sum(-1) + 1) - np.log(np.pi)
-        total, below = rest.copy(), cost(rest)
-        weight = np.zeros(below.shape)
-        for start, end in reversed(self.spans):
-            own = cost(total[start:end])
-            mixed = np.logaddexp(own, below[start:end]) - half
-            weight[start:end] = np.exp(own - half - mixed)
-            if start:
-                np.add.at(total, self.parent[start:end], total[start:end])
-                np.add.at(below, self.parent[start:end], mixed)
-        sure, left = weight * estimate(total), 1 - weight
-        for start, end in self.spans[1:]:
-            up = self.parent[start:end]
-            sure[start:end] = sure[up] + left[up] * sure[start:end]
-            left[start:end] *= left[up]
-        return sure + left * estimate(rest)
-
-
-def _parts(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    raw, bounds = bt.utf8(batch.column("text"))
-    for i, j in bt.slices(bounds):
-        yield i, j, raw[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i]
-
-
-def _sample(rows: DataFrame, total: int) -> DataFrame:
-    """Whole texts chosen by a hash of their content, about SAMPLE_BYTES of them or all there are."""
-    share = min(1.0, SAMPLE_BYTES / max(total, 1))
-    return rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).select("text")
-
-
-def _tree(sample: DataFrame) -> ContextNodes:
-    """Nodes for the contexts that stand before a share of at least OWN_NODE of the sample's bytes."""
-
-    def count(batches):
-        for batch in batches:
-            for _, _, data, bounds in _parts(batch):
-                data, before, _ = bt.histories(_PLAIN[data], bounds, DEPTH)
-                yield pa.RecordBatch.from_arrays([pa.array(np.zeros(256, np.int64)), pa.array(np.arange(256)), pa.array(np.bincount(data, minlength=256))], ["depth", "code", "n"])
-                code = np.zeros(len(data), np.int64)
-                for k, b in enumerate(before):
-                    code |= _CLASS[b].astype(np.int64) << 5 * k
-                code, n = np.unique(code, return_counts=True)
-                for depth in range(1, DEPTH + 1):
-                    short, at = np.unique(code & ((1 << 5 * depth) - 1), return_inverse=True)
-                    sums = np.bincount(at, n).astype(np.int64)
-                    some = sums > 0.1 * OWN_NODE * len(data)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(some.sum() + 1, depth)), pa.array(np.append(short[some], -1)), pa.array(np.append(sums[some], len(data)))], ["depth", "code", "n"]
-                    )
-
-    counted = stored(sample.mapInArrow(count, "depth long, code long, n long").groupBy("depth", "code").agg(F.sum("n").alias("n")), "contexts")
-    total = counted.where("code = -1 and depth = 1").agg(F.sum("n")).first()[0] or 0
-    found = counted.where((F.col("code") >= 0) & ((F.col("depth") == 0) | (F.col("n") >= OWN_NODE * total))).toPandas()
-    plain, bytes_seen = found[found.depth == 0], np.zeros(256, np.int64)
-    bytes_seen[plain.code.to_numpy()] = plain.n.to_numpy()
-    return ContextNodes([np.sort(found.code[found.depth == d].to_numpy()) for d in range(1, DEPTH + 1)], bytes_seen)
-
-
-def _frequent_words(sample: DataFrame) -> np.ndarray:
-    """Sorted hashes of the words that are frequent in the sample."""
-
-    def count(batches):
-        for batch in batches:
-            for _, _, data, bounds in _parts(batch):
-                starts, ends, _ = bt.word_spans(data, bounds)
-                words, n = np.unique(bt.span_hashes(data, starts, ends), return_counts=True)
-                often = n > 0.1 * FREQUENT * len(starts)
-                yield pa.RecordBatch.from_arrays([pa.array(np.append(words[often].view(np.int64), 0)), pa.array(np.append(n[often], 0)), pa.array(np.append(np.zeros(often.sum(), np.int64), len(starts)))], ["w", "n", "all"])
-
-    counted = sample.mapInArrow(count, "w long, n long, all long").groupBy("w").agg(F.sum("n").alias("n"), F.sum("all").alias("all"))
-    words = counted.agg(F.sum("all")).first()[0] or 0
-    found = counted.where(F.col("n") >= max(2.0, FREQUENT * words)).select("w").toPandas().w.to_numpy(np.int64)
-    return np.sort(found.view(np.uint64))
-
-
-def _place(words: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Positions in the sorted ``table``, -1 for words that are not in it."""
-    if not len(table):
-        return np.full(len(words), -1)
-    at = np.minimum(np.searchsorted(table, words), len(table) - 1)
-    return np.where(table[at] == words, at, -1)
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of the sorted ``keys`` begins."""
+    new = np.zeros(len(keys[0]), bool)
+    new[:1] = True
+    for k in keys:
+        new[1:] |= k[1:] != k[:-1]
+    return np.flatnonzero(new)
+
+
+def _gather(nodes: Nodes, depth: int, top: int) -> tuple[list[tuple], Nodes]:
+    """Weights nodes of ``depth`` and all shorter contexts longer than ``top``: the steps for ``_spread``, and the nodes of depth ``top``."""
+    node, code, zeros, ones, below = nodes
+    steps = []
+    for d in range(depth, top, -1):
+        mixed, weight = _weigh(zeros, ones, below, d)
+        head = code & np.uint64((1 << 64) - (1 << 72 - 8 * d))
+        first = _starts(node, head)
+        steps.append((zeros, ones, weight, np.repeat(np.arange(len(first)), np.diff(np.append(first, len(node))))))
+        node, code = node[first], head[first]
+        zeros, ones, below = (np.add.reduceat(x, first) for x in (zeros, ones, mixed))
+    return steps, (node, code, zeros, ones, below)
+
+
+def _spread(steps: list[tuple], sure: np.ndarray, rest: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The state of the longest contexts, from that of the shortest ones."""
+    for zeros, ones, weight, up in reversed(steps):
+        seen = zeros + ones > 0
+        last = np.where(seen, (ones + 0.5) / (zeros + ones + 1), last[up])
+        weight = np.where(seen, weight, 1.0)
+        sure, rest = sure[up] + rest[up] * weight * last, rest[up] * (1 - weight)
+    return sure, rest, last
+
+
+def _sorted(table: pa.Table) -> list[np.ndarray]:
+    """The columns of a table of nodes or states in the order of (node, code)."""
+    columns = {name: table.column(name).to_numpy() for name in table.column_names}
+    columns["code"] = columns["code"].view(np.uint64)
+    order = np.lexsort((columns["code"], columns["node"]))
+    return [columns[f.split()[0]][order] for f in (NODES if "zeros" in columns else STATE).split(", ")]
+
+
+def _table(columns, schema: str) -> pa.Table:
+    return pa.table({f.split()[0]: c.view(np.int64) if c.dtype == np.uint64 else c for f, c in zip(schema.split(", "), columns)})
+
+
+def _decisions(code: np.ndarray, symbol: np.ndarray, n: np.ndarray) -> tuple[Nodes, np.ndarray, np.ndarray]:
+    """The nodes of counted bytes sorted by code; for each of a byte's eight decisions (first axis), its node's place and whether it is a one."""
+    level = np.arange(8)[:, None]
+    node = ((1 << level) | (symbol.astype(np.int64) >> (8 - level))).astype(np.int16).ravel()
+    one = (symbol.astype(np.int64) >> (7 - level) & 1).astype(bool)
+    order = np.argsort(node, kind="stable")
+    node, codes, bits, counts = node[order], np.tile(code, 8)[order], one.ravel()[order], np.tile(n, 8)[order].astype(np.float64)
+    first = _starts(node, codes)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
+    zeros, ones = np.add.reduceat(np.where(bits, 0, counts), first), np.add.reduceat(np.where(bits, counts, 0), first)
+    return (node[first], codes[first], zeros, ones, np.zeros(len(first))), place.reshape(8, -1), one
+
+
+def _counted(table: pa.Table) -> list[np.ndarray]:
+    code, symbol, n = (table.column(c).to_numpy() for c in ("code", "symbol", "n"))
+    order = np.argsort(code.view(np.uint64))
+    return [code.view(np.uint64)[order], symbol[order], n[order]]
+
+
+def _group(depth: int, groups: int) -> Column:
+    """The group of a context: the same for all that share the latest ``depth`` bytes."""
+    return F.pmod(F.xxhash64(F.shiftright("code", 64 - 8 * depth)), F.lit(groups)).alias("part")
+
+
+def byte_scores(counts: DataFrame, groups: int) -> DataFrame:
+    """log10 probability of each byte after each context in ``counts`` (code, symbol, n): code, symbol, score.
+
+    ``n`` is how often the training texts have it, 0 for what only other texts have.
+    """
+    middle = stored(
+        counts.groupBy(_group(MIDDLE, groups)).applyInArrow(lambda t: _table(_gather(_decisions(*_counted(t))[0], DEPTH, MIDDLE)[1], NODES), NODES), "contexts-middle"
+    )
+    short = middle.groupBy(_group(TOP, groups)).applyInArrow(lambda t: _table(_gather(_sorted(t), MIDDLE, TOP)[1], NODES), NODES).toArrow()
+    if not short.num_rows:
+        return counts.select("code", "symbol", F.lit(0.0).alias("score"))
+    nodes = _sorted(short)
+    steps, (_, _, zeros, ones, below) = _gather(nodes, TOP, 0)
+    weight, estimate = _weigh(zeros, ones, below, 0)[1], (ones + 0.5) / (zeros + ones + 1)
+    top = counts.sparkSession.sparkContext.broadcast((nodes[0].astype(np.int64), nodes[1], _spread(steps, weight * estimate, 1 - weight, estimate)))
+
+    def from_top(table: pa.Table) -> pa.Table:
+        nodes = _sorted(table)
+        steps, (node, code, *_) = _gather(nodes, MIDDLE, TOP)
+        # Two bytes of context and the node make one number.
+        key = lambda node, code: node.astype(np.int64) << 16 | (code >> np.uint64(48)).astype(np.int64)
+        at = np.searchsorted(key(*top.value[:2]), key(node, code))
+        return _table([*nodes[:2], *_spread(steps, *(x[at] for x in top.value[2]))], STATE)
+
+    def from_middle(table: pa.Table, states: pa.Table) -> pa.Table:
+        code, symbol, n = _counted(table)
+        nodes, place, one = _decisions(code, symbol, n)
+        # Both sides have the same nodes in the same order.
+        sure = _spread(_gather(nodes, DEPTH, MIDDLE)[0], *_sorted(states)[2:])[0]
+        return pa.table({"code": code.view(np.int64), "symbol": symbol, "score": np.log10(np.where(one, sure[place], 1 - sure[place])).sum(0)})
+
+    states = middle.groupBy(_group(TOP, groups)).applyInArrow(from_top, STATE)
+    return counts.groupBy(_group(MIDDLE, groups)).cogroup(states.groupBy(_group(MIDDLE, groups))).applyInArrow(from_middle, "code long, symbol short, score double")
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Bytes and row bounds of some texts at a time, with their numbers and how many training rows have them."""
+    for batch in batches:
+        raw, bounds = bt.utf8(batch.column("text"))
+        number, learnt = batch.column("number").to_numpy(), batch.column("learnt").to_numpy()
+        for i, j in bt.slices(bounds, 1 << 20):
+            yield raw[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i], number[i:j], learnt[i:j]
+
+
+def _bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every byte and end with the context before it."""
+    for data, bounds, number, learnt in _parts(batches):
+        # ENDs between the texts keep contexts from reaching into the text before.
+        ends = np.full(DEPTH, bt.END, np.uint8)
+        padded = np.concatenate([ends, np.insert(_PLAIN[data], np.repeat(bounds[1:], DEPTH), bt.END)])
+        sizes = np.diff(bounds) + 1
+        at = np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)) * (DEPTH - 1), sizes)
+        code = np.ndarray(len(padded) - DEPTH + 1, "<u8", padded, strides=(1,))[at]
+        columns = [np.repeat(number, sizes), np.repeat(learnt, sizes), code.view(np.int64), padded[at + DEPTH].astype(np.int16)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["number", "learnt", "code", "symbol"])
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of every word."""
+    for data, bounds, number, learnt in _parts(batches):
+        starts, ends, before = bt.word_spans(data, bounds)
+        columns = [np.repeat(number, np.diff(before)), np.repeat(learnt, np.diff(before)), bt.span_hashes(data, starts, ends).view(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["number", "learnt", "word"])
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -213,109 +207,33 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     (all bytes and the end; A-Z count as a-z, white space as space), bits_per_byte. A null text is
     empty. Repeated rows are each returned. Other columns are not read.
     """
-    spark = docs.sparkSession
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(
-        F.xxhash64(F.col(id_col), text, F.length(text)).alias("row"), F.col(id_col).alias("id"), text.alias("text"), F.coalesce(learn_from, F.lit(False)).alias("train")
-    )
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    frequent = spark.sparkContext.broadcast(_frequent_words(_sample(rows, total)))
-    tree = _tree(_sample(rows.where("train"), total))
-    nodes, cells_ = spark.sparkContext.broadcast(tree), tree.size * SYMBOLS
-    buckets = max(16, -(-total // BUCKET_BYTES))
-
-    def count(batches):
-        """Counts of table cells, then of frequent words, then of words and of texts."""
-        n = np.zeros(cells_ + len(frequent.value) + 2, np.int64)
-        for batch in batches:
-            for _, _, data, bounds in _parts(batch):
-                np.add.at(n, nodes.value.cells(data, bounds)[0], 1)
-                starts, ends, _ = bt.word_spans(data, bounds)
-                at = _place(bt.span_hashes(data, starts, ends), frequent.value)
-                n[cells_:-2] += np.bincount(at[at >= 0], minlength=len(frequent.value))
-                n[-2:] += len(starts), len(bounds) - 1
-        some = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(n[some])], ["at", "n"])
-
-    counted = rows.where("train").select("text").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(cells_ + len(frequent.value) + 2, np.int64)
-    counts[counted["at"].to_numpy()] = counted.n.to_numpy()
-    often, words, texts = counts[cells_:-2], int(counts[-2]), int(counts[-1])
-    model = spark.sparkContext.broadcast((tree.weighted_table(counts[:cells_]), np.log10(often + 1.0), often > 0))
-
-    def scatter(batches):
-        """The words that are not frequent, by hash bucket, with the rows they stand in."""
-        for batch in batches:
-            row, train = batch.column("row").to_numpy(), batch.column("train").to_numpy(zero_copy_only=False)
-            for i, j, data, bounds in _parts(batch):
-                starts, ends, before = bt.word_spans(data, bounds)
-                hashes = bt.span_hashes(data, starts, ends)
-                of = np.repeat(np.arange(j - i, dtype=np.uint32), np.diff(before))
-                rare = _place(hashes, frequent.value) < 0
-                hashes, of = hashes[rare], of[rare]
-                order = np.argsort(hashes)
-                hashes, of = hashes[order], of[order]
-                bucket = ((hashes >> np.uint64(40)) * np.uint64(buckets)) >> np.uint64(24)
-                cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-                used = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
-                get = lambda x: pa.array([x[cuts[b] : cuts[b + 1]].tobytes() for b in used], pa.binary())
-                same = lambda x: pa.array([x.tobytes()] * len(used), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), get(hashes), get(of), same(row[i:j]), same(train[i:j])], ["bucket", "words", "at", "rows", "train"])
-
-    def look_up(table: pa.Table) -> pa.Table:
-        """Sums over one bucket's words for each row, and in a row of its own the number of distinct training words."""
-        read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for c in table.column(name).chunks for x in c]
-        hashes, at, row, train = read("words", np.uint64), read("at", np.uint32), read("rows", np.int64), read("train", bool)
-        ends = np.cumsum([0, *map(len, row)])
-        of = np.concatenate([a + e for a, e in zip(at, ends)])
-        row, train, hashes = np.concatenate(row), np.concatenate(train), np.concatenate(hashes)
-        order = np.argsort(hashes)
-        hashes, of = hashes[order], of[order]
-        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-        c = np.add.reduceat(train[of], first, dtype=np.int64)
-        each = np.repeat(c, np.diff(np.append(first, len(hashes))))
-        logs, known = np.bincount(of, np.log10(each + 1.0), len(row)), np.bincount(of, each > 0, len(row)).astype(np.int64)
-        some = np.flatnonzero(known)
-        return pa.table({"row": pa.array([None, *row[some].tolist()], pa.int64()), "logs": np.append(0.0, logs[some]), "known": np.append((c > 0).sum(), known[some])})
-
-    rare = stored(
-        rows.select("row", "text", "train").mapInArrow(scatter, "bucket long, words binary, at binary, rows binary, train binary")
-        .groupBy("bucket").applyInArrow(look_up, "row long, logs double, known long").groupBy("row").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known")),
-        "word-sums",
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("train"))
+    key = F.unhex(F.sha2("text", 256)).alias("key")
+    texts = stored(rows.groupBy("text").agg(F.sum(F.col("train").cast("long")).alias("learnt")).select("text", "learnt", key, F.monotonically_increasing_id().alias("number")), "texts")
+    total, learnt = texts.agg(F.sum(F.octet_length("text") + 1), F.sum("learnt")).first()
+    groups = max(16, -(-(total or 0) // GROUP_BYTES))
+
+    letters = texts.mapInArrow(_bytes, "number long, learnt long, code long, symbol short")
+    counts = stored(letters.groupBy("code", "symbol").agg(F.sum("learnt").alias("n")), "contexts")
+    by_bytes = letters.join(byte_scores(counts, groups), ["code", "symbol"]).groupBy("number").agg(F.sum("score").alias("score"), F.count("*").alias("n_bytes"))
+
+    words = texts.mapInArrow(_words, "number long, learnt long, word long")
+    word_counts = stored(words.groupBy("word").agg(F.sum("learnt").alias("n")), "words")
+    n_words, distinct = word_counts.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
+    in_text = words.groupBy("number", "word").agg(F.count("*").alias("times"))
+    by_words = in_text.join(with_size_check(word_counts), "word").groupBy("number").agg(
+        F.sum("times").alias("words"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs")
     )
-    distinct = (rare.where("row is null").agg(F.sum("known")).first()[0] or 0) + int((often > 0).sum()) + (texts > 0)
-    tokens = words + texts
-
-    def score(batches):
-        table, logs, seen = model.value
-        for batch in batches:
-            out = [[], [], [], [], []]
-            for _, _, data, bounds in _parts(batch):
-                starts, ends, before = bt.word_spans(data, bounds)
-                at = _place(bt.span_hashes(data, starts, ends), frequent.value)
-                of = np.repeat(np.arange(len(bounds) - 1), np.diff(before))[at >= 0]
-                cells, within, ends_at = nodes.value.cells(data, bounds)
-                values = (
-                    np.diff(before) + 1,
-                    np.bincount(of, logs[at[at >= 0]], len(bounds) - 1).astype(np.float64),
-                    np.bincount(of, seen[at[at >= 0]], len(bounds) - 1).astype(np.int64),
-                    np.add.reduceat(table[cells] + within, ends_at[:-1], dtype=np.float64),
-                    np.diff(ends_at),
-                )
-                for o, v in zip(out, values):
-                    o.append(v)
-            columns = [pa.array(np.concatenate(o)) if o else pa.array([], k) for o, k in zip(out, (pa.int64(), pa.float64(), pa.int64(), pa.float64(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("row", "id", "train")] + columns, ["row", "id", "train", "n_tokens", "often", "often_known", "score", "n_bytes"])
-
-    kind = rows.schema["id"].dataType.simpleString()
-    scored = stored(rows.mapInArrow(score, f"row long, id {kind}, train boolean, n_tokens long, often double, often_known long, score double, n_bytes long"), "scores")
-    # Equal rows have equal sums, added up over their copies.
-    copies = scored.groupBy("row").agg(F.count("*").alias("copies"))
-    sums = rare.where("row is not null").join(copies, "row").select("row", (F.col("logs") / F.col("copies")).alias("logs"), F.expr("known div copies").alias("known"))
-    own = F.col("often") + F.coalesce("logs", F.lit(0.0)) + F.lit(float(np.log10(texts + 1)))
-    known = F.col("often_known") + F.coalesce("known", F.lit(0)) + int(texts > 0)
-    return scored.join(sums, "row", "left").select(
-        F.col("id").alias(id_col), F.col("train").alias("learnt"), "n_tokens", known.cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (own - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"), "score",
-        (-F.col("score") / float(np.log10(2)) / F.col("n_bytes")).alias("bits_per_byte"),
+    # The end of a text counts as a word that every text has.
+    ends = learnt or 0
+    tokens, kinds = (n_words or 0) + ends, distinct + (ends > 0)
+    n_tokens = F.coalesce("words", F.lit(0)) + 1
+    scored = stored(
+        texts.select("key", "number").join(by_bytes, "number").join(by_words, "number", "left").select(
+            "key", n_tokens.alias("n_tokens"), (F.coalesce("known", F.lit(0)) + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+            (F.coalesce("logs", F.lit(0.0)) + float(np.log10(ends + 1)) - n_tokens * float(np.log10(tokens + kinds + 1))).alias("base_score"), "score",
+            (-F.col("score") / float(np.log10(2)) / F.col("n_bytes")).alias("bits_per_byte"),
+        ),
+        "scores",
     )
+    return rows.select(F.col("id").alias(id_col), F.col("train").alias("learnt"), key).join(scored, "key").drop("key")
