@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.llm import jobs, language, language_model, quality
+from roadpulse.llm.tables import stored
 
 from ..conftest import data_dir
 
@@ -59,6 +61,20 @@ def test_rare_contexts_tell_the_next_byte(spark):
     assert len(bits) == 1 and max(bits.values()) < 2.5
 
 
+def test_words_of_copied_texts_are_counted_once_for_all_copies(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(language_model, "stored", lambda df, label: tables.setdefault(label, stored(df, label)))
+    # Made-up texts: one of them 500 times.
+    texts = ["calm road"] * 500 + ["calm sea", "wild sea"]
+    docs = spark.createDataFrame([(i, t, i != 501) for i, t in enumerate(texts)], "doc_id long, text string, train boolean")
+    out = {r.doc_id: r for r in language_model.score_texts(docs, F.col("train")).collect()}
+    assert len(out) == 502 and tables["texts"].count() == 3
+    # 501 calm, 500 road, 1 sea and 501 ends.
+    assert {(r.n_tokens, r.train_tokens) for r in out.values()} == {(3, 1503)} and (out[0].n_known, out[501].n_known) == (3, 2)
+    of = lambda *counts: sum(math.log10((n + 1) / (1503 + 4 + 1)) for n in counts)
+    assert out[7].base_score == pytest.approx(of(501, 500, 501)) and out[501].base_score == pytest.approx(of(0, 1, 501))
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(1)
     # Made-up texts: sentences are good, runs of capitals and signs are not.
