@@ -52,13 +52,13 @@ def test_text_likelihood_of_held_out_texts(spark):
 
 def test_rare_contexts_tell_the_next_byte(spark):
     rng = random.Random(3)
-    # Made-up texts: a few words in any order, and among them some copies of a sentence.
+    # Made-up texts: a few words in any order, and among them some copies of two sentences.
     noise = [" ".join(rng.choices(["alpha", "bravo", "delta", "gamma", "kilo"], k=350)) for _ in range(1000)]
-    known = ["the quick road report says that traffic was calm"]
+    known = ["the quick road report says that traffic was calm", "Σήμερα η κίνηση в городе спокойная 今天交通平静"]
     rows = [(i, t, True) for i, t in enumerate(noise + [k + f" {i}" for k in known for i in range(8)])] + [(-1 - i, k, False) for i, k in enumerate(known)]
     out = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean"), F.col("train"))
     bits = {r.doc_id: r.bits_per_byte for r in out.where("doc_id < 0").collect()}
-    assert len(bits) == 1 and max(bits.values()) < 2.5
+    assert len(bits) == 2 and max(bits.values()) < 2.5
 
 
 def test_words_of_copied_texts_are_counted_once_for_all_copies(spark, monkeypatch):
