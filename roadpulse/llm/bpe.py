@@ -120,13 +120,15 @@ def encode(docs: DataFrame, ranks: bytes, summary: Callable[[tiktoken.Encoding,
             yield part.assign(ends=ends, ids=[c[0] for c in coded], counts=[c[1] for c in coded])
 
     def join_up(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.drop_duplicates("start").sort_values("start")
+        part = part.sort_values("start")
         chunks = [(r.start, r.piece, list(r.ends), list(r.ids), list(r.counts)) for r in part.itertuples()]
         return pd.concat([part[["key"]].head(1).reset_index(drop=True), summarise([stitch(encoding(shared.value), chunks)])], axis=1)
 
     key = F.sha2(whole, 256)
     short = rows.where(~long).withColumn("_made", short_text(whole)).select(*[F.col(c) for c in kept], "_made.*")
-    cut = rows.where(long).select(key.alias("key"), whole.alias("t"), F.explode(F.sequence(F.lit(0), F.length(whole) - 1, F.lit(chunk))).alias("start"))
+    # One row per long text, however many copies there are.
+    texts = rows.where(long).select(whole.alias("t")).distinct()
+    cut = texts.select(F.sha2("t", 256).alias("key"), "t", F.explode(F.sequence(F.lit(0), F.length("t") - 1, F.lit(chunk))).alias("start"))
     pieces = cut.select("key", "start", F.expr(f"substring(t, start + 1, {chunk + overlap})").alias("piece"), (F.col("start") + chunk + overlap >= F.length("t")).alias("last"))
     spread = pieces.repartition("key", "start")
     fields = "key string, start int, piece string, last boolean, ends array<int>, ids array<int>, counts array<int>"

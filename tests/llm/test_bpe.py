@@ -32,3 +32,12 @@ def test_chunks_stitch_to_the_ids_of_the_whole_text(spark, ranks):
             assert list(r.ids) == enc.encode_ordinary(r.text or "")
             assert bytes(r.back) == (r.text or "").encode()
     assert bpe.encode(docs.limit(0), ranks, summary, "ids array<long>, back binary").count() == 0
+
+
+def test_copies_of_a_long_text_are_merged_before_it_is_cut(spark, ranks):
+    docs = spark.createDataFrame([(i, "long text " * 300) for i in range(50)], "doc_id long, text string")
+    out = bpe.encode(docs, ranks, lambda enc, ids: {"n": len(ids)}, "n long", chunk=500, overlap=40)
+    assert {r.n for r in out.collect()} == {len(bpe.encoding(ranks).encode_ordinary("long text " * 300))} and out.count() == 50
+    # The plan lists each step before those it reads from.
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [" in plan[plan.index("Generate explode") :]
