@@ -3,10 +3,11 @@
 Every detected entity gets one surrogate, fixed by a secret key, so equal
 entities stay equal across all texts. Numbers, addresses and secrets are permuted
 within the set of strings of the same form (a Feistel network over the letters
-and digits), which keeps different entities different. Names get a made-up name
-of the same gender, script and number of words; as two names could meet in one
-surrogate, and any surrogate could be another text's real entity, both are
-checked over the whole corpus and the later entity is drawn again.
+and digits), which keeps different entities different. Each word of a name gets a
+made-up one of the same script, given names also of the same gender, so a person
+keeps one surrogate whether called by the whole name or a part of it. As two names
+could meet in one surrogate, and any surrogate could be another text's real
+entity, both are checked over the whole corpus and the later entity is drawn again.
 """
 
 from __future__ import annotations
@@ -104,27 +105,44 @@ def surrogate(kind: str, entity: str, key: bytes, draw: int = 0) -> str:
     if not kind.startswith("name"):
         return _by_form(kind, entity, own)
     script = "cyrillic" if re.search(r"[Ѐ-ӿ]", entity) else "latin"
-    draws = _numbers(own, kind, entity, count=10)
+    first, *draws = _numbers(own, kind, entity, count=10)
+    made = "".join(SYLLABLES[script][x % 16] for x in draws)
+    if kind == "name family":
+        return made.capitalize()
     given = GIVEN[kind[-1], script]
-    family = "".join(SYLLABLES[script][x % 16] for x in draws[1:10])
-    words = re.split(r"([ -])", entity)
-    # As many words as before: given names first, then a family name, with the separators between.
-    new = [given[(draws[0] + i) % len(given)] for i in range(len(words) // 2)] + [family.capitalize()]
-    return "".join(new[i // 2] if i % 2 == 0 else w for i, w in enumerate(words))
+    return given[first % len(given)] + made
 
 
-def entities(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of the entities in order; where two overlap, the one that starts first."""
+def _name_parts(name: str, kinds: dict[str, str]) -> list[tuple[str, str]]:
+    return [(kinds.get(w, ""), w) for w in re.split(r"([ -])", name)]
+
+
+def entities(text: str) -> list[tuple[int, int, list[tuple[str, str]]]]:
+    """(start, end, parts) of the entities in order; where two overlap, the one that starts first.
+
+    A part is (kind, string); the marks between the words of a name have no kind.
+    Once a form of address has told a name, its words are found all over the text.
+    """
     found = []
     if "@" in text:
         found += [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)]
     if re.search(r"\d\D{0,2}\d", text):
         found += [(m.start(), m.end(), m.lastgroup if m.lastgroup else "card") for m in NUMBERS.finditer(text)]
-    found += [(m.start("name"), m.end("name"), "name " + GENDER[m["title"]]) for m in PERSON.finditer(text)]
+    kinds: dict[str, str] = {}
+    for m in PERSON.finditer(text):
+        *given, family = re.split("[ -]", m["name"])
+        kinds.setdefault(family, "name family")
+        for word in given:
+            # A form of address that tells the gender counts more than one that doesn't.
+            if kinds.get(word, "name family") in ("name family", "name n"):
+                kinds[word] = "name " + GENDER[m["title"]]
+    if kinds:
+        word = "|".join(sorted(map(re.escape, kinds), key=len, reverse=True))
+        found += [(m.start(), m.end(), "name") for m in re.finditer(rf"\b(?:{word})(?:[ -](?:{word}))*\b", text)]
     out, end = [], 0
     for a, b, kind in sorted(found):
         if a >= end:
-            out.append((a, b, kind))
+            out.append((a, b, _name_parts(text[a:b], kinds) if kind == "name" else [(kind, text[a:b])]))
             end = b
     return out
 
@@ -134,16 +152,25 @@ def _same(kind: str, entity: str) -> str:
     return entity if kind.startswith("name") else entity.lower()
 
 
-def _redrawn(docs: DataFrame, text_col: str, key: bytes) -> dict[tuple[str, str], int]:
-    """The draw for each entity whose surrogate belongs to, or is, another entity."""
+def _redrawn(docs: DataFrame, text_col: str, key: bytes) -> tuple[dict[tuple[str, str], int], dict[str, str]]:
+    """The draw for each entity whose surrogate belongs to, or is, another entity; and the kind of each given name that texts disagree on."""
 
     def distinct(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            seen = {(k, _same(k, t[a:b])) for t in part.t.dropna() for a, b, k in entities(t)}
+            seen = {(k, _same(k, e)) for t in part.t.dropna() for _, _, parts in entities(t) for k, e in parts if k}
             yield pd.DataFrame([(k, e, _same(k, surrogate(k, e, key))) for k, e in seen], columns=["kind", "entity", "made"])
 
     kinds = "kind string, entity string, made string"
     known = stored(docs.select(F.col(text_col).alias("t")).mapInPandas(distinct, kinds).groupBy("kind", "entity").agg(F.first("made").alias("made")), "entities")
+    given = known.where("kind like 'name _'").groupBy("entity").agg(F.collect_set("kind").alias("kinds")).where("size(kinds) > 1").limit(REDRAWN + 1).collect()
+    if len(given) > REDRAWN:
+        raise ValueError("too many given names of several genders")
+    # One gender if only one is told, else none.
+    settled = {r.entity: told.pop() if len(told := set(r.kinds) - {"name n"}) == 1 else "name n" for r in given}
+    if settled:
+        one = docs.sparkSession.createDataFrame([(k, e, surrogate(k, e, key)) for e, k in settled.items()], kinds)
+        others = known.join(one.select("entity"), (known.entity == one.entity) & known.kind.like("name _"), "left_anti")
+        known = stored(others.unionByName(one), "entities")
     draws: dict[tuple[str, str], int] = {}
     table = known
     for draw in range(1, 20):
@@ -152,7 +179,7 @@ def _redrawn(docs: DataFrame, text_col: str, key: bytes) -> dict[tuple[str, str]
         real = table.join(known.select(F.col("entity").alias("made")).distinct(), "made").select("kind", "entity")
         rows = again.union(real).distinct().limit(REDRAWN + 1).collect()
         if not rows:
-            return draws
+            return draws, settled
         if len(rows) > REDRAWN:
             raise ValueError("too many surrogates collide; names need more syllables")
         draws |= {(r.kind, r.entity): draw for r in rows}
@@ -165,13 +192,20 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     """``docs`` with every entity in ``text_col`` replaced, and their number in ``count_col`` if that is named.
 
     Entities: e-mail and IPv4 addresses, phone, card, bank account and social
-    security numbers, secrets of at least 32 hexadecimal digits, and names after
-    a form of address. Texts without any stay as they are; null stays null with 0
+    security numbers, secrets of at least 32 hexadecimal digits, and names told by
+    a form of address, with their further mentions in that text. Texts without any stay as they are; null stays null with 0
     entities. All rows and other columns stay; a column named ``count_col`` is
     replaced.
     """
     secret = hashlib.blake2b(key.encode(), digest_size=32).digest()
-    draws = _redrawn(docs, text_col, secret)
+    draws, settled = _redrawn(docs, text_col, secret)
+
+    def replaced(kind: str, entity: str) -> str:
+        if not kind:
+            return entity
+        if kind.startswith("name") and kind != "name family":
+            kind = settled.get(entity, kind)
+        return surrogate(kind, entity, secret, draws.get((kind, _same(kind, entity)), 0))
 
     @F.pandas_udf("struct<text: string, n: int>")
     def replace(texts: pd.Series) -> pd.DataFrame:
@@ -179,9 +213,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
         for text in texts:
             spans = entities(text) if text else []
             parts, at = [], 0
-            for a, b, kind in spans:
-                draw = draws.get((kind, _same(kind, text[a:b])), 0)
-                parts += [text[at:a], surrogate(kind, text[a:b], secret, draw)]
+            for a, b, entity in spans:
+                parts += [text[at:a], *(replaced(*e) for e in entity)]
                 at = b
             out.append("".join([*parts, text[at:]]) if spans else text)
             counts.append(len(spans))

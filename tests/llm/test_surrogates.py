@@ -23,3 +23,14 @@ def test_surrogates_are_consistent_distinct_and_keyed(spark):
     assert {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()} == {i: r.text for i, r in out.items()}
     assert replace_personal_data(docs.where("doc_id = 1"), "other").first().text != out[1].text
     assert replace_personal_data(docs.limit(0), "key").count() == 0
+
+
+def test_a_person_keeps_one_surrogate_in_all_mentions(spark):
+    texts = ["Mr John Smith came. John Smith said that Smith, or John, left.", "Dr John Smith and Mr Smith", "Ms Jane Smith", "Smith is a trade"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r for r in replace_personal_data(docs, "key").collect()}
+    given, family = re.match(r"Mr (\w+) (\w+) came", out[0].text).groups()
+    assert out[0].text == f"Mr {given} {family} came. {given} {family} said that {family}, or {given}, left." and out[0].n_entities == 4
+    assert out[1].text == f"Dr {given} {family} and Mr {family}"
+    assert out[2].text.endswith(" " + family) and given not in out[2].text and "Jane" not in out[2].text
+    assert out[3].text == texts[3] and not {"John", "Smith"} & {given, family}
