@@ -29,14 +29,16 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates (five-word shingles, 80%); rows that repeat an id count once."""
-    found = stored(near_duplicates.near_duplicates(docs), "duplicates")
-    kept = _without(docs, found.where(~F.col("kept")))
-    repeated = found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return _without(kept, repeated).unionByName(once)
+    """Keeps the document with the smallest id of each group of near duplicates (five-word shingles, 80%); different texts with one id are judged each on its own."""
+    named = docs.where("doc_id is not null")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        found = stored(near_duplicates.near_duplicates(docs), "duplicates")
+        return _without(docs, found.where(~F.col("kept")))
+    # Numbers in the order of the ids tell the texts of one id apart.
+    texts = stored(named.dropDuplicates(["doc_id", "text"]).orderBy("doc_id", "text").withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = stored(near_duplicates.near_duplicates(texts, id_col="_row"), "duplicates")
+    kept = texts.join(with_size_check(found.where(~F.col("kept")).select("_row")), "_row", "left_anti")
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

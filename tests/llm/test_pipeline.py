@@ -20,3 +20,9 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
         ids.append(sorted(r.doc_id for r in docs.collect()))
     assert ids == [[1, 2, 3, 6, 6], [1, 3, 6], [1, 6], [1, 6]]
     assert "a.b@" not in docs.where("doc_id = 6").first().text
+
+
+def test_different_texts_with_one_id_are_judged_each_on_its_own(spark):
+    docs = spark.createDataFrame([(2, ITEM), (2, TEXT), (1, TEXT), (None, TEXT)], "doc_id long, text string")
+    out = corpus_pipeline.one_of_each(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in out.collect()} == {(2, ITEM), (1, TEXT), (None, TEXT)}
