@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import bpe, chat, decontaminate, language, language_model, near_duplicates, page_text, quality, surrogates, vector_duplicates
+from roadpulse.llm import bpe, chat, decontaminate, language, language_model, near_duplicates, page_text, quality, surrogates, toxicity, vector_duplicates
 from roadpulse.sources.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -86,6 +86,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability of being toxic; one fold in five is held out from learning."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    known = docs.where(fold(5) != 0).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity.learn(known, "toxic"), score_col="score")
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def _token_digests(enc, ids: list[int]) -> dict:
     return {
         "n_tokens": len(ids),
