@@ -11,7 +11,6 @@ range or behind the rows found, and takes the exact score of every row it keeps.
 from __future__ import annotations
 
 from collections.abc import Callable
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,8 @@ from roadpulse.llm.tables import stored
 
 # Candidates in a tree, and anchors that search it in one task.
 BLOCK_ROWS, GROUP_ANCHORS = 4096, 16_384
+# Nodes that a search opens at a time.
+STEP_NODES = 32
 
 POSITIVES, NEGATIVES = 5, 10
 # A negative's score lies between these percentages of the positive's.
@@ -34,58 +35,82 @@ class CoverTree:
     """A cover tree over the rows of ``x``; every row is one node.
 
     The rows below a node lie within its radius, and the radii at least halve from
-    each level to the next. Copies of a node's row are its direct children.
+    each level to the next. Copies of a node's row are its direct children. Nodes are
+    numbered level by level, so that a node's children follow each other; ``rows``
+    gives their places in ``x``.
     """
 
     def __init__(self, x: np.ndarray) -> None:
-        self.x, norms = x, np.einsum("ij,ij->i", x, x)
+        norms = np.einsum("ij,ij->i", x, x)
         self.norm = norms.max()
         added = np.sqrt(self.norm - norms)
-        self.radius, self.children = np.zeros(len(x)), [np.empty(0, np.int64)] * len(x)
 
-        def distances(at: int, rows: np.ndarray) -> np.ndarray:
-            square = norms[at] + norms[rows] - 2 * (x[rows] @ x[at])
-            return np.sqrt(np.maximum(square, 0) + (added[rows] - added[at]) ** 2)
+        def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            square = norms[a][:, None] + norms[b] - 2 * (x[a] @ x[b].T)
+            return np.sqrt(np.maximum(square, 0) + (added[a][:, None] - added[b]) ** 2)
 
-        below = [(0, np.arange(1, len(x)), distances(0, np.arange(1, len(x))))]
+        radius, children = np.zeros(len(x)), [[] for _ in range(len(x))]
+        below = [(0, np.arange(1, len(x)), distances(np.zeros(1, int), np.arange(1, len(x)))[0])]
         while below:
             node, rows, far = below.pop()
-            if not len(rows):
+            radius[node] = far.max(initial=0)
+            if not radius[node]:
+                children[node] = rows.tolist()
                 continue
-            self.radius[node] = far.max()
-            if not self.radius[node]:
-                self.children[node] = rows
-                continue
-            heads = []
-            while len(rows):
-                heads.append(rows[0])
-                far = distances(rows[0], rows)
-                near = far <= self.radius[node] / 2
-                near[0] = True
-                below.append((rows[0], rows[near][1:], far[near][1:]))
-                rows = rows[~near]
-            self.children[node] = np.array(heads)
-
-    def best(self, q: np.ndarray, ids: np.ndarray, wanted: np.ndarray, k: int, least: float = -np.inf, most: float = np.inf) -> list[tuple[int, int]]:
-        """The first ``k`` wanted rows with a score from ``least`` to ``most``, as (score, id): high scores first, then small ids."""
+            free = np.arange(len(rows))
+            while len(free):
+                # The first free row becomes a child and takes all free rows near it, then the next.
+                heads, left = free[:64], np.ones(len(free), bool)
+                for k, near in enumerate(distances(rows[heads], rows[free])):
+                    if left[k]:
+                        taken = left & (near <= radius[node] / 2)
+                        taken[k] = left[k] = False
+                        left &= ~taken
+                        children[node].append(int(rows[heads[k]]))
+                        if taken.any():
+                            below.append((children[node][-1], rows[free[taken]], near[taken]))
+                free = free[left]
+
+        order, first = [0], np.empty(len(x), np.int64)
+        for node in range(len(x)):
+            first[node] = len(order)
+            order += children[order[node]]
+        self.rows = np.array(order)
+        self.x, self.radius = x[self.rows], radius[self.rows]
+        self.first, self.last = first, np.append(first[1:], len(x))
+
+    def best(self, q: np.ndarray, ids: np.ndarray, wanted: np.ndarray, k: int, ranges: list[tuple[float, float]]) -> list[list[tuple[int, int]]]:
+        """For each range of scores the first ``k`` wanted rows in it, as (score, id): high scores first, then small ids.
+
+        ``ids`` and ``wanted`` follow the numbers of the nodes.
+        """
         both = q @ q + self.norm
         slack = 1e-9 * both + 0.5  # scores are whole; bounds are not exact
-        found, ahead, rows = [], [], np.zeros(1, np.int64)
-        while True:
+        found, need, most = [[] for _ in ranges], np.array([r[0] for r in ranges], float), max(r[1] for r in ranges)
+        nodes, highest, step = np.empty(0, np.int64), np.empty(0), [slice(0, 1)]
+        while step:
+            rows = step[0] if len(step) == 1 else np.concatenate([np.arange(s.start, s.stop) for s in step])
             score = self.x[rows] @ q
-            take = wanted[rows] & (score >= max(least, found[-1][0] if len(found) == k else least)) & (score <= most)
-            if take.any():
-                found = sorted([*found, *zip(score[take], ids[rows[take]])], key=lambda r: (-r[0], r[1]))[:k]
-            radius = self.radius[rows]
-            far = np.sqrt(np.maximum(both - 2 * score, 0))
-            highest = (both - np.maximum(far - radius, 0) ** 2) / 2 + slack
-            lowest = (both - (far + radius) ** 2) / 2 - slack
-            full = np.fromiter((len(self.children[r]) > 0 for r in rows), bool, len(rows))
-            for i in np.flatnonzero(full & (highest >= least) & (lowest <= most)):
-                heappush(ahead, (-highest[i], int(rows[i])))
-            if not ahead or len(found) == k and -ahead[0][0] < found[-1][0]:
-                return [(int(s), int(i)) for s, i in found]
-            rows = self.children[heappop(ahead)[1]]
+            usable = np.where(wanted[rows], score, np.nan)
+            for i, (_, top) in enumerate(ranges):
+                fits = np.flatnonzero((usable >= need[i]) & (usable <= top))
+                if len(fits):
+                    if len(fits) > k:  # all that tie with the k-th stay
+                        fits = fits[score[fits] >= np.partition(score[fits], -k)[-k]]
+                    found[i] = sorted([*found[i], *zip(score[fits].astype(int).tolist(), ids[rows][fits].tolist())], key=lambda r: (-r[0], r[1]))[:k]
+                    if len(found[i]) == k:
+                        need[i] = found[i][-1][0]
+            inner = np.flatnonzero(self.last[rows] > self.first[rows])
+            if len(inner):
+                radius, far = self.radius[rows][inner], np.sqrt(np.maximum(both - 2 * score[inner], 0))
+                some = (both - (far + radius) ** 2) / 2 - slack <= most
+                nodes = np.concatenate([nodes, np.arange(len(self.x))[rows][inner[some]]])
+                highest = np.concatenate([highest, ((both - np.maximum(far - radius, 0) ** 2) / 2 + slack)[some]])
+            ahead = np.flatnonzero(highest >= need.min())
+            ahead = ahead[np.argsort(-highest[ahead])]
+            step = [slice(self.first[n], self.last[n]) for n in nodes[ahead[:STEP_NODES]]]
+            nodes, highest = nodes[ahead[STEP_NODES:]], highest[ahead[STEP_NODES:]]
+        return found
 
 
 def _matrix(vectors: pa.ChunkedArray, exact: type) -> np.ndarray:
@@ -102,7 +127,8 @@ def _searched(search: Callable, schema: pa.Schema) -> Callable[[pa.Table, pa.Tab
         x, q = (_matrix(t["vector"], np.float64) for t in (candidates, anchors))
         if np.abs(x).max(initial=0) * np.abs(q).max(initial=0) * x.shape[1] >= 2**53:
             raise ValueError("scores of 2^53 or more are not exact; use fewer parts")
-        tree, ids, labels = CoverTree(x), candidates["id"].to_numpy(), np.array(candidates["label"].to_pylist(), object)
+        tree = CoverTree(x)
+        ids, labels = candidates["id"].to_numpy()[tree.rows], np.array(candidates["label"].to_pylist(), object)[tree.rows]
         rows = [row for vector, anchor in zip(q, anchors.drop_columns("vector").to_pylist()) for row in search(tree, vector, anchor, ids, labels == anchor["label"])]
         return pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
 
@@ -153,15 +179,12 @@ def hard_negatives(
     candidates, anchors = rows.select("id", "label", "vector"), rows.where("is_anchor").select("id", "label", "vector")
 
     def same_label(tree: CoverTree, q: np.ndarray, anchor: dict, ids: np.ndarray, same: np.ndarray) -> list[tuple]:
-        return [(anchor["id"], i, s) for s, i in tree.best(q, ids, same & (ids != anchor["id"]), positives)]
+        [found] = tree.best(q, ids, same & (ids != anchor["id"]), positives, [(-np.inf, np.inf)])
+        return [(anchor["id"], i, s) for s, i in found]
 
     def other_labels(tree: CoverTree, q: np.ndarray, anchor: dict, ids: np.ndarray, same: np.ndarray) -> list[tuple]:
-        out = []
-        for p in anchor["positives"]:
-            least, most = -(-p["score"] * least_percent // 100), p["score"] * most_percent // 100
-            if least <= most:
-                out += [(anchor["id"], p["id"], i, p["score"], s) for s, i in tree.best(q, ids, ~same, negatives, least, most)]
-        return out
+        ranges = [(-(-p["score"] * least_percent // 100), p["score"] * most_percent // 100) for p in anchor["positives"]]
+        return [(anchor["id"], p["id"], i, p["score"], s) for p, found in zip(anchor["positives"], tree.best(q, ids, ~same, negatives, ranges)) for s, i in found]
 
     near = _first(_in_blocks(candidates, anchors, blocks, groups, same_label, ["anchor_id", "id", "score"]), ["anchor_id"], "score", "id", positives)
     near = near.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct("id", "score")).alias("positives"))
