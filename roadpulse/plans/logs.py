@@ -26,43 +26,65 @@ from roadpulse.schemas import QUARANTINE_SCHEMA, READING_LOG_COLUMNS, READING_LO
 MESSAGE_KEY = ["partition", "offset"]
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table that a job keeps at ``path``; one that nothing was written to yet is empty."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def with_log_day(rows: DataFrame, tz: str = config.ZONE) -> DataFrame:
     return rows.withColumn("day", local_day("event_time", tz))
 
 
-def append_new_rows(
-    spark: SparkSession, rows: DataFrame, path: str, key: list[str], partition_col: str | None = None
-) -> None:
-    """Append the rows whose ``key`` is not yet stored at ``path``, once each.
+def new_rows(rows: DataFrame, stored: DataFrame | None, key: list[str], partition_col: str | None = None) -> DataFrame:
+    """The ``rows`` whose ``key`` is not in ``stored``, once each.
 
-    Copies of one message within the batch (same key) are written once; the
+    Copies of one message within the batch (same key) are kept once; the
     de-duplication is an aggregation on the same key the anti-join shuffles
     on, so it reuses that shuffle. The last key column, a message offset, only
     grows: the stored side is read within the range of the new rows' offsets, so
     Parquet statistics skip older files. With ``partition_col``, it is also read
     only for the partition values among the new rows (for the log, the local
-    days a batch spans). A path that holds no rows yet is an empty log.
+    days a batch spans).
+    """
+    group = [partition_col] if partition_col else []
+    fresh = rows.dropDuplicates([*group, *key])
+    if stored is None:
+        return fresh
+    spans = rows.groupBy(*group).agg(F.min(key[-1]).alias("first"), F.max(key[-1]).alias("last")).collect()
+    spans = [r for r in spans if r["first"] is not None]
+    if not spans:
+        return fresh
+    stored = stored.where(F.col(key[-1]).between(min(r["first"] for r in spans), max(r["last"] for r in spans)))
+    if partition_col:
+        stored = stored.where(F.col(partition_col).isin([r[partition_col] for r in spans]))
+    join_key = [*group, *key]
+    return fresh.join(stored.select(*join_key), on=join_key, how="left_anti")
+
+
+def append_new_rows(
+    spark: SparkSession, rows: DataFrame, path: str, key: list[str], partition_col: str | None = None
+) -> None:
+    """Append the rows whose ``key`` is not yet stored at ``path``, once each.
+
+    A path that holds no rows yet is an empty log.
     """
-    fresh = rows.dropDuplicates([partition_col, *key] if partition_col else key)
-    if path_exists(spark, path):
-        group = [partition_col] if partition_col else []
-        spans = rows.groupBy(*group).agg(F.min(key[-1]).alias("first"), F.max(key[-1]).alias("last")).collect()
-        spans = [r for r in spans if r["first"] is not None]
-        if spans:
-            first, last = min(r["first"] for r in spans), max(r["last"] for r in spans)
-            stored = spark.read.schema(rows.schema).parquet(path).where(F.col(key[-1]).between(first, last))
-            if partition_col:
-                stored = stored.where(F.col(partition_col).isin([r[partition_col] for r in spans]))
-            join_key = [*group, *key]
-            fresh = fresh.join(stored.select(*join_key), on=join_key, how="left_anti")
-    writer = fresh.write.mode("append")
+    stored = spark.read.schema(rows.schema).parquet(path) if path_exists(spark, path) else None
+    writer = new_rows(rows, stored, key, partition_col).write.mode("append")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)
@@ -82,11 +104,11 @@ def store_rejected(spark: SparkSession, conformed: DataFrame, quarantine_path: s
 
 
 def read_reading_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.schema(READING_LOG_SCHEMA).parquet(log_path).select(*READING_LOG_COLUMNS)
+    return read_stored(spark, log_path, READING_LOG_SCHEMA).select(*READING_LOG_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+    return read_stored(spark, quarantine_path, QUARANTINE_SCHEMA)
 
 
 def offset_range(raw: DataFrame, ranges: dict[int, tuple[int, int]] | None) -> DataFrame:
@@ -124,12 +146,45 @@ def backfill_reading_log(
 
 # Retention -------------------------------------------------------------------
 
+# Table property that names the first local day a log keeps.
+KEPT_FROM = "roadpulse.kept_from"
+
 
 def create_reading_log_table(spark: SparkSession, table: str, readings: DataFrame, tz: str = config.ZONE) -> None:
     """Store readings as a managed catalog table partitioned by local day."""
     with_log_day(readings, tz).write.mode("errorifexists").partitionBy("day").saveAsTable(table)
 
 
+def kept_from(spark: SparkSession, table: str) -> dt.date | None:
+    """The first local day that the last purge of ``table`` kept; None before any purge."""
+    marks = spark.sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == KEPT_FROM).collect()
+    return as_date(marks[0]["value"]) if marks else None
+
+
+def read_reading_log_table(spark: SparkSession, table: str) -> DataFrame:
+    """A reading log kept as a catalog table, with the files that it has now.
+
+    Each session remembers a table's files; a stream runs in a session of its own.
+    """
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def store_readings_in_table(spark: SparkSession, conformed: DataFrame, table: str, tz: str = config.ZONE) -> None:
+    """Append accepted messages to a reading log kept as a managed catalog table, idempotently.
+
+    The first call creates the table. Readings of days that a purge has removed are
+    left out, so that a replayed batch brings none of them back.
+    """
+    rows = with_log_day(ingest.to_reading_log(ingest.accepted(conformed)), tz)
+    if not spark.catalog.tableExists(table):
+        create_reading_log_table(spark, table, spark.createDataFrame([], READING_LOG_SCHEMA).drop("day"), tz)
+    first = kept_from(spark, table)
+    if first is not None:
+        rows = rows.where(F.col("day") >= F.lit(first))
+    new_rows(rows, read_reading_log_table(spark, table), MESSAGE_KEY, "day").select(*READING_LOG_SCHEMA.names).write.insertInto(table)
+
+
 def retention_cutoff(as_of: dt.date | str, days: int = config.RETENTION_DAYS) -> dt.date:
     """First local day that is kept: ``as_of`` minus ``days``."""
     return as_date(as_of) - dt.timedelta(days=days)
@@ -143,9 +198,14 @@ def purge_expired_days(
     Readings before local midnight of ``as_of - days`` are exactly the
     partitions of earlier days, so the purge drops partitions through the
     catalog and never rewrites kept data. The partition list comes from the
-    catalog (one entry per stored day). Returns the days dropped.
+    catalog (one entry per stored day). The cutoff is first noted in the table's
+    properties, where a stream that writes the table finds it; a purge that was
+    interrupted is completed by the next one. Returns the days dropped.
     """
     cutoff = retention_cutoff(as_of, days)
+    before = kept_from(spark, table)
+    if before is None or cutoff > before:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{KEPT_FROM}' = '{cutoff.isoformat()}')")
     stored = [as_date(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     expired = sorted(d for d in stored if d < cutoff)
     if expired:

@@ -98,7 +98,9 @@ LIVE_STATUS_SCHEMA = (
 HOURLY_PROFILE_SCHEMA = (
     f"day date, hour int, sensor_id string, total_vehicles bigint, speed_sum decimal(15,2), n bigint, {REVISION}"
 )
-WINDOW_SUMS_SCHEMA = (
-    "sensor_id string, window_start timestamp, window_end timestamp, total_vehicle_count bigint, n bigint, "
-    f"speed_units decimal(38,0), {REVISION}"
+
+# The window log: the columns of congestion_windows and the batch that stored the revision.
+WINDOW_LOG_SCHEMA = _table(
+    "id long, sensor_id string, window_start timestamp, window_end timestamp, total_vehicle_count long, "
+    "avg_speed_window decimal(5,2), congestion_index decimal(18,4), is_congested boolean, computed_at timestamp, batch_id long"
 )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TRAFFIC_RAW = "traffic_raw"
+TRAFFIC_ARCHIVE = "traffic_archive"
 SENSOR_READINGS = "sensor_readings"
 CONGESTION_WINDOWS = "congestion_windows"
 CRITICAL_ALERTS = "critical_alerts"

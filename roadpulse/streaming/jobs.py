@@ -31,8 +31,8 @@ from roadpulse import config
 from roadpulse.functions.clock import local_day, local_hour
 from roadpulse.operators import alerts as alert_ops
 from roadpulse.operators import analytics, congestion, ingest
-from roadpulse.plans import logs
-from roadpulse.schemas import HOURLY_PROFILE_SCHEMA, LIVE_STATUS_SCHEMA, RAW_TOPIC_SCHEMA, WINDOW_SUMS_SCHEMA
+from roadpulse.plans import logs, windows
+from roadpulse.schemas import HOURLY_PROFILE_SCHEMA, LIVE_STATUS_SCHEMA, RAW_TOPIC_SCHEMA
 
 # Sources ---------------------------------------------------------------------
 
@@ -119,12 +119,26 @@ def start_reading_log(
     tz: str = config.ZONE,
 ) -> StreamingQuery:
     """Decode the raw stream into the reading log and the quarantine, every 10 seconds."""
+    return _start_readings(raw, lambda spark, rows: logs.store_readings(spark, rows, log_path, tz), quarantine_path, checkpoint, available_now)
 
+
+def start_reading_log_table(
+    raw: DataFrame, table: str, quarantine_path: str, checkpoint: str, available_now: bool = False, tz: str = config.ZONE
+) -> StreamingQuery:
+    """As ``start_reading_log``, into a managed catalog table.
+
+    ``logs.purge_expired_days`` removes expired days from the same table, between runs
+    or while the stream goes on; a reading of a purged day is not stored again.
+    """
+    return _start_readings(raw, lambda spark, rows: logs.store_readings_in_table(spark, rows, table, tz), quarantine_path, checkpoint, available_now)
+
+
+def _start_readings(raw: DataFrame, store_accepted, quarantine_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         conformed = ingest.conform_messages(batch).persist()
         try:
-            logs.store_readings(spark, conformed, log_path, tz)
+            store_accepted(spark, conformed)
             logs.store_rejected(spark, conformed, quarantine_path)
         finally:
             conformed.unpersist()
@@ -235,7 +249,7 @@ def latest_revision(spark: SparkSession, path: str, schema: str, key: list[str],
     A batch writes at most one row per key, so ``max_by`` on the batch id picks
     one whole revision; the fixed-width buffers keep this a hash aggregation.
     """
-    stored = spark.read.schema(schema).parquet(path)
+    stored = logs.read_stored(spark, path, schema)
     return stored.groupBy(*key).agg(*[F.max_by(c, "batch_id").alias(c) for c in value_cols])
 
 
@@ -320,9 +334,6 @@ def read_hourly_profile(spark: SparkSession, profile_path: str) -> DataFrame:
     )
 
 
-WINDOW_VALUES = ["window_end", "total_vehicle_count", "n", "speed_units"]
-
-
 def congestion_window_updates(
     raw: DataFrame,
     watermark_minutes: int = config.WATERMARK_MINUTES,
@@ -344,27 +355,28 @@ def start_congestion_windows(
     state_partitions: int | None = None,
     **params,
 ) -> StreamingQuery:
-    """The five-minute window job: update mode, 10-minute watermark, a revision per trigger."""
+    """The five-minute window job: update mode, 10-minute watermark, a revision per trigger.
+
+    Revisions have the columns of ``congestion_windows``; ``windows.correct_windows``
+    completes the windows that missed late readings.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        windows.store_revisions(congestion.congestion_measures(batch, congestion.MESSAGE_SPEED_SCALE), windows_path, batch_id)
+
     writer = (
         congestion_window_updates(raw, **params)
         .writeStream.outputMode("update")
-        .foreachBatch(_revision_sink(windows_path))
+        .foreachBatch(store)
         .option("checkpointLocation", checkpoint)
     )
     with _state_partitions(raw.sparkSession, state_partitions):
         return _trigger(writer, available_now, config.WINDOW_TRIGGER).start()
 
 
-def read_window_revisions(spark: SparkSession, windows_path: str) -> DataFrame:
-    """Every stored revision of every window, with its measures, batch and storage time."""
-    stored = spark.read.schema(WINDOW_SUMS_SCHEMA).parquet(windows_path)
-    return congestion.congestion_measures(stored, congestion.MESSAGE_SPEED_SCALE, keep=["batch_id", "computed_at"])
-
-
 def read_congestion_windows(spark: SparkSession, windows_path: str) -> DataFrame:
     """Latest revision of every window, with its measures."""
-    latest = latest_revision(spark, windows_path, WINDOW_SUMS_SCHEMA, ["sensor_id", "window_start"], WINDOW_VALUES)
-    return congestion.congestion_measures(latest, congestion.MESSAGE_SPEED_SCALE)
+    return congestion.latest_window_revisions(windows.read_window_log(spark, windows_path)).drop("id", "computed_at")
 
 
 def start_traffic_jobs(

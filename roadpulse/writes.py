@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 from roadpulse import config
 from roadpulse.functions.clock import as_date
 from roadpulse.jobs import readings_day, current_day
-from roadpulse.operators import analytics, ingest
-from roadpulse.plans import exports, logs
-from roadpulse.schemas import ALERT_LOG_COLUMNS, ALERT_LOG_SCHEMA
+from roadpulse.operators import analytics, congestion, ingest
+from roadpulse.plans import exports, logs, windows
+from roadpulse.schemas import ALERT_LOG_COLUMNS, ALERT_LOG_SCHEMA, READING_LOG_COLUMNS, READING_LOG_SCHEMA
 from roadpulse.session import new_run_dir
 from roadpulse.sources import tables
 from roadpulse.streaming import jobs as streams
 
 
+# The last local day of the archived topic, which retention counts back from.
+LAST_ARCHIVED_DAY = "2026-04-04"
+
+
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
     """The given output folder, or a fresh one under the shared work folder."""
     return out_dir.rstrip("/") if out_dir else new_run_dir(spark, label)
@@ -219,22 +223,17 @@ def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _raw_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The raw-topic table streamed as a file source.
-
-    The table is a single file, so its rows are spread over the session's
-    cores before parsing.
-    """
-    return streams.file_source(
-        spark, base, glob=f"{tables.TRAFFIC_RAW}.parquet", partitions=spark.sparkContext.defaultParallelism
-    )
+def _topic_stream(spark: SparkSession, base: str, topic: str = tables.TRAFFIC_RAW) -> DataFrame:
+    """A stored topic streamed as a file source: a folder of files, or one file among the tables."""
+    path = tables.table_path(base, topic)
+    return streams.file_source(spark, path) if logs.is_folder(spark, path) else streams.file_source(spark, base, glob=f"{topic}.parquet")
 
 
 def stream_reading_log(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Run the reading-log stream over the whole raw topic; return the log."""
     out = _out(spark, out_dir, "stream-readings")
     q = streams.start_reading_log(
-        _raw_stream(spark, base), f"{out}/reading_log", f"{out}/quarantine", f"{out}/checkpoint", available_now=True
+        _topic_stream(spark, base), f"{out}/reading_log", f"{out}/quarantine", f"{out}/checkpoint", available_now=True
     )
     q.awaitTermination()
     return logs.read_reading_log(spark, f"{out}/reading_log")
@@ -243,26 +242,26 @@ def stream_reading_log(spark: SparkSession, base: str, out_dir: str | None = Non
 def stream_critical_alerts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Run the alert stream over the whole raw topic; return the alert log."""
     out = _out(spark, out_dir, "stream-alerts")
-    q = streams.start_critical_alerts(_raw_stream(spark, base), f"{out}/alert_log", f"{out}/checkpoint", True)
+    q = streams.start_critical_alerts(_topic_stream(spark, base), f"{out}/alert_log", f"{out}/checkpoint", True)
     q.awaitTermination()
-    return spark.read.schema(ALERT_LOG_SCHEMA).parquet(f"{out}/alert_log").select(*ALERT_LOG_COLUMNS)
+    return logs.read_stored(spark, f"{out}/alert_log", ALERT_LOG_SCHEMA).select(*ALERT_LOG_COLUMNS)
 
 
 def stream_alert_publish(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Publish alerts from the raw stream to the critical-topic folder; return the messages."""
     out = _out(spark, out_dir, "stream-publish")
     q = streams.start_alert_publish(
-        _raw_stream(spark, base), f"{out}/checkpoint", topic_path=f"{out}/critical_topic", available_now=True
+        _topic_stream(spark, base), f"{out}/checkpoint", topic_path=f"{out}/critical_topic", available_now=True
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/critical_topic").select("topic", "key", "value")
+    return logs.read_stored(spark, f"{out}/critical_topic", "topic string, key binary, value string")
 
 
 def stream_live_status(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Keep live status from the raw stream; return the current status table."""
     out = _out(spark, out_dir, "stream-live")
     q = streams.start_live_status(
-        _raw_stream(spark, base), f"{out}/status", f"{out}/checkpoint", True, state_partitions=_cores(spark)
+        _topic_stream(spark, base), f"{out}/status", f"{out}/checkpoint", True, state_partitions=_cores(spark)
     )
     q.awaitTermination()
     return streams.read_live_status(spark, f"{out}/status")
@@ -272,7 +271,7 @@ def stream_hourly_profile(spark: SparkSession, base: str, out_dir: str | None =
     """Keep the hourly profile from the raw stream; return the current table."""
     out = _out(spark, out_dir, "stream-hourly")
     q = streams.start_hourly_profile(
-        _raw_stream(spark, base), f"{out}/hourly", f"{out}/checkpoint", True, state_partitions=_cores(spark)
+        _topic_stream(spark, base), f"{out}/hourly", f"{out}/checkpoint", True, state_partitions=_cores(spark)
     )
     q.awaitTermination()
     return streams.read_hourly_profile(spark, f"{out}/hourly")
@@ -282,12 +281,45 @@ def stream_congestion_windows(spark: SparkSession, base: str, out_dir: str | Non
     """Run the watermarked window stream over the raw topic; return each window's latest revision."""
     out = _out(spark, out_dir, "stream-windows")
     q = streams.start_congestion_windows(
-        _raw_stream(spark, base), f"{out}/windows", f"{out}/checkpoint", True, state_partitions=_cores(spark)
+        _topic_stream(spark, base), f"{out}/windows", f"{out}/checkpoint", True, state_partitions=_cores(spark)
     )
     q.awaitTermination()
     return streams.read_congestion_windows(spark, f"{out}/windows")
 
 
+def corrected_window_log(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the raw topic into the window log, correct the windows that missed late readings; return the latest revisions."""
+    out = _out(spark, out_dir, "window-log")
+    q = streams.start_congestion_windows(
+        _topic_stream(spark, base), f"{out}/windows", f"{out}/checkpoint", True, state_partitions=_cores(spark)
+    )
+    q.awaitTermination()
+    windows.correct_windows(spark, tables.raw_messages(spark, base), f"{out}/windows")
+    return congestion.latest_window_revisions(windows.read_window_log(spark, f"{out}/windows"))
+
+
+def live_log_retention(
+    spark: SparkSession, base: str, as_of=LAST_ARCHIVED_DAY, out_dir: str | None = None, days: int = config.RETENTION_DAYS
+) -> DataFrame:
+    """Stream the archived topic into the reading log, purge its expired days in place and let the stream go on; return the log."""
+    out = _out(spark, out_dir, "live-log")
+    database = "roadpulse_" + uuid.uuid4().hex[:12]
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{out}/warehouse'")
+    table = f"{database}.reading_log"
+
+    def run() -> None:
+        topic = _topic_stream(spark, base, tables.TRAFFIC_ARCHIVE)
+        streams.start_reading_log_table(topic, table, f"{out}/quarantine", f"{out}/checkpoint", True).awaitTermination()
+
+    run()
+    if spark.catalog.tableExists(table):
+        logs.purge_expired_days(spark, table, as_of, days)
+    run()
+    if not spark.catalog.tableExists(table):
+        return spark.createDataFrame([], READING_LOG_SCHEMA).select(*READING_LOG_COLUMNS)  # the topic held nothing
+    return logs.read_reading_log_table(spark, table).select(*READING_LOG_COLUMNS)
+
+
 def jdbc_append_readings(
     spark: SparkSession, base: str, url: str, table: str = "sensor_readings", properties: dict | None = None
 ) -> DataFrame:

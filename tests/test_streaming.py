@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from roadpulse.operators import ingest
-from roadpulse.plans import logs
+from roadpulse.plans import logs, windows
 from roadpulse.schemas import ALERT_LOG_SCHEMA, RAW_TOPIC_SCHEMA
 from roadpulse.streaming import jobs as streams
 from tests.builders import message
@@ -132,7 +132,7 @@ def test_window_revision_log_keeps_every_revision(spark):
         .option("pathGlobFilter", "*.parquet").parquet(src)
     )
     streams.start_congestion_windows(raw_stream, f"{work}/w", f"{work}/chk", available_now=True).awaitTermination()
-    revisions = sorted((r["batch_id"], r["total_vehicle_count"]) for r in streams.read_window_revisions(spark, f"{work}/w").collect())
+    revisions = sorted((r["batch_id"], r["total_vehicle_count"]) for r in windows.read_revisions(spark, f"{work}/w").collect())
     assert revisions == [(0, 1), (1, 3)]
     assert [r["total_vehicle_count"] for r in streams.read_congestion_windows(spark, f"{work}/w").collect()] == [3]
 
