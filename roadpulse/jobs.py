@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from roadpulse import config
 from roadpulse.functions.clock import as_date, local_day
 from roadpulse.operators import alerts as alert_ops
-from roadpulse.operators import analytics, congestion, ingest, reports
+from roadpulse.operators import analytics, audit, congestion, forecast, ingest, reports, sequences
 from roadpulse.operators.latest import order_key
 from roadpulse.sources import tables
 
@@ -173,6 +173,15 @@ def deployment_ranking_daily(
     )
 
 
+# The day that the forecast is for by default: the last one in the stored tables.
+FORECAST_DAY = "2026-04-04"
+
+
+def volume_forecast(spark: SparkSession, base: str, day=FORECAST_DAY, tz: str = config.ZONE) -> DataFrame:
+    """Expected vehicles per sensor and hour of a coming local day, from the readings before it."""
+    return forecast.volume_forecast(tables.sensor_readings(spark, base), day, tz)
+
+
 # Messages ------------------------------------------------------------------
 
 
@@ -243,9 +252,25 @@ def alert_bursts(spark: SparkSession, base: str, min_alerts: int = 2) -> DataFra
     return alert_ops.alert_bursts(tables.critical_alerts(spark, base), min_alerts)
 
 
+def congestion_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Traffic jams: each sensor's unbroken runs of congested windows, with volume and worst index."""
+    return sequences.congestion_episodes(tables.congestion_windows(spark, base))
+
+
+def sudden_speed_drops(spark: SparkSession, base: str) -> DataFrame:
+    """Moments when a sensor's speed fell below the alert limit since its previous reading."""
+    return sequences.sudden_speed_drops(tables.sensor_readings(spark, base))
+
+
 # Log hygiene and reports ---------------------------------------------------
 
 
+def log_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Archived messages against the reading and alert logs: what was lost, stored too often or stored without a message."""
+    sent = ingest.accepted(ingest.conform_messages(tables.read_table(spark, base, tables.TRAFFIC_ARCHIVE)))
+    return audit.log_audit(sent, tables.sensor_readings(spark, base), tables.critical_alerts(spark, base))
+
+
 def dedup_readings(spark: SparkSession, base: str) -> DataFrame:
     """The reading log without replayed or resent copies (first id of each copy group kept)."""
     return alert_ops.dedup_readings(tables.sensor_readings(spark, base))

@@ -40,17 +40,22 @@ def mean_of_speeds(total_units: Column, n: Column) -> Column:
     return total_units.cast("double") / (n.cast("double") * F.lit(float(10**SPEED_SCALE)))
 
 
+def status_columns() -> list[Column]:
+    """The live view's columns from a sensor's latest reading."""
+    return [
+        F.col("sensor_id"),
+        F.col("event_time"),
+        F.col("vehicle_count"),
+        F.col("avg_speed"),
+        (F.col("avg_speed") < F.lit(config.SLOW_BELOW_KMH)).alias("is_slow"),
+        junction_label(F.col("sensor_id")).alias("label"),
+    ]
+
+
 def live_status(readings: DataFrame) -> DataFrame:
     """Each sensor's latest reading over all history: greatest event_time, then greatest id."""
     latest = latest_by(readings, ["sensor_id"], "event_time", "id", ["vehicle_count", "avg_speed"])
-    return latest.select(
-        "sensor_id",
-        "event_time",
-        "vehicle_count",
-        "avg_speed",
-        (F.col("avg_speed") < F.lit(config.SLOW_BELOW_KMH)).alias("is_slow"),
-        junction_label(F.col("sensor_id")).alias("label"),
-    )
+    return latest.select(*status_columns())
 
 
 def hourly_sums(readings: DataFrame, tz: str, by_day: bool = False) -> DataFrame:

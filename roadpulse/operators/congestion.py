@@ -26,9 +26,11 @@ from roadpulse.functions.exact import ratio_above, round_ratio
 from roadpulse.operators.latest import latest_by
 
 STORED_SPEED_SCALE = 2
-# Speeds as sent are taken at the exact value of their decimal text, to 9 places.
-MESSAGE_SPEED_SCALE = 9
-MESSAGE_SPEED_TYPE = "decimal(18,9)"
+# Speeds as sent are taken at the exact value of their decimal text, to 18 places. The
+# exact ratios then have room for windows whose vehicles times readings stay below 8e13.
+MESSAGE_SPEED_SCALE = 18
+MESSAGE_SPEED_TYPE = "decimal(21,18)"
+
 
 def window_duration(minutes: int = config.WINDOW_MINUTES) -> str:
     return f"{minutes} minutes"

@@ -24,7 +24,7 @@ c AS (
     SELECT *,
            CASE WHEN t_vc IN ('UBIGINT', 'BIGINT') THEN try_cast(vc_text AS HUGEINT) END AS vc_big,
            (t_sp IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE'))
-               OR (t_sp = 'VARCHAR' AND sp_text IN ('NaN', 'Infinity', '+Infinity', '+INF', '-Infinity', '-INF'))
+               OR (t_sp = 'VARCHAR' AND sp_text IN ('NaN', 'Infinity', '-Infinity'))
                AS sp_is_number,
            CASE WHEN regexp_full_match(ts_text,
                     '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?')
@@ -41,7 +41,7 @@ v AS (
            CASE WHEN NOT is_obj THEN 'not_json'
                 WHEN t_sid IS NULL OR t_sid = 'NULL' OR t_ts IS NULL OR t_ts = 'NULL'
                      OR t_vc IS NULL OR t_vc = 'NULL' OR t_sp IS NULL OR t_sp = 'NULL' THEN 'missing_field'
-                WHEN vc_big IS NULL OR vc_big < -2147483648 OR vc_big > 2147483647 OR NOT sp_is_number
+                WHEN t_sid != 'VARCHAR' OR vc_big IS NULL OR vc_big < -2147483648 OR vc_big > 2147483647 OR NOT sp_is_number
                      THEN 'bad_type'
                 WHEN event_time IS NULL THEN 'bad_timestamp'
                 WHEN avg_speed IS NULL OR NOT isfinite(speed) THEN 'out_of_range'

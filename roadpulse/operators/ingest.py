@@ -60,9 +60,11 @@ def message_id(partition: Column | str = "partition", offset: Column | str = "of
 
 
 # A message is parsed as the only element of an array: text after the object, or
-# a second object, then makes the array invalid or longer. The sensor id is kept as
-# sent, to tell a string from other values.
-PARSE_SCHEMA = "array<struct<sensor_id: variant, timestamp: string, vehicle_count: int, avg_speed_kmh: double>>"
+# a second object, then makes the array invalid or longer. Sensor id and speed are kept as
+# sent, to tell strings from other values.
+PARSE_SCHEMA = "array<struct<sensor_id: variant, timestamp: string, vehicle_count: int, avg_speed_kmh: variant>>"
+# The only strings that stand for a speed.
+SPEED_NAMES = ["NaN", "Infinity", "-Infinity"]
 PARSE_OPTIONS = {"allowSingleQuotes": "false"}
 
 
@@ -93,9 +95,13 @@ def _parsed(raw: DataFrame) -> DataFrame:
     # follows, and a bare NaN or Infinity. As the field of an object neither does.
     suspect = text.rlike(r"\}\s*\]|NaN|INF|Infinity")
     hidden_fault = suspect & F.json_object_keys(F.concat(F.lit('{"m":'), text, F.lit("}"))).isNull()
+    speed, kind = p["avg_speed_kmh"], F.schema_of_variant(p["avg_speed_kmh"])
+    is_speed = F.when(kind == "STRING", speed.cast("string").isin(SPEED_NAMES)).otherwise(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"))
     message = F.struct(
         F.when(F.schema_of_variant(p["sensor_id"]) == "STRING", p["sensor_id"].cast("string")).alias("sensor_id"),
-        *[p[f].alias(f) for f in ("timestamp", "vehicle_count", "avg_speed_kmh")],
+        p["timestamp"].alias("timestamp"),
+        p["vehicle_count"].alias("vehicle_count"),
+        F.when(is_speed, speed.cast("double")).alias("avg_speed_kmh"),
     )
     well_formed = F.is_valid_utf8(text) & (F.size("_p") == 1) & p.isNotNull() & ~hidden_fault
     return parsed.select("partition", "offset", "key", "value", "ingested_at", F.when(well_formed, message).alias("_m"))

@@ -256,6 +256,17 @@ def write_json_rows(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_daily_json_rows(df: DataFrame, path: str, order: list[str], served: list[str]) -> str:
+    """``served`` columns as JSON objects in a folder per ``day``, in the given order; earlier output of these days is replaced.
+
+    All days are written at once. A large day may take several files, which follow
+    each other by name.
+    """
+    rows = df.repartitionByRange("day", *order).sortWithinPartitions("day", *order).select("day", *served)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**JSON_OPTIONS).partitionBy("day").json(path)
+    return path
+
+
 def count_json_rows(spark: SparkSession, name: str, path: str) -> DataFrame:
     objects = spark.read.text(path)
     return objects.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows")

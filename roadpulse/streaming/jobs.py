@@ -279,14 +279,7 @@ def start_live_status(
 
 def read_live_status(spark: SparkSession, status_path: str) -> DataFrame:
     latest = latest_revision(spark, status_path, LIVE_STATUS_SCHEMA, ["sensor_id"], LIVE_VALUES)
-    return latest.select(
-        "sensor_id",
-        "event_time",
-        "vehicle_count",
-        "avg_speed",
-        (F.col("avg_speed") < F.lit(config.SLOW_BELOW_KMH)).alias("is_slow"),
-        analytics.junction_label(F.col("sensor_id")).alias("label"),
-    )
+    return latest.select(*analytics.status_columns())
 
 
 HOURLY_VALUES = ["total_vehicles", "speed_sum", "n"]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from roadpulse import config
 from roadpulse.functions.clock import as_date
 from roadpulse.jobs import readings_day, current_day
-from roadpulse.operators import analytics, congestion, ingest
+from roadpulse.operators import analytics, congestion, history, ingest
 from roadpulse.plans import exports, logs, windows
 from roadpulse.schemas import ALERT_LOG_COLUMNS, ALERT_LOG_SCHEMA, READING_LOG_COLUMNS, READING_LOG_SCHEMA
 from roadpulse.session import new_run_dir
@@ -194,16 +194,16 @@ def deployment_ranking_export(
 
 
 def api_json_export(spark: SparkSession, base: str, day=None, out_dir=None, tz=config.ZONE) -> DataFrame:
-    """Write the four dashboard results for the day as JSON rows; count the objects written."""
+    """Write the four dashboard results for the day as JSON rows in the order they are served; count the objects written."""
     d = readings_day(spark, base, day, tz)
     out = _out(spark, out_dir, "api")
     readings = tables.sensor_readings(spark, base)
     alerts = tables.critical_alerts(spark, base)
     results = {
-        "live_status": analytics.live_status(readings),
-        "recent_alerts": analytics.recent_alerts(alerts),
-        "hourly_profile": analytics.hourly_profile(readings, d, tz),
-        "deployment_ranking": analytics.deployment_ranking(readings, alerts, d, tz),
+        "live_status": analytics.live_status(readings).orderBy("sensor_id"),
+        "recent_alerts": analytics.recent_alerts(alerts).orderBy("position"),
+        "hourly_profile": analytics.hourly_profile(readings, d, tz).orderBy("hour", "sensor_id"),
+        "deployment_ranking": analytics.deployment_ranking(readings, alerts, d, tz).orderBy("position"),
     }
     counted = []
     for name, df in results.items():
@@ -215,6 +215,23 @@ def api_json_export(spark: SparkSession, base: str, day=None, out_dir=None, tz=c
     return result
 
 
+def dashboard_history(spark: SparkSession, base: str, out_dir: str | None = None, tz: str = config.ZONE) -> DataFrame:
+    """Write the four dashboard results as they stood at the end of every local day; return the live status of all days."""
+    out = _out(spark, out_dir, "history")
+    readings, alerts = tables.sensor_readings(spark, base), tables.critical_alerts(spark, base)
+    live = history.live_status_history(readings, tz)
+    results = {
+        "live_status": (live, ["position"]),
+        "recent_alerts": (history.recent_alerts_history(alerts, readings, tz=tz), ["position"]),
+        "hourly_profile": (analytics.hourly_profile_all_days(readings, tz), ["hour", "sensor_id"]),
+        "deployment_ranking": (analytics.deployment_ranking_daily(readings, alerts, tz), ["position"]),
+    }
+    for name, (df, order) in results.items():
+        served = [c for c in df.columns if c != "day" and not (name == "live_status" and c == "position")]
+        exports.write_daily_json_rows(df, f"{out}/{name}", order, served)
+    return live
+
+
 # Streaming -------------------------------------------------------------------
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("traffic_raw", "sensor_readings", "congestion_windows", "critical_alerts")
+TABLES = ("traffic_raw", "traffic_archive", "sensor_readings", "congestion_windows", "critical_alerts")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -11,8 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from roadpulse.operators import congestion
-from tests.builders import UTC, WINDOWS_DDL, readings
+from roadpulse.operators import congestion, ingest
+from tests.builders import UTC, WINDOWS_DDL, message, raw, readings
 
 NOON = dt.datetime(2026, 5, 9, 12, 0, 0, tzinfo=UTC)
 
@@ -95,3 +95,11 @@ def test_latest_revision_laws(spark):
     got = sorted((r["id"], r["sensor_id"]) for r in latest.collect())
     assert got == [(3, "S"), (4, "s")]
     assert latest.exceptAll(log).count() == 0
+
+
+def test_small_parts_of_a_speed_as_sent_count(spark):
+    # Made up: 90 vehicles at a standstill are an index of exactly 0.6, which is not congested; a speed just below zero is.
+    for speed, congested in ((0, False), (-1e-10, True), (-1e-17, True), (1e-10, False)):
+        accepted = ingest.accepted(ingest.conform_messages(raw(spark, [message(count=90, speed=speed)])))
+        [row] = congestion.congestion_windows_from_messages(accepted).collect()
+        assert (row.is_congested, str(row.congestion_index)) == (congested, "0.6000")

@@ -230,3 +230,12 @@ def test_only_one_strict_json_object_is_a_message(spark):
 def test_an_offset_beyond_the_id_fails(spark):
     with pytest.raises(Exception, match="offset"):
         spark.range(1).select(ingest.message_id(F.lit(0), F.lit(1 << 42))).collect()
+
+
+def test_only_three_strings_are_speeds(spark):
+    # Made up: strings that other readers take for numbers.
+    values = ["NaN", "Infinity", "-Infinity", "+INF", "INF", "-INF", "+Infinity", "31.5", "nan", "", True, [1], {"a": 1}, 31.5, 31, -1e-10, 1e30]
+    out = ingest.decode_messages(raw(spark, [message(speed=v) for v in values])).orderBy("offset").collect()
+    assert [str(r.avg_speed) for r in out] == ["nan", "inf", "-inf", *["None"] * 10, "31.5", "31.0", "-1e-10", "1e+30"]
+    reasons = ingest.conform_messages(raw(spark, [message(speed="+INF"), message(speed="NaN"), message(speed=None)])).orderBy("offset").collect()
+    assert [r.reason for r in reasons] == ["bad_type", "out_of_range", "missing_field"]
