@@ -74,11 +74,11 @@ def _parsed(raw: DataFrame) -> DataFrame:
     ``_m`` is null when the value is null, not UTF-8, malformed or not one JSON
     object; otherwise its fields are null where absent, null or of the wrong type.
 
-    The parse is produced by a one-row generator. A filter on a column derived
+    The parse and the check are each produced by a one-row generator. A filter on a column derived
     from a projection is pushed below that projection with the expression
     copied into the condition; a filter on generator output cannot move below
     the generator, so filtering on the outcome (``reason IS NULL``) never
-    parses a message twice.
+    parses a message twice, and neither does reading several of its fields.
     """
     text = F.col("value").cast("string")
     whole = F.concat(F.lit("["), text, F.lit("]"))
@@ -104,7 +104,8 @@ def _parsed(raw: DataFrame) -> DataFrame:
         F.when(is_speed, speed.cast("double")).alias("avg_speed_kmh"),
     )
     well_formed = F.is_valid_utf8(text) & (F.size("_p") == 1) & p.isNotNull() & ~hidden_fault
-    return parsed.select("partition", "offset", "key", "value", "ingested_at", F.when(well_formed, message).alias("_m"))
+    checked = F.inline(F.array(F.struct(F.when(well_formed, message).alias("_m"))))
+    return parsed.select("partition", "offset", "key", "value", "ingested_at", checked)
 
 
 def decode_messages(raw: DataFrame, processing_time: Column | None = None) -> DataFrame:

@@ -41,6 +41,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    fs, hpath = _file_system(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
     """A table that a job keeps at ``path``; one that nothing was written to yet is empty."""
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)

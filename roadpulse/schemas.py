@@ -89,14 +89,17 @@ ALERT_LOG_COLUMNS = ALERT_LOG_SCHEMA.names[:-1]
 QUARANTINE_SCHEMA = _table("partition integer, offset long, key binary, value binary, reason string")
 QUARANTINE_COLUMNS = QUARANTINE_SCHEMA.names
 
-# Revisions that the stateful streams store, one folder per micro-batch.
-REVISION = "computed_at timestamp, batch_id bigint"
+# Partial results that the streams store per micro-batch.
 LIVE_STATUS_SCHEMA = (
-    "sensor_id string, event_time timestamp, ingested_at timestamp, partition int, offset bigint, vehicle_count int, "
-    f"avg_speed decimal(5,2), {REVISION}"
+    "sensor_id string, event_time timestamp, ingested_at timestamp, partition int, offset bigint, vehicle_count int, avg_speed decimal(5,2)"
 )
-HOURLY_PROFILE_SCHEMA = (
-    f"day date, hour int, sensor_id string, total_vehicles bigint, speed_sum decimal(15,2), n bigint, {REVISION}"
+HOURLY_PROFILE_SCHEMA = "day date, hour int, sensor_id string, total_vehicles bigint, speed_sum decimal(25,2), n bigint"
+LIVE_WINDOW_SCHEMA = "sensor_id string, window_start timestamp, live_vehicle_count bigint"
+
+# Readings that came too late for their live window.
+LATE_READING_SCHEMA = _table(
+    "partition integer, offset long, sensor_id string, event_time timestamp, vehicle_count integer, avg_speed decimal(5,2), "
+    "ingested_at timestamp, window_start timestamp"
 )
 
 # The window log: the columns of congestion_windows and the batch that stored the revision.

@@ -7,13 +7,13 @@ recover and trigger independently:
   day-partitioned reading log, quarantining rejected messages;
 * critical alerts: append one alert per accepted reading below 10 km/h;
 * alert publish: send each alert as an unkeyed JSON message;
-* live status and hourly profile: stateful aggregations in update mode;
+* live status and hourly profile: partial results per micro-batch, merged by readers;
+* late readings: those that miss their live window go to a feed of their own;
 * congestion windows: the watermarked five-minute window aggregation.
 
 Sinks are replay-safe. Append sinks add only messages whose
-``(partition, offset)`` is not yet stored; aggregate sinks write each
-micro-batch's updated rows under its batch id, overwriting that batch's
-partition on a replay, and readers take each key's row from the latest batch.
+``(partition, offset)`` is not yet stored; the others store each micro-batch's
+rows under its batch id, overwriting that batch's partition on a replay.
 
 The source is Kafka (``kafka_source``) or, where no broker is at hand, a folder
 of Parquet files with Kafka's columns (``file_source``).
@@ -21,6 +21,7 @@ of Parquet files with Kafka's columns (``file_source``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse import config
-from roadpulse.functions.clock import local_day, local_hour
+from roadpulse.functions.clock import MICROS_PER_MINUTE, local_day, local_hour
 from roadpulse.operators import alerts as alert_ops
 from roadpulse.operators import analytics, congestion, ingest
-from roadpulse.plans import logs, windows
-from roadpulse.schemas import HOURLY_PROFILE_SCHEMA, LIVE_STATUS_SCHEMA, RAW_TOPIC_SCHEMA
+from roadpulse.plans import logs, partials, windows
+from roadpulse.schemas import HOURLY_PROFILE_SCHEMA, LATE_READING_SCHEMA, LIVE_STATUS_SCHEMA, LIVE_WINDOW_SCHEMA, RAW_TOPIC_SCHEMA
 
 # Sources ---------------------------------------------------------------------
 
@@ -221,110 +222,123 @@ def start_alert_publish(
     return _trigger(writer, available_now, config.READING_TRIGGER).start()
 
 
-# Stateful jobs -----------------------------------------------------------------
+# Running results ---------------------------------------------------------------
 
 
-def _revision_sink(path: str):
-    """foreachBatch sink writing each batch's updated rows under its batch id.
-
-    Each row also records ``computed_at``, the time the revision was stored.
-    """
+def _start_partials(raw: DataFrame, partial: Callable[[DataFrame], DataFrame], path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Store ``partial`` of every micro-batch's accepted messages, every 10 seconds."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("computed_at", F.current_timestamp())
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    return store
+        partials.store_partial(partial(ingest.accepted(ingest.conform_messages(batch))), path, batch_id)
 
-
-def latest_revision(spark: SparkSession, path: str, schema: str, key: list[str], value_cols: list[str]) -> DataFrame:
-    """Each key's row from the latest batch that updated it.
-
-    A batch writes at most one row per key, so ``max_by`` on the batch id picks
-    one whole revision; the fixed-width buffers keep this a hash aggregation.
-    """
-    stored = logs.read_stored(spark, path, schema)
-    return stored.groupBy(*key).agg(*[F.max_by(c, "batch_id").alias(c) for c in value_cols])
+    writer = raw.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, config.READING_TRIGGER).start()
 
 
 LIVE_VALUES = ["event_time", "ingested_at", "partition", "offset", "vehicle_count", "avg_speed"]
 
 
-def live_status_updates(raw: DataFrame) -> DataFrame:
-    """Per sensor, the accepted reading with the greatest event_time (then ingested_at, partition, offset)."""
-    rows = ingest.accepted(ingest.conform_messages(raw))
+def latest_readings(rows: DataFrame) -> DataFrame:
+    """Per sensor, the reading with the greatest event_time (then ingested_at, partition, offset)."""
     latest = rows.groupBy("sensor_id").agg(F.max(F.struct(*LIVE_VALUES)).alias("r"))
     return latest.select("sensor_id", *[F.col(f"r.{c}").alias(c) for c in LIVE_VALUES])
 
 
-def start_live_status(
-    raw: DataFrame, status_path: str, checkpoint: str, available_now: bool = False, state_partitions: int | None = None
-) -> StreamingQuery:
-    """Keep each sensor's latest reading current; state holds one row per sensor."""
-    writer = (
-        live_status_updates(raw)
-        .writeStream.outputMode("update")
-        .foreachBatch(_revision_sink(status_path))
-        .option("checkpointLocation", checkpoint)
-    )
-    with _state_partitions(raw.sparkSession, state_partitions):
-        return _trigger(writer, available_now, config.READING_TRIGGER).start()
+def start_live_status(raw: DataFrame, status_path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Keep each sensor's latest reading current: every batch stores its latest reading per sensor."""
+    return _start_partials(raw, latest_readings, status_path, checkpoint, available_now)
+
+
+def compact_live_status(spark: SparkSession, status_path: str) -> None:
+    """Merge the stored batches, so that readers open fewer files."""
+    partials.compact(spark, status_path, LIVE_STATUS_SCHEMA, latest_readings)
 
 
 def read_live_status(spark: SparkSession, status_path: str) -> DataFrame:
-    latest = latest_revision(spark, status_path, LIVE_STATUS_SCHEMA, ["sensor_id"], LIVE_VALUES)
-    return latest.select(*analytics.status_columns())
+    return latest_readings(partials.read_partials(spark, status_path, LIVE_STATUS_SCHEMA)).select(*analytics.status_columns())
 
 
-HOURLY_VALUES = ["total_vehicles", "speed_sum", "n"]
+def hourly_partials(rows: DataFrame, tz: str = config.ZONE) -> DataFrame:
+    """Volume, speed sum and count per local day, hour and sensor."""
+    keys = local_day("event_time", tz).alias("day"), local_hour("event_time", tz).alias("hour"), "sensor_id"
+    return _add_up_hours(rows.select(*keys, F.col("vehicle_count").alias("total_vehicles"), F.col("avg_speed").alias("speed_sum"), F.lit(1).alias("n")))
 
 
-def hourly_profile_updates(raw: DataFrame, tz: str = config.ZONE) -> DataFrame:
-    """Running volume, speed sum and count per local day, hour and sensor."""
-    rows = ingest.accepted(ingest.conform_messages(raw))
-    return rows.groupBy(
-        local_day("event_time", tz).alias("day"), local_hour("event_time", tz).alias("hour"), "sensor_id"
-    ).agg(
-        F.sum("vehicle_count").cast("long").alias("total_vehicles"),
-        F.sum("avg_speed").alias("speed_sum"),
-        F.count(F.lit(1)).alias("n"),
+def _add_up_hours(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("day", "hour", "sensor_id").agg(
+        F.sum("total_vehicles").cast("long").alias("total_vehicles"),
+        F.sum("speed_sum").cast("decimal(25,2)").alias("speed_sum"),
+        F.sum("n").cast("long").alias("n"),
     )
 
 
 def start_hourly_profile(
-    raw: DataFrame,
-    profile_path: str,
-    checkpoint: str,
-    available_now: bool = False,
-    tz: str = config.ZONE,
-    state_partitions: int | None = None,
+    raw: DataFrame, profile_path: str, checkpoint: str, available_now: bool = False, tz: str = config.ZONE
 ) -> StreamingQuery:
     """Keep hourly volume and mean speed current; every reading counts however late it arrives."""
-    writer = (
-        hourly_profile_updates(raw, tz)
-        .writeStream.outputMode("update")
-        .foreachBatch(_revision_sink(profile_path))
-        .option("checkpointLocation", checkpoint)
-    )
-    with _state_partitions(raw.sparkSession, state_partitions):
-        return _trigger(writer, available_now, config.READING_TRIGGER).start()
+    return _start_partials(raw, lambda rows: hourly_partials(rows, tz), profile_path, checkpoint, available_now)
+
+
+def compact_hourly_profile(spark: SparkSession, profile_path: str) -> None:
+    """Merge the stored batches, so that readers open fewer files."""
+    partials.compact(spark, profile_path, HOURLY_PROFILE_SCHEMA, _add_up_hours)
 
 
 def read_hourly_profile(spark: SparkSession, profile_path: str) -> DataFrame:
-    latest = latest_revision(spark, profile_path, HOURLY_PROFILE_SCHEMA, ["day", "hour", "sensor_id"], HOURLY_VALUES)
-    return latest.select(
-        "day",
-        "hour",
-        "sensor_id",
-        "total_vehicles",
-        (F.col("speed_sum").cast("double") / F.col("n")).alias("avg_hourly_speed"),
-    )
+    sums = _add_up_hours(partials.read_partials(spark, profile_path, HOURLY_PROFILE_SCHEMA))
+    mean = F.col("speed_sum").cast("double") / F.col("n")
+    return sums.select("day", "hour", "sensor_id", "total_vehicles", mean.alias("avg_hourly_speed"))
+
+
+# Live windows and late readings ---------------------------------------------------
+
+
+def is_late(window_minutes: int = config.WINDOW_MINUTES, lateness_minutes: int = config.WATERMARK_MINUTES) -> Column:
+    """The message reached the broker too long after its window's end; sensor clocks play no part."""
+    end = F.unix_micros(congestion.window_start(F.col("event_time"), window_minutes)) + window_minutes * MICROS_PER_MINUTE
+    return F.unix_micros("ingested_at") > end + lateness_minutes * MICROS_PER_MINUTE
+
+
+def _add_up_windows(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("sensor_id", "window_start").agg(F.sum("live_vehicle_count").cast("long").alias("live_vehicle_count"))
+
+
+def start_late_reading_feed(
+    raw: DataFrame, feed_path: str, windows_path: str, checkpoint: str, available_now: bool = False, lateness_minutes: int = config.WATERMARK_MINUTES
+) -> StreamingQuery:
+    """Add every accepted message to its live five-minute window or, if it comes too late for that, to a feed.
+
+    What is late depends on the message alone, so micro-batches, stops and restarts
+    change nothing, and a fast sensor clock closes no window early.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = ingest.accepted(ingest.conform_messages(batch)).select(*LATE_READING_SCHEMA.names[:-1])
+        rows = rows.withColumn("window_start", congestion.window_start(F.col("event_time"))).withColumn("late", is_late(lateness_minutes=lateness_minutes)).persist()
+        try:
+            logs.append_new_rows(batch.sparkSession, rows.where("late").drop("late"), feed_path, logs.MESSAGE_KEY)
+            live = rows.where("not late").withColumnRenamed("vehicle_count", "live_vehicle_count")
+            partials.store_partial(_add_up_windows(live), windows_path, batch_id)
+        finally:
+            rows.unpersist()
+
+    writer = raw.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, config.READING_TRIGGER).start()
+
+
+def read_live_windows(spark: SparkSession, windows_path: str) -> DataFrame:
+    """(sensor_id, window_start, live_vehicle_count) of every live window."""
+    return _add_up_windows(partials.read_partials(spark, windows_path, LIVE_WINDOW_SCHEMA))
+
+
+def read_late_readings(spark: SparkSession, feed_path: str, windows_path: str) -> DataFrame:
+    """The feed, each late reading with the vehicles that its live window had counted without it."""
+    feed = logs.read_stored(spark, feed_path, LATE_READING_SCHEMA)
+    counted = feed.join(read_live_windows(spark, windows_path), ["sensor_id", "window_start"], "left")
+    return counted.select(*LATE_READING_SCHEMA.names, F.coalesce("live_vehicle_count", F.lit(0)).alias("live_vehicle_count"))
+
+
+# Congestion windows ----------------------------------------------------------------
 
 
 def congestion_window_updates(

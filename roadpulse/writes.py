@@ -277,9 +277,7 @@ def stream_alert_publish(spark: SparkSession, base: str, out_dir: str | None = N
 def stream_live_status(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Keep live status from the raw stream; return the current status table."""
     out = _out(spark, out_dir, "stream-live")
-    q = streams.start_live_status(
-        _topic_stream(spark, base), f"{out}/status", f"{out}/checkpoint", True, state_partitions=_cores(spark)
-    )
+    q = streams.start_live_status(_topic_stream(spark, base), f"{out}/status", f"{out}/checkpoint", True)
     q.awaitTermination()
     return streams.read_live_status(spark, f"{out}/status")
 
@@ -287,9 +285,7 @@ def stream_live_status(spark: SparkSession, base: str, out_dir: str | None = Non
 def stream_hourly_profile(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Keep the hourly profile from the raw stream; return the current table."""
     out = _out(spark, out_dir, "stream-hourly")
-    q = streams.start_hourly_profile(
-        _topic_stream(spark, base), f"{out}/hourly", f"{out}/checkpoint", True, state_partitions=_cores(spark)
-    )
+    q = streams.start_hourly_profile(_topic_stream(spark, base), f"{out}/hourly", f"{out}/checkpoint", True)
     q.awaitTermination()
     return streams.read_hourly_profile(spark, f"{out}/hourly")
 
@@ -304,6 +300,14 @@ def stream_congestion_windows(spark: SparkSession, base: str, out_dir: str | Non
     return streams.read_congestion_windows(spark, f"{out}/windows")
 
 
+def late_reading_feed(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the raw topic into live windows, readings that come too late for them into a feed; return the feed."""
+    out = _out(spark, out_dir, "late-readings")
+    q = streams.start_late_reading_feed(_topic_stream(spark, base), f"{out}/late", f"{out}/windows", f"{out}/checkpoint", True)
+    q.awaitTermination()
+    return streams.read_late_readings(spark, f"{out}/late", f"{out}/windows")
+
+
 def corrected_window_log(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Stream the raw topic into the window log, correct the windows that missed late readings; return the latest revisions."""
     out = _out(spark, out_dir, "window-log")

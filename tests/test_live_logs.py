@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadpulse import writes
-from roadpulse.operators import congestion
+from roadpulse.operators import analytics, congestion, ingest
 from roadpulse.plans import logs, windows
 from roadpulse.schemas import CONGESTION_WINDOWS_COLUMNS, RAW_TOPIC_SCHEMA
 from roadpulse.streaming import jobs as streams
@@ -122,9 +122,54 @@ def test_a_purged_day_stays_away_while_the_stream_goes_on(spark):
     assert logs.read_quarantine(spark, f"{work}/bad").count() == 1
 
 
+def test_running_results_survive_restarts_and_compaction(spark):
+    work = tempfile.mkdtemp(prefix="partials-")
+
+    def step(number: int, values: list[bytes]) -> None:
+        """Run both streams over one more file, the last batch twice, and compare them with the whole topic in batch."""
+        topic_file(f"{work}/topic", number, values)
+        for _ in range(2):
+            source = streams.file_source(spark, f"{work}/topic", max_files_per_trigger=1)
+            streams.start_live_status(source, f"{work}/status", f"{work}/c1", True).awaitTermination()
+            streams.start_hourly_profile(source, f"{work}/hours", f"{work}/c2", True).awaitTermination()
+            forget_last_commit(f"{work}/c1"), forget_last_commit(f"{work}/c2")
+        rows = ingest.accepted(ingest.conform_messages(spark.read.schema(RAW_TOPIC_SCHEMA).parquet(f"{work}/topic")))
+        latest = streams.latest_readings(rows).select(*streams.analytics.status_columns()).collect()
+        hours = analytics.hourly_profile_all_days(rows).collect()
+        assert set(streams.read_live_status(spark, f"{work}/status").collect()) == set(latest)
+        assert set(streams.read_hourly_profile(spark, f"{work}/hours").collect()) == set(hours)
+
+    # Made up: the second file is older than the first, and every file repeats a message.
+    for i, hour in enumerate(["12", "06", "13", "13"]):
+        step(i, [message("A", f"2026-05-09T{hour}:00:00Z", i, 30 + i), message("A", f"2026-05-09T{hour}:00:00Z", i, 30 + i), message(f"B{i}")])
+        if i in (1, 3):
+            streams.compact_live_status(spark, f"{work}/status")
+            streams.compact_hourly_profile(spark, f"{work}/hours")
+            assert os.path.exists(f"{work}/hours/snapshots/upto={i - 1}/_SUCCESS")
+    step(4, [message("A", "2026-05-09T14:00:00Z", 9, 9)])
+
+
+def test_late_readings_go_to_a_feed(spark):
+    work = tempfile.mkdtemp(prefix="late-feed-")
+    # Made up: the broker's clock says 06:31 throughout; the window of 06:15 has been over for eleven minutes, that of 06:16 is the same.
+    live, late, edge, ahead = (f"2026-05-09T{t}+00:00" for t in ("06:20:00", "06:14:59.999999", "06:16:00", "09:00:00"))
+    topic_file(f"{work}/topic", 0, [message("A", ahead, 1), message("A", live, 2), message("A", late, 4), b"broken"])
+    topic_file(f"{work}/topic", 1, [message("A", late, 8), message("A", late, 8), message("A", edge, 16), message("B", live, 32)])
+    for _ in range(2):
+        source = streams.file_source(spark, f"{work}/topic", max_files_per_trigger=1)
+        streams.start_late_reading_feed(source, f"{work}/late", f"{work}/windows", f"{work}/chk", True).awaitTermination()
+        feed = streams.read_late_readings(spark, f"{work}/late", f"{work}/windows").orderBy("offset").collect()
+        assert [(r.offset, r.vehicle_count, r.window_start.astimezone(dt.timezone.utc).minute, r.live_vehicle_count) for r in feed] == [
+            (2, 4, 10, 0), (100, 8, 10, 0), (101, 8, 10, 0), (102, 16, 15, 0),
+        ]
+        windows_now = streams.read_live_windows(spark, f"{work}/windows").collect()
+        assert sum(r.live_vehicle_count for r in windows_now) == 1 + 2 + 32 and len(windows_now) == 3
+        forget_last_commit(f"{work}/chk")
+
+
 STREAMS = [
     "stream_reading_log", "stream_critical_alerts", "stream_alert_publish", "stream_live_status", "stream_hourly_profile",
-    "stream_congestion_windows", "corrected_window_log", "live_log_retention",
+    "stream_congestion_windows", "late_reading_feed", "corrected_window_log", "live_log_retention",
 ]
 
 

@@ -61,7 +61,7 @@ def test_live_status_and_profile_match_batch(spark, sf001):
     streams.start_hourly_profile(raw_stream, f"{work}/hourly", f"{work}/chk2", available_now=True).awaitTermination()
     topic = spark.read.parquet(f"{sf001}/traffic_raw.parquet")
     accepted = ingest.accepted(ingest.conform_messages(topic))
-    batch_live = streams.live_status_updates(topic)
+    batch_live = streams.latest_readings(ingest.accepted(ingest.conform_messages(topic)))
     got = streams.read_live_status(spark, f"{work}/status").select("sensor_id", "event_time", "vehicle_count", "avg_speed")
     assert got.exceptAll(batch_live.select("sensor_id", "event_time", "vehicle_count", "avg_speed")).count() == 0
     assert got.count() == accepted.select("sensor_id").distinct().count()
