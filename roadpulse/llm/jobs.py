@@ -89,8 +89,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's probability of being toxic; one fold in five is held out from learning."""
     docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
-    known = docs.where(fold(5) != 0).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity.learn(known, "toxic"), score_col="score")
+    model = toxicity.learn(docs.where(fold(5) != 0), labels, "toxic")
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model, score_col="score")
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

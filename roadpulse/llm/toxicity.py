@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm import bytetext as bt
+from roadpulse.llm.tables import stored
 
 # Letters in a sequence, the bytes it may stretch over, and its weight for each byte between them.
 LETTERS, SPAN, DECAY = 4, 6, 0.6
@@ -33,14 +34,18 @@ SYMBOLS = 32
 SYMBOL = np.zeros(256, np.int32)
 SYMBOL[97:123] = SYMBOL[65:91] = np.arange(1, 27)
 SYMBOL[128:192] = 27 + np.arange(64) % 5
+# Where the later letters of a sequence may stand after its first, and what such a sequence weighs.
+GAPS = [(places, DECAY ** (places[-1] + 1 - LETTERS)) for places in combinations(range(1, SPAN), LETTERS - 1)]
 STOP = np.isin(np.arange(256), list(b".!?\n"))
 
 # A sentence ends at a stop or after so many bytes; a longer text than a piece is scored in pieces.
-SENTENCE_BYTES, PIECE_BYTES = 256, 1 << 18
+SENTENCE_BYTES, PIECE_BYTES = 128, 1 << 18
 
 # What is learnt from at most: texts of each label, and their bytes in all.
-SAMPLE_ROWS, SAMPLE_BYTES = 1500, 4_000_000
-LANDMARKS, ROUNDS = 300, 2
+SAMPLE_ROWS, SAMPLE_BYTES = 3000, 7_000_000
+# Sentences of clean texts that the machine is fitted on at most.
+CLEAN_SENTENCES = 30_000
+LANDMARKS, ROUNDS = 300, 4
 
 
 def sentences(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,11 +63,11 @@ def sentences(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 def sequences(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
     """For each way to leave gaps: the code of the sequence that starts at each position, and its weight."""
     n = len(symbols) - SPAN + 1
-    for places in combinations(range(1, SPAN), LETTERS - 1):
+    for places, weight in GAPS:
         code = symbols[:n]
         for k in places:
             code = code * SYMBOLS + symbols[k : k + n]
-        yield code, DECAY ** (places[-1] + 1 - LETTERS)
+        yield code, weight
 
 
 def _no_gap(codes: np.ndarray) -> np.ndarray:
@@ -87,34 +92,42 @@ class Kernel:
         self.place = np.full(SYMBOLS**LETTERS, -1, np.int32)
         self.place[self.codes] = np.arange(shape[0])
 
-    def features(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """One row per sentence, with a last column of ones."""
-        out, width, ends = [np.empty((0, self.axes.shape[1]), np.float32)], len(self.codes), np.append(at, len(symbols))
-        for i in range(0, len(at), 500):
-            part = symbols[ends[i] : ends[min(i + 500, len(at))] + SPAN - 1]
-            own = ends[i : i + 501] - ends[i]
-            sentence = np.repeat(np.arange(len(own) - 1), np.diff(own))
+    def features(self, symbols: np.ndarray, at: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """One row for each of the ``wanted`` sentences, with a last column of ones."""
+        out, width, ends = np.ones((len(wanted), self.axes.shape[1] + 1), np.float32), len(self.codes), np.append(at, len(symbols))
+        for i in range(0, len(wanted), 500):
+            some = wanted[i : i + 500]
+            length = ends[some + 1] - ends[some]
+            sentence = np.repeat(np.arange(len(some)), length)
+            position = np.arange(len(sentence)) + np.repeat(ends[some] - np.cumsum(length) + length, length)
             cells, weights = [], []
-            for code, weight in sequences(part):
-                place = self.place[code[: len(sentence)]]
+            for places, weight in GAPS:
+                code = symbols[position]
+                for k in places:
+                    code = code * SYMBOLS + symbols[np.minimum(position + k, len(symbols) - 1)]
+                place = self.place[code]
                 hit = np.flatnonzero(place >= 0)
                 cells.append(sentence[hit] * width + place[hit])
                 weights.append(np.full(len(hit), weight, np.float32))
-            counts = np.bincount(np.concatenate(cells), np.concatenate(weights), (len(own) - 1) * width)
-            out.append(counts.reshape(-1, width).astype(np.float32) @ self.axes)
-        out = np.concatenate(out)
-        return np.column_stack([out, np.ones(len(out), np.float32)])
+            counts = np.bincount(np.concatenate(cells), np.concatenate(weights), len(some) * width)
+            out[i : i + 500, :-1] = counts.reshape(-1, width).astype(np.float32) @ self.axes
+        return out
 
 
 def _squared_hinge(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The support vector machine with squared losses, by Newton's method; the last column is not penalised."""
     w, penalty = np.zeros(x.shape[1]), np.append(np.ones(x.shape[1] - 1), 1e-6)
     for _ in range(15):
-        loss = 1 - y * (x @ w)
-        a = loss > 0
-        step = np.linalg.solve((x[a] * weights[a, None]).T @ x[a] + np.diag(penalty), penalty * w - x[a].T @ (weights[a] * y[a] * loss[a]))
+        loss = 1 - y * (x @ w.astype(np.float32))
+        short = np.flatnonzero((loss > 0) & (weights > 0))
+        curve, slope = np.diag(penalty), penalty * w
+        for part in np.array_split(short, len(short) // 4096 + 1):
+            rows = x[part].astype(np.float64)
+            curve = curve + (rows * weights[part, None]).T @ rows
+            slope = slope - rows.T @ (weights[part] * y[part] * loss[part])
+        step = np.linalg.solve(curve, slope)
         w = w - step
-        if np.abs(step).max() < 1e-5:
+        if np.abs(step).max() < 1e-4:
             break
     return w
 
@@ -157,19 +170,22 @@ class ToxicityModel:
         worded = np.add.reduceat(symbols, at) > 0
         return _pooled((np.add.reduceat(value, at) + self.bias)[worded], row[worded], len(bounds) - 1)
 
+    def pooled(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """What the sentences of every row say together; long rows are worked on in pieces."""
+        pooled = np.zeros((len(bounds) - 1, 4))
+        pooled[:, 1] = -1
+        pieces = np.unique(np.concatenate([bounds, *[np.arange(a, b, PIECE_BYTES) for a, b in zip(bounds, bounds[1:]) if b - a > PIECE_BYTES]]))
+        for i, j in bt.slices(pieces, PIECE_BYTES):
+            found = self._pool(data[pieces[i] : pieces[j]], pieces[i : j + 1] - pieces[i])
+            row = np.searchsorted(bounds, pieces[i:j], "right") - 1
+            np.add.at(pooled, (row[:, None], [0, 2, 3]), found[:, [0, 2, 3]])
+            np.maximum.at(pooled[:, 1], row, found[:, 1])
+        return pooled
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic; null counts as empty."""
         data, bounds = bt.utf8(texts)
-        n = len(bounds) - 1
-        pooled = np.zeros((n, 4))
-        pooled[:, 1] = -1
-        if self.table is not None and n:
-            pieces = np.unique(np.concatenate([bounds, *[np.arange(a, b, PIECE_BYTES) for a, b in zip(bounds, bounds[1:]) if b - a > PIECE_BYTES]]))
-            for i, j in bt.slices(pieces, PIECE_BYTES):
-                found = self._pool(data[pieces[i] : pieces[j]], pieces[i : j + 1] - pieces[i])
-                row = np.searchsorted(bounds, pieces[i:j], "right") - 1
-                np.add.at(pooled, (row[:, None], [0, 2, 3]), found[:, [0, 2, 3]])
-                np.maximum.at(pooled[:, 1], row, found[:, 1])
+        pooled = np.tile([0.0, -1, 0, 0], (len(bounds) - 1, 1)) if self.table is None else self.pooled(data, bounds)
         return 1 / (1 + np.exp(-np.clip(_described(pooled) @ self.weights, -30, 30)))
 
 
@@ -192,44 +208,50 @@ def fit(texts: list[str], toxic: np.ndarray, weights: np.ndarray, landmarks: int
         share = (np.sum(weights * toxic) + 1) / (np.sum(weights) + 2)
         return ToxicityModel(None, 0.0, np.array([0, 0, 0, 0, np.log(share / (1 - share))]))
     kernel = Kernel(words)
-    symbols, at, row = sentences(*bt.utf8(pa.array(texts, pa.large_string())))
-    worded = np.add.reduceat(symbols, at) > 0
-    x, row = kernel.features(symbols, at)[worded], row[worded]
+    data, bounds = bt.utf8(pa.array(texts, pa.large_string()))
+    symbols, at, row = sentences(data, bounds)
     of_toxic = toxic[row] == 1
+    fitted = (np.add.reduceat(symbols, at) > 0) & (of_toxic | (np.random.default_rng(1).random(len(at)) < CLEAN_SENTENCES / max(1, (~of_toxic).sum())))
+    x, row, of_toxic = kernel.features(symbols, at, np.flatnonzero(fitted)), row[fitted], of_toxic[fitted]
     used = of_toxic
     for _ in range(ROUNDS):
-        learnt = used | ~of_toxic
-        w = _squared_hinge(x[learnt], np.where(of_toxic, 1.0, -1.0)[learnt], np.where(of_toxic, 1000 / used.sum(), 2000 / max(1, (~of_toxic).sum()))[learnt])
+        each = np.where(used, 1000 / used.sum(), np.where(of_toxic, 0, 2000 / max(1, (~of_toxic).sum())))
+        w = _squared_hinge(x, np.where(of_toxic, 1.0, -1.0), each)
         value = x @ w
         most = np.full(len(texts), -np.inf)
         np.maximum.at(most, row, value)
         used = of_toxic & ((value > 0) | (value == most[row]))
     table = np.zeros(SYMBOLS**LETTERS, np.float32)
     table[kernel.codes] = kernel.axes @ w[:-1]
-    return ToxicityModel(table, float(w[-1]), _logistic(_described(_pooled(value, row, len(texts))), toxic, weights / weights.mean()))
+    model = ToxicityModel(table, float(w[-1]), np.zeros(5))
+    return replace(model, weights=_logistic(_described(model.pooled(data, bounds)), toxic, weights / weights.mean()))
 
 
 def learn(
-    labelled: DataFrame, label_col: str, text_col: str = "text", sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES
+    docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text",
+    sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES,
 ) -> ToxicityModel:
-    """Learn from rows labelled 0 or 1; others are left out.
+    """Learn from the texts in ``docs`` that ``labels`` (by id) mark 0 or 1; others are left out.
 
     At most ``sample_rows`` whole texts of each label are learnt from, and at most
     half of ``sample_bytes`` per label; copies of a text count once, with its
     greatest label. Texts are chosen by a hash of their content. Without texts of
     both labels the model is a constant.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("y"))
-    each = rows.groupBy(F.xxhash64("text").alias("h")).agg(F.max("y").alias("y"), F.max(F.octet_length("text")).alias("bytes"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    hashed = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("h"), F.octet_length(text).alias("bytes"))
+    marks = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("y"))
+    # Texts stay where they are until the few to learn from are known.
+    each = hashed.drop("text").join(marks, "id").groupBy("h").agg(F.max("y").alias("y"), F.max("bytes").alias("bytes"), F.min("id").alias("id"))
+    each = stored(each, "labelled-texts")
     counts = {r.y: r["count"] for r in each.groupBy("y").count().collect()}
     chosen = []
     for y in sorted(counts):
         some = each.where(F.col("y") == y).orderBy("h").limit(sample_rows).toPandas()
         some = some[some.bytes.cumsum() <= sample_bytes // 2]
-        chosen += [(int(h), y, counts[y] / len(some)) for h in some.h]
-    spark = labelled.sparkSession
-    wanted = spark.createDataFrame(chosen, "h long, y int, weight double")
-    sample = rows.select("text", F.xxhash64("text").alias("h")).join(F.broadcast(wanted), "h").dropDuplicates(["h"]).orderBy("h").toPandas()
+        chosen += [(int(h), i, y, counts[y] / len(some)) for h, i in zip(some.h, some.id.tolist())]
+    wanted = docs.sparkSession.createDataFrame(chosen, f"h long, id {dict(each.dtypes)['id']}, y int, weight double")
+    sample = hashed.join(F.broadcast(wanted), ["id", "h"]).dropDuplicates(["h"]).orderBy("h").toPandas()
     return fit(list(sample.text), sample.y.to_numpy(), sample.weight.to_numpy())
 
 

@@ -31,7 +31,8 @@ def texts(n: int, seed: int) -> list[tuple[int, str, int]]:
 def model(spark):
     # Half of the rows are copies of one text; they must not crowd out the others.
     rows = texts(400, 1) + [(1000 + i, "the road was calm", 0) for i in range(400)] + [(3000, None, 0), (3001, "", None), (3002, "nitwit", 5)]
-    return toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), "toxic")
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return toxicity.learn(table.drop("toxic"), table.drop("text"), "toxic")
 
 
 def test_held_out_texts(spark, model):
@@ -73,7 +74,7 @@ def test_features_give_the_string_kernel():
     landmarks, strings = ["nitwit", "blockhead", "bridge"], ["a nit-wit", "block head", "bridge bridges", "calm"]
     kernel = toxicity.Kernel(landmarks)
     symbols, at, _ = toxicity.sentences(*toxicity.bt.utf8(pa.array(strings + landmarks)))
-    x = kernel.features(symbols, at)[:, :-1]
+    x = kernel.features(symbols, at, np.arange(len(at)))[:, :-1]
     # Landmarks have length one only after scaling by their own norm.
     norms = np.array([brute_kernel(w, w) for w in landmarks])
     exact = np.array([[brute_kernel(s, w) for w in landmarks] for s in strings])
@@ -83,5 +84,5 @@ def test_features_give_the_string_kernel():
 def test_without_both_labels_the_model_is_a_constant(spark):
     rows = spark.createDataFrame([(1, "nitwit", 1), (2, "blockhead", 1)], "doc_id long, text string, toxic int")
     for table in (rows, rows.limit(0)):
-        scores = toxicity.learn(table, "toxic").score(pa.array(["calm", None, "nitwit"]))
+        scores = toxicity.learn(table.drop("toxic"), table.drop("text"), "toxic").score(pa.array(["calm", None, "nitwit"]))
         assert len(set(scores)) == 1 and 0 < scores[0] < 1
