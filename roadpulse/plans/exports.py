@@ -18,13 +18,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse import config
 from roadpulse.functions.clock import as_date, format_instant, rows_of_day
-from roadpulse.operators.ordinal import with_ordinal
 
 CSV_OPTIONS = {
     "header": "true",
@@ -125,18 +124,23 @@ def write_csv(ordered: DataFrame, path: str, single_file: bool = True) -> str:
 def read_csv_lines(spark: SparkSession, path: str, columns: list[str], line_col: str = "line") -> DataFrame:
     """A written report back as text fields, numbered 1, 2, ... in file order.
 
-    Multi-line reading keeps each file whole in one partition (a quoted field
-    may hold a line break), so rows come back in file order; part files are
-    numbered in name order. A quoted empty field is an empty string, one without
+    Multi-line reading keeps each file whole in one task (a quoted field may hold a
+    line break), so its rows come in file order; one task may read several files, in
+    any order. Rows are therefore numbered within their file, after all lines of the
+    part files before it by name. A quoted empty field is an empty string, one without
     quotes is null.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     # The reader makes null of both, unless quoted empty fields get a mark of their own.
     read = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("emptyValue", QUOTED_EMPTY)
     df = read.csv(path).select(*[F.when(F.col(c) == QUOTED_EMPTY, "").otherwise(F.col(c)).alias(c) for c in columns])
-    df = df.withColumn("_file", F.input_file_name())
-    numbered = with_ordinal(df, line_col, checkpoint=False, partition_order="_file")
-    return numbered.select(F.col(line_col).cast("int").alias(line_col), *columns)
+    df = df.withColumn("_file", F.input_file_name()).withColumn("_row", F.monotonically_increasing_id())
+    # One row per file.
+    files = df.groupBy("_file").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = F.sum("_lines").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
+    starts = files.select("_file", (F.coalesce(before, F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    numbered = df.join(F.broadcast(starts), "_file")
+    return numbered.select((F.col("_row") + F.col("_shift")).cast("int").alias(line_col), *columns)
 
 
 def daily_table_report(

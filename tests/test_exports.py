@@ -9,6 +9,8 @@ import io
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from roadpulse.plans import exports
 from tests.builders import UTC, WINDOWS_DDL, local, readings
 
@@ -148,3 +150,12 @@ def test_an_empty_text_is_not_read_back_as_null(spark, tmp_path):
     rows = spark.createDataFrame([("", "x"), (None, "y"), (" ", "")], "a string, b string")
     path = exports.write_csv(rows.orderBy("b"), f"{tmp_path}/r.csv")
     assert {(r.a, r.b) for r in exports.read_csv_lines(spark, path, ["a", "b"]).collect()} == {("", "x"), (None, "y"), (" ", "")}
+
+
+def test_lines_are_numbered_over_many_part_files(spark):
+    path = tempfile.mkdtemp(prefix="parts-") + "/report.csv"
+    # Made up: part files of very different sizes, which a task then reads in another order than they are named.
+    rows = spark.range(4000, numPartitions=1).selectExpr("cast(id as string) id", "repeat('x', cast(if(id < 50, 1, id % 97) as int)) text")
+    exports.write_csv(rows.repartitionByRange(13, F.col("id").cast("int")).sortWithinPartitions(F.col("id").cast("int")), path, single_file=False)
+    back = exports.read_csv_lines(spark, path, ["id", "text"])
+    assert sorted((r.line, int(r.id)) for r in back.collect()) == [(i + 1, i) for i in range(4000)]
