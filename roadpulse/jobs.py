@@ -182,6 +182,11 @@ def volume_forecast(spark: SparkSession, base: str, day=FORECAST_DAY, tz: str =
     return forecast.volume_forecast(tables.sensor_readings(spark, base), day, tz)
 
 
+def deployment_bias_audit(spark: SparkSession, base: str, threshold: Decimal = config.DEPLOY_AT_LEAST, tz: str = config.ZONE) -> DataFrame:
+    """How often each junction is flagged for police although its traffic is no slower than usual there."""
+    return analytics.deployment_bias_audit(deployment_ranking_daily(spark, base, threshold, tz))
+
+
 # Messages ------------------------------------------------------------------
 
 

@@ -252,6 +252,22 @@ def deployment_ranking_daily(
     return _ranking(readings, alerts, tz, Decimal(threshold), by_day=True)
 
 
+def deployment_bias_audit(ranking: DataFrame) -> DataFrame:
+    """Per junction of the daily ranking: how often it is flagged although its traffic is no slower than usual there.
+
+    ``usual_speed_kmh`` is the median of the junction's ranked peak-hour speeds. The
+    window sees one row per junction and day.
+    """
+    usual = F.median("peak_avg_speed_kmh").over(Window.partitionBy("junction")).cast("decimal(6,2)")
+    flagged = F.col("action") == config.ACTION_DEPLOY
+    rows = ranking.withColumn("usual_speed_kmh", usual)
+    return rows.groupBy("junction", "usual_speed_kmh").agg(
+        F.count("*").alias("ranked_days"),
+        F.count_if(flagged).alias("deploy_days"),
+        F.count_if(flagged & (F.col("peak_avg_speed_kmh") >= F.col("usual_speed_kmh"))).alias("ordinary_deploy_days"),
+    ).select("junction", "ranked_days", "deploy_days", "usual_speed_kmh", "ordinary_deploy_days")
+
+
 def recent_alerts(alerts: DataFrame, k: int = config.RECENT_ALERTS) -> DataFrame:
     """The ``k`` newest alerts (event_time, then id, descending), numbered from 1.
 

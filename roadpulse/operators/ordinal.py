@@ -69,6 +69,7 @@ def exact_median(df: DataFrame, group: str, value: str, tiebreak: str) -> DataFr
     bounds = numbered.groupBy(group).agg(F.min("_ord").alias("_first"), F.count(F.lit(1)).alias("_n"))
     lo = F.col("_first") + F.floor((F.col("_n") - 1) / 2).cast("long")
     hi = F.col("_first") + F.floor(F.col("_n") / 2).cast("long")
-    middle = bounds.select(group, lo.alias("_lo"), hi.alias("_hi"))
-    picked = numbered.join(middle, on=group).where((F.col("_ord") == F.col("_lo")) | (F.col("_ord") == F.col("_hi")))
-    return picked.groupBy(group).agg(F.avg(F.col(value).cast("double")).alias("median"))
+    # One or two positions per group. The join is on the position, which is unique, so
+    # the rows of a large group are never brought together.
+    middle = bounds.select(F.explode(F.array_distinct(F.array(lo, hi))).alias("_ord"))
+    return numbered.join(middle, "_ord").groupBy(group).agg(F.avg(F.col(value).cast("double")).alias("median"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from roadpulse.operators import analytics
+from roadpulse import jobs
+from roadpulse.operators import analytics, reference_sql
 from tests.builders import alerts, local, readings
+from tests.oracle import compare, duck
 
 DAY = dt.date(2026, 5, 9)
 
@@ -142,3 +144,23 @@ def test_latest_by_matches_struct_ordering(spark):
     got = latest_by(df, ["g"], "t", "id", ["v"]).select("g", "t", "id", "v")
     expected = df.groupBy("g").agg(F.max(F.struct("t", "id", "v")).alias("r")).select("g", "r.t", "r.id", "r.v")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_bias_audit_by_hand(spark):
+    # Made up: A's usual speed lies between its two middle days; B is ranked once.
+    days = [("A", "10.0", "DEPLOY POLICE"), ("A", "10.1", "MONITOR"), ("A", "10.2", "DEPLOY POLICE"), ("A", "30.0", "DEPLOY POLICE"), ("B", "5.0", "DEPLOY POLICE")]
+    ranking = spark.createDataFrame([(j, Decimal(v), a) for j, v, a in days], "junction string, peak_avg_speed_kmh decimal(5,1), action string")
+    out = sorted(map(tuple, analytics.deployment_bias_audit(ranking).collect()))
+    assert out == [("A", 4, 3, Decimal("10.15"), 2), ("B", 1, 1, Decimal("5.00"), 1)]
+
+
+def test_bias_audit_equals_sql(spark, sf001):
+    sql = f"""
+        WITH ranked AS ({reference_sql("deployment_ranking_daily").rstrip().rstrip(";")}),
+        usual AS (SELECT junction, median(peak_avg_speed_kmh::DOUBLE) AS speed FROM ranked GROUP BY junction)
+        SELECT junction, count(*) AS ranked_days, count(*) FILTER (action = 'DEPLOY POLICE') AS deploy_days,
+            round(any_value(speed), 2)::DECIMAL(6, 2) AS usual_speed_kmh,
+            count(*) FILTER (action = 'DEPLOY POLICE' AND peak_avg_speed_kmh >= round(speed, 2)::DECIMAL(6, 2)) AS ordinary_deploy_days
+        FROM ranked JOIN usual USING (junction) GROUP BY junction"""
+    diff = compare(jobs.deployment_bias_audit(spark, sf001), duck(sf001), sql)
+    assert diff is None, diff
