@@ -9,7 +9,8 @@ sensor id.
 
 ``single_file=True`` (the default) writes the day as one CSV file: the global
 sort runs in all tasks and is kept, then one task streams the sorted
-partitions into the file in order. ``single_file=False`` writes ordered part files in parallel instead
+partitions into the file in order. It lies in a folder of the same name, which Spark
+reads as one table. ``single_file=False`` writes ordered part files in parallel instead
 (each with its own header), for days too large for one writer.
 """
 
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 
 from roadpulse import config
 from roadpulse.functions.clock import as_date, format_instant, rows_of_day
+from roadpulse.plans.logs import list_folder, rename
 
 CSV_OPTIONS = {
     "header": "true",
@@ -118,9 +120,16 @@ def write_csv(ordered: DataFrame, path: str, single_file: bool = True) -> str:
         sorted_rows.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     finally:
         sorted_rows.unpersist()
+    _name_single_file(ordered.sparkSession, path)
     return path
 
 
+def _name_single_file(spark: SparkSession, path: str) -> None:
+    """Give the one part file just written to the folder ``path`` the folder's own name."""
+    [part] = [name for name in list_folder(spark, path) if name.startswith("part-")]
+    rename(spark, f"{path}/{part}", f"{path}/{path.rstrip('/').rsplit('/', 1)[-1]}")
+
+
 def read_csv_lines(spark: SparkSession, path: str, columns: list[str], line_col: str = "line") -> DataFrame:
     """A written report back as text fields, numbered 1, 2, ... in file order.
 

@@ -47,6 +47,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    fs, hpath = _file_system(spark, path)
+    if not fs.rename(hpath, _file_system(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
     """A table that a job keeps at ``path``; one that nothing was written to yet is empty."""
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)

@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 import glob
 import io
+import os
 import tempfile
 from decimal import Decimal
 
@@ -18,7 +19,7 @@ DAY = dt.date(2026, 5, 9)
 
 
 def _file_text(path):
-    parts = sorted(glob.glob(f"{path}/part-*.csv"))
+    parts = sorted(glob.glob(f"{path}/*.csv"))
     assert len(parts) == 1
     with open(parts[0], newline="") as f:
         return f.read()
@@ -38,6 +39,7 @@ def test_readings_report_file(spark):
         ],
     )
     path = exports.daily_table_report(spark, r, "sensor_readings", DAY, out)
+    assert [os.path.basename(f) for f in glob.glob(f"{path}/*.csv")] == [f"sensor_readings_{DAY}.csv"]
     rows = list(csv.reader(io.StringIO(_file_text(path))))
     assert rows[0] == ["id", "sensor_id", "event_time", "processing_time", "vehicle_count", "avg_speed", "ingested_at"]
     assert [x[1] for x in rows[1:]] == ['J2 "B"', "J3 ", "J1, A"]
