@@ -9,7 +9,9 @@
    get signatures as good as long ones.
 3. Bands of the signature are bucket keys. Each set in a bucket is compared with
    the bucket's smallest member only: a star, so pairs grow with rows and not
-   with the square of a bucket.
+   with the square of a bucket. Buckets that still hold several components get
+   further centres, which only the sets of other components meet, so a large
+   family comes together before any of its sets are paired.
 4. Where a bucket still holds sets of several components afterwards, its sets are
    compared by their rarest shingles: two sets at or above the threshold always
    share one of them, so no link is lost. Parities of each set's shingles bound
@@ -36,6 +38,8 @@ BANDS = 32
 BINS = ROWS_PER_BAND * BANDS
 # Counters that order shingles by rarity.
 SLOTS = 1 << 20
+# Most further centres of a bucket.
+TURNS = 3
 # Words of 64 bits in a set's parities.
 PARITIES = 8
 
@@ -157,7 +161,9 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts += np.bincount((_set_rows(batch)[0] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
     used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+    for at in range(0, len(used), 1 << 15):
+        some = used[at : at + (1 << 15)]
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["slot", "n"])
 
 
 def _parities(s: np.ndarray) -> np.ndarray:
@@ -227,6 +233,23 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(common * 100 >= union * percent).select("a", "b")
 
 
+def _split(shared: DataFrame, parts: DataFrame) -> DataFrame:
+    """(bucket, k, component) of the buckets in ``shared`` that hold several components."""
+    named = shared.select("bucket", "k").join(parts, "k", "left").withColumn("component", F.coalesce("component", "k"))
+    mixed = named.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("bucket")
+    return stored(named.join(mixed, "bucket"), "split-buckets")
+
+
+def _next_stars(split: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of each bucket's centre of this turn and the bucket's sets in other components.
+
+    One order of all sets picks the centres, so the buckets of a family share few of them.
+    """
+    centre = F.min(F.struct(F.xxhash64("k", F.lit(turn)), F.col("k").alias("a"), F.col("component").alias("c_a"))).alias("centre")
+    pairs = split.join(split.groupBy("bucket").agg(centre).select("bucket", "centre.a", "centre.c_a"), "bucket").where("component != c_a")
+    return pairs.select(F.least("a", "k").alias("a"), F.greatest("a", "k").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Components of texts linked at a Jaccard similarity of at least ``percent`` / 100.
 
@@ -255,11 +278,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stars = shared.where("k != a").select("a", F.col("k").alias("b")).distinct()
     links = stored(_confirmed(stars, full, percent), "links")
     parts = connected_components(links).withColumnRenamed("node", "k")
-    # Buckets that the stars did not join into one component: compare across components.
-    named = shared.select("bucket", "k").join(parts, "k", "left").withColumn("component", F.coalesce("component", "k"))
-    split = named.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("bucket")
-    rest = named.join(split, "bucket").select("k", "component").distinct()
-    across = _pairs_across(stored(rest.join(full, "k"), "split-buckets"), percent)
+    split = _split(shared, parts)
+    for turn in range(TURNS):
+        new = stored(_confirmed(_next_stars(split, turn), full, percent), "links")
+        if new.isEmpty():
+            break
+        links = links.union(new)
+        parts = connected_components(links).withColumnRenamed("node", "k")
+        split = _split(split, parts)
+    # What no centre joined is compared across components.
+    rest = split.select("k", "component").distinct()
+    across = _pairs_across(stored(rest.join(full, "k"), "split-sets"), percent)
     more = stored(_confirmed(across, full, percent), "more-links")
     if not more.isEmpty():
         parts = connected_components(links.union(more)).withColumnRenamed("node", "k")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from roadpulse.llm import near_duplicates as near_duplicates_module
 from roadpulse.llm.near_duplicates import near_duplicates
 
 SCHEMA = "doc_id long, text string, n string"
@@ -54,6 +55,29 @@ def test_equals_all_pairs_on_families_of_edited_texts(spark):
         assert found(spark, rows, width, percent) == all_pairs(rows, width, percent)
 
 
+def test_a_large_family_of_edited_texts_gives_few_pairs(spark, monkeypatch):
+    rng = random.Random(11)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    base = rng.choices(vocabulary, k=130)
+    rows = []
+    for i in range(600):
+        text = list(base)
+        for _ in range(2):
+            text[rng.randrange(130)] = rng.choice(vocabulary)
+        rows.append((i, " ".join(text)))
+    compared = []
+    across = near_duplicates_module._pairs_across
+
+    def counted(members, percent):
+        pairs = across(members, percent)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates_module, "_pairs_across", counted)
+    assert found(spark, rows, 3, 85) == all_pairs(rows, 3, 85)
+    assert sum(compared) < len(rows)
+
+
 def test_repeated_and_null_ids_and_an_empty_table(spark):
     docs = spark.createDataFrame([(2, "a b c d e f", ""), (2, "g h i j k l", ""), (1, "g h i j k l", ""), (None, "a b c d e f", "")], SCHEMA)
     out = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
