@@ -37,8 +37,11 @@ def words(text: Column) -> Column:
 
 
 def rough_words(text: Column) -> Column:
-    """As ``words``, with letters of every script in lower case: as many words, equal wherever those are."""
-    return _split(F.lower(F.coalesce(text, F.lit(""))))
+    """As ``words``, with letters of every script in lower case: as many words, equal wherever those are.
+
+    The lower case of a capital sigma depends on what follows the word, so both forms count as one.
+    """
+    return _split(F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("ς"), F.lit("σ")))
 
 
 def _with_next(values: Column, step: int, combine) -> Column:

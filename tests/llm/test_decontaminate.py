@@ -42,6 +42,9 @@ def test_equals_a_search_at_every_place(spark):
         source = items[i % 8][1].split(" ")
         start = rng.randrange(len(source))
         docs.append((i, " ,".join(draw(rng.randrange(30)) + source[start : start + rng.randrange(5, 30)] + draw(5))))
+    # Lower-casing a final capital sigma depends on the sign after the word.
+    items.append((30, "ΟΔΟΣ"))
+    docs += [(100, "ΟΔΟΣ ΑΒ"), (101, "ΟΔΟΣ.ΑΒ"), (102, "x ΟΔΟΣ"), (103, "οδος")]
     frame = lambda rows, key: spark.createDataFrame([(i, t, "x") for i, t in rows], f"{key} long, text string, items string")
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in contamination(frame(docs, "doc_id"), frame(items, "item_id")).collect()}
     assert got == every_place(docs, items)
