@@ -123,17 +123,19 @@ class LanguageModel:
 def learn(docs: DataFrame, learn_from: Column, lang_col: str = "lang", text_col: str = "text", sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
     """Trees for each non-null ``lang_col`` value of the rows where ``learn_from`` holds.
 
-    About ``sample_bytes`` of text per language are learnt, or all there is:
+    About ``sample_bytes`` of text per language are learnt, but at least one text, or all there is:
     whole texts chosen by a hash of their content, so rows, order and ids have no
     influence. The number of languages must be small enough for one table.
     """
     rows = docs.where(learn_from).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and length(text) > 0")
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n")).collect()}
+    mark = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    sizes = {r.lang: r for r in rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n"), F.min(mark).alias("least")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], [])
-    share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, sample_bytes / sizes[lang]))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000)
+    # Marks below which a text is learnt; at least one text of each language is.
+    below = {lang: max(r.least + 1.0, 1e6 * min(1.0, sample_bytes / r.n)) for lang, r in sizes.items()}
+    chosen = rows.where(mark < F.element_at(F.create_map(*[F.lit(x) for pair in below.items() for x in pair]), F.col("lang")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -89,3 +89,11 @@ def test_quality_of_held_out_texts(spark):
     assert len(odd) == len(ODD) and all(0 <= r.quality_score <= 1 for r in odd)
     constant = quality.learn(table.limit(0), "label")
     assert {0 <= r.quality_score <= 1 for r in quality.score_quality(table.limit(3), constant).collect()} == {True}
+
+
+def test_every_language_is_learnt_however_long_its_texts(spark):
+    long = [(i, "de", f"der Wagen {i} steht auf der Straße und wartet " * 200) for i in range(3)]
+    short = [(10 + i, "en", f"the car number {i} waits in the street") for i in range(50)]
+    docs = spark.createDataFrame(long + short, "doc_id long, lang string, text string")
+    for size in (1, 100, 1000):
+        assert language.learn(docs, F.lit(True), sample_bytes=size).languages == ["de", "en"]
