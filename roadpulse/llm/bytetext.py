@@ -73,11 +73,15 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _power(name: str, base: int, n: int) -> np.ndarray:
-    if len(_powers.get(name, ())) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
-        steps[0] = 1
-        _powers[name] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[name]
+    """At least ``n`` powers; those that only a text longer than a slice needs are not kept."""
+    if n <= len(_powers.get(name, ())):
+        return _powers[name]
+    steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+    steps[0] = 1
+    made = np.cumprod(steps, dtype=np.uint64)
+    if n <= SLICE_BYTES + 1:
+        _powers[name] = made
+    return made
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
