@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.session import work_dir
+from roadpulse.llm.tables import stored
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -25,10 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Loops (a = b) and repeated edges are allowed; a null end is no node. An
     empty table gives an empty result.
     """
-    work_dir(edges.sparkSession)
-    edges = (
+    edges = stored(
         edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), (F.col("a").isNull() | F.col("b").isNull()).alias("x"))
-        .where("not x and a != b").select("a", "b").distinct().checkpoint()
+        .where("not x and a != b").select("a", "b").distinct(),
+        "component-edges",
     )
     state = _state(edges)
     while True:
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         wide = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = wide.groupBy("a").agg(F.min("b").alias("m"))
         near = wide.join(least, "a").select(F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("e"))
-        edges = near.select("e.a", F.col("e.m").alias("b")).where("a != b").distinct().checkpoint()
+        edges = stored(near.select("e.a", F.col("e.m").alias("b")).where("a != b").distinct(), "component-edges")
         before, state = state, _state(edges)
         if state == before:
             break

@@ -7,16 +7,28 @@ from pyspark.sql import functions as F
 
 from roadpulse.session import new_run_dir
 
+# Frees a query's shuffle files as soon as it ends, not when the driver next collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # A side with more rows than this is joined by shuffling instead of broadcasting.
 BROADCAST_ROWS = 1_000_000
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back, which cuts its lineage."""
-    path = new_run_dir(df.sparkSession, label)
+    """``df`` written once to the shared work folder and read back, which cuts its lineage.
+
+    Its shuffle files are freed, since nothing needs them once it is written.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
     schema = df.schema
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(schema).parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(schema).parquet(path)
 
 
 def with_size_check(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -10,22 +10,29 @@ by their full cosine, and counted in the first block that finds them.
 Equal vectors are one before the join. A crowded grid cell is split by hash, so
 no task holds more than two units of about UNIT vectors; each task reports link
 counts and a spanning forest of its links, never the pairs themselves.
+
+The more vectors, the more tasks each is sent to. So the tasks run in passes, and
+in one pass only about COPIES times as many vectors as there are wait on disk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from roadpulse.llm.components import connected_components
 from roadpulse.llm.tables import stored
 
-BLOCKS, UNIT, TILE = 4, 8_192, 1_024
+BLOCKS, UNIT, TILE = 4, 32_768, 1_024
+# Vectors sent in one pass: so many times the table, but at least PASS_ROWS.
+COPIES, PASS_ROWS = 3, 500_000
 
 
 def _rotation(size: int) -> np.ndarray:
@@ -49,23 +56,32 @@ def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         up = new
 
 
-def _compare(a: np.ndarray, b: np.ndarray, block: int, budget: float, cosine: float) -> np.ndarray | None:
-    """Which rows of ``a`` and ``b`` link and are first found in ``block``; None if none does."""
+def _unit(x: np.ndarray) -> np.ndarray:
+    """The vectors in double precision at length one, rotated."""
+    x = x.astype(np.float64)
+    x = x / np.abs(x).max(1, keepdims=True)
+    return (x / np.linalg.norm(x, axis=1, keepdims=True)) @ _rotation(x.shape[1])
+
+
+def _compare(a: np.ndarray, b: np.ndarray, block: int, budget: float, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Some rows of ``a``, some of ``b``, and which of them link and are first found in ``block``."""
     cuts = _cuts(a.shape[1])
 
     def near(k: int) -> np.ndarray:
         x, y = a[:, cuts[k] : cuts[k + 1]], b[:, cuts[k] : cuts[k + 1]]
         share = budget * (cuts[k + 1] - cuts[k]) / a.shape[1]
-        return (x * x).sum(1)[:, None] + (y * y).sum(1)[None, :] - 2 * (x @ y.T) <= share + 1e-9
+        # The squared distance as one product.
+        left = np.column_stack([-2 * x, (x * x).sum(1), np.ones(len(x))])
+        return left @ np.column_stack([y, np.ones(len(y)), (y * y).sum(1)]).T <= share + 1e-9
 
     found = near(block)
-    if found.any():
+    rows, columns = np.flatnonzero(found.any(1)), np.flatnonzero(found.any(0))
+    found, a, b = found[np.ix_(rows, columns)], a[rows], b[columns]
+    if len(rows):
         found &= a @ b.T >= cosine
-    for k in range(block):
-        if not found.any():
-            return None
+    for k in range(block if found.any() else 0):
         found &= ~near(k)
-    return found if found.any() else None
+    return rows, columns, found
 
 
 def vector_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95) -> DataFrame:
@@ -80,25 +96,27 @@ def vector_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
     """
     spark = vectors.sparkSession
     budget = 2 - 2 * cosine
-    v = F.col(vector_col).cast("array<double>")
+    # Single precision is kept as it is; every comparison is in double precision.
+    single = isinstance(vectors.schema[vector_col].dataType.elementType, FloatType)
+    kind = np.float32 if single else np.float64
+    v = F.col(vector_col).cast("array<float>" if single else "array<double>")
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), v.alias("v"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.coalesce((F.size("v") > 0) & F.forall("v", finite) & F.exists("v", lambda x: x != 0), F.lit(False))
     # The key stands for the exact components (minus zero is zero).
-    keyed = rows.withColumn("k", F.when(usable, F.sha2(F.array_join(F.transform("v", lambda x: F.hex((x + 0.0).cast("string").cast("binary"))), " "), 256)))
-    keyed = stored(keyed, "vectors")
-    distinct = keyed.where("k is not null").groupBy("k").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("v").alias("v"))
+    keyed = rows.withColumn("key", F.when(usable, F.unhex(F.sha2(F.array_join(F.transform("v", lambda x: F.hex((x + F.lit(0).cast("float")).cast("string").cast("binary"))), " "), 256))))
+    distinct = keyed.where("key is not null").groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("v").alias("v"))
+    distinct = stored(distinct.withColumn("k", F.monotonically_increasing_id()), "vectors")
 
     def place(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every vector, rotated, with its grid cell in each block."""
+        """Every vector with its grid cell in each block."""
         for part in parts:
             lengths = part.column("v").value_lengths().to_numpy()
             for size in np.unique(lengths):
                 some = part.filter(pa.array(lengths == size))
-                x = some.column("v").flatten().to_numpy().reshape(-1, size)
-                x = x / np.abs(x).max(1, keepdims=True)
-                x = (x / np.linalg.norm(x, axis=1, keepdims=True)) @ _rotation(int(size))
-                data = pa.array([r.tobytes() for r in x], pa.binary())
+                given = some.column("v").flatten().to_numpy().reshape(-1, size)
+                x = _unit(given)
+                data = pa.array([r.tobytes() for r in given], pa.binary())
                 cuts = _cuts(int(size))
                 for block in range(len(cuts) - 1):
                     width = np.sqrt(budget * (cuts[block + 1] - cuts[block]) / size) * 1.000001 + 1e-6
@@ -107,13 +125,15 @@ def vector_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
                     fill = lambda value: pa.array(np.full(len(x), value, np.int64))
                     yield pa.RecordBatch.from_arrays([some.column("k"), some.column("copies"), data, fill(size), fill(block), pa.array(first), pa.array(second)], ["k", "copies", "x", "size", "block", "p", "q"])
 
-    placed = stored(distinct.select("k", "copies", "v").mapInArrow(place, "k string, copies long, x binary, size long, block long, p long, q long"), "placed")
+    placed = distinct.select("k", "copies", "v").mapInArrow(place, "k long, copies long, x binary, size long, block long, p long, q long")
     cell = ["size", "block", "p", "q"]
     # A cell's units: one table row for each cell that holds a vector.
-    units = placed.groupBy(*cell).agg(F.ceil(F.count("*") / UNIT).alias("units"))
+    units = stored(placed.groupBy(*cell).agg(F.count("*").alias("held"), F.ceil(F.count("*") / UNIT).alias("units")), "vector-cells")
     around = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])).alias("d")
     near = units.select(*cell, "units", around).select("size", "block", (F.col("p") + F.col("d.i")).alias("p"), (F.col("q") + F.col("d.j")).alias("q"), F.col("p").alias("p2"), F.col("q").alias("q2"), F.col("units").alias("units2"))
-    tasks = near.join(units, cell).groupBy(*cell, "units").agg(F.collect_list(F.struct("p2", "q2", "units2")).alias("near"))
+    tasks = stored(near.join(units, cell).groupBy(*cell, "units", "held").agg(F.collect_list(F.struct("p2", "q2", "units2")).alias("near"), F.sum("units2").alias("sent")), "vector-tasks")
+    copies = tasks.agg(F.sum(F.col("held") * F.col("sent"))).first()[0] or 0
+    passes = max(1, -(-copies // max(PASS_ROWS, COPIES * distinct.count())))
     own = F.struct(F.col("p"), F.col("q"), F.pmod(F.xxhash64("k"), F.col("units")).alias("u"))
     others = F.flatten(F.transform("near", lambda n: F.transform(F.sequence(F.lit(0), n["units2"] - 1), lambda u: F.struct(n["p2"].alias("p"), n["q2"].alias("q"), u.cast("long").alias("u")))))
     sent = placed.join(tasks, cell).select("k", "copies", "x", "size", "block", own.alias("own"), F.explode(others).alias("other"))
@@ -123,7 +143,7 @@ def vector_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
         """Within one pair of units: each vector's links, and edges that join what is linked."""
         size, block = int(group["size"].iloc[0]), int(group.block.iloc[0])
         same = group.one.iloc[0] == group.two.iloc[0]
-        x = np.frombuffer(b"".join(group.x), np.float64).reshape(-1, size)
+        x = _unit(np.frombuffer(b"".join(group.x), kind).reshape(-1, size))
         key, copies, side = group.k.to_numpy(), group.copies.to_numpy(), group.side.to_numpy(bool)
         left = np.flatnonzero(~side)
         right = left if same else np.flatnonzero(side)
@@ -131,27 +151,32 @@ def vector_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
         for i in range(0, len(left), TILE):
             for j in range(i if same else 0, len(right), TILE):
                 a, b = left[i : i + TILE], right[j : j + TILE]
-                found = _compare(x[a], x[b], block, budget, cosine)
-                if found is None:
-                    continue
+                rows, columns, found = _compare(x[a], x[b], block, budget, cosine)
                 if same and i == j:
-                    found = np.triu(found, 1)
+                    found &= rows[:, None] < columns
+                if not found.any():
+                    continue
+                a, b = a[rows], b[columns]
                 n[a] += found @ copies[b]
                 n[b] += copies[a] @ found
                 up, down = _forest(found)
                 edges += [(key[a[r]], key[a[m]]) for r, m in enumerate(up) if m != r]
                 edges += [(key[b[c]], key[a[m]]) for c, m in enumerate(down) if m < len(a)]
         some = np.flatnonzero(n)
-        e = pd.DataFrame(edges, columns=["k", "to"], dtype=object).drop_duplicates()
-        return pd.concat([pd.DataFrame({"k": key[some], "to": None, "n": n[some]}), e.assign(n=0)], ignore_index=True)
-
-    linked = stored(pairs.groupBy("size", "block", "one", "two").applyInPandas(link, "k string, to string, n long"), "vector-links")
+        e = pd.DataFrame(edges, columns=["k", "to"], dtype="Int64").drop_duplicates()
+        counted = pd.DataFrame({"k": key[some], "to": None, "n": n[some]}).astype({"k": "Int64", "to": "Int64"})
+        return pd.concat([counted, e.assign(n=0)], ignore_index=True)
+
+    group = ["size", "block", "one", "two"]
+    turn = F.pmod(F.xxhash64(*group), F.lit(passes))
+    parts = [stored(pairs.where(turn == i).groupBy(*group).applyInPandas(link, "k long, to long, n long"), "vector-links") for i in range(passes)]
+    linked = reduce(DataFrame.unionAll, parts)
     counts = linked.where("to is null").groupBy("k").agg(F.sum("n").alias("n"))
     parts = connected_components(linked.where("to is not null").select(F.col("k").alias("a"), F.col("to").alias("b"))).withColumnRenamed("node", "k")
-    named = distinct.select("k", "id", "copies").join(parts, "k", "left").withColumn("component", F.coalesce("component", "k"))
+    named = distinct.select("key", "k", "id", "copies").join(parts, "k", "left").withColumn("component", F.coalesce("component", "k"))
     least = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    classes = named.join(least, "component").join(counts, "k", "left").select("k", "component_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    classes = named.join(least, "component").join(counts, "k", "left").select("key", "component_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     component = F.coalesce("component_id", "id")
-    return keyed.select("id", "k").join(classes, "k", "left").select(
+    return keyed.select("id", "key").join(classes, "key", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("id"), component.isNull()).alias("kept")
     )

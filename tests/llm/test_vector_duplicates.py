@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
+import time
+from pathlib import Path
+
 import numpy as np
+from pyspark.sql import functions as F
 
+from roadpulse.llm import vector_duplicates as vector_module
+from roadpulse.llm.tables import stored
 from roadpulse.llm.vector_duplicates import vector_duplicates
 
 
@@ -25,3 +32,27 @@ def test_equals_all_cosines(spark):
     want = {i: (int(linked[i].sum()), int(part[i]), part[i] == i) for i in range(len(vectors))}
     assert got == want | {1000 + i: (0, 1000 + i, True) for i in range(len(odd))}
     assert vector_duplicates(frame.limit(0)).count() == 0
+
+
+def test_passes_and_units_lose_no_link(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    vectors = np.repeat(rng.normal(size=(60, 16)), 5, axis=0) + rng.normal(size=(300, 16)) * 0.1
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.95).sum(1) - 1
+    written = []
+    monkeypatch.setattr(vector_module, "stored", lambda df, label: written.append((label, stored(df, label))) or written[-1][1])
+    monkeypatch.setattr(vector_module, "UNIT", 100)
+    monkeypatch.setattr(vector_module, "PASS_ROWS", 2_000)
+    assert {r.vec_id: r.n_links for r in vector_duplicates(frame).collect()} == dict(enumerate(linked.tolist()))
+    assert sum(label == "vector-links" for label, _ in written) > 1
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    shuffles = lambda: {f for base in Path(spark.conf.get("spark.local.dir", tempfile.gettempdir())).glob("blockmgr-*") for f in base.rglob("shuffle_*.data")}
+    before = shuffles()
+    stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "freed")
+    end = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffles() - before
