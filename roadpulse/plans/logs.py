@@ -123,6 +123,15 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     return read_stored(spark, quarantine_path, QUARANTINE_SCHEMA)
 
 
+def evenly(messages: DataFrame) -> DataFrame:
+    """The messages in partitions of bounded size, which adaptive execution chooses.
+
+    A source may give one task a whole file. Its parsed messages take several times
+    the file's size, so they are spread before they are parsed and kept.
+    """
+    return messages.hint("rebalance")
+
+
 def offset_range(raw: DataFrame, ranges: dict[int, tuple[int, int]] | None) -> DataFrame:
     """Messages in half-open ``[start, end)`` offset ranges per partition; all when None."""
     if not ranges:
@@ -148,7 +157,7 @@ def backfill_reading_log(
     stream already stored: only messages whose ``(partition, offset)`` is new
     are added. The decoded batch is cached since both outputs read it.
     """
-    conformed = ingest.conform_messages(offset_range(raw, ranges)).persist()
+    conformed = ingest.conform_messages(evenly(offset_range(raw, ranges))).persist()
     try:
         store_readings(spark, conformed, log_path, tz)
         store_rejected(spark, conformed, quarantine_path)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from roadpulse.operators import ingest
 from roadpulse.plans import logs
 
+from .builders import message, raw
+
 
 def test_backfill_is_idempotent(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/traffic_raw.parquet")
@@ -30,6 +32,27 @@ def test_backfill_is_idempotent(spark, sf001):
     assert bad.count() + stored.count() == raw.count()
 
 
+def test_messages_of_one_file_are_parsed_in_several_tasks(spark, tmp_path, monkeypatch):
+    tasks, conform = [], ingest.conform_messages
+
+    def counted(messages):
+        tasks.append(messages.rdd.getNumPartitions())
+        return conform(messages)
+
+    monkeypatch.setattr(ingest, "conform_messages", counted)
+    keys = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "2k")
+        one = raw(spark, [message(sensor=f"J{i}_TEST") for i in range(400)]).coalesce(1)
+        logs.backfill_reading_log(spark, one, f"{tmp_path}/log", f"{tmp_path}/quarantine")
+    finally:
+        for k in keys:
+            spark.conf.set(k, before[k])
+    assert tasks[0] > 1 and logs.read_reading_log(spark, f"{tmp_path}/log").count() == 400
+
+
 def test_log_day_follows_local_midnight(spark):
     df = spark.createDataFrame(
         [(dt.datetime(2026, 5, 8, 18, 29, 59, 999999, tzinfo=dt.timezone.utc),),
