@@ -137,7 +137,7 @@ def start_reading_log_table(
 def _start_readings(raw: DataFrame, store_accepted, quarantine_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        conformed = ingest.conform_messages(batch).persist()
+        conformed = ingest.conform_messages(logs.evenly(batch)).persist()
         try:
             store_accepted(spark, conformed)
             logs.store_rejected(spark, conformed, quarantine_path)
@@ -313,7 +313,7 @@ def start_late_reading_feed(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = ingest.accepted(ingest.conform_messages(batch)).select(*LATE_READING_SCHEMA.names[:-1])
+        rows = ingest.accepted(ingest.conform_messages(logs.evenly(batch))).select(*LATE_READING_SCHEMA.names[:-1])
         rows = rows.withColumn("window_start", congestion.window_start(F.col("event_time"))).withColumn("late", is_late(lateness_minutes=lateness_minutes)).persist()
         try:
             logs.append_new_rows(batch.sparkSession, rows.where("late").drop("late"), feed_path, logs.MESSAGE_KEY)
