@@ -6,11 +6,14 @@ Krichevsky-Trofimov estimate, and the tree of contexts mixes all depths by how
 well each has coded the training texts. A context that they lack predicts as the
 longest part of it that they have.
 
-All contexts of all texts are counted into a table, so the tree grows with the
-corpus. It is weighted in three steps, from eight bytes to five, to two and to
-none, each in groups that share the latest bytes, and the probabilities come back
-the same way. Only contexts of two bytes, whose number has a fixed bound, pass
-through the driver. Texts are then scored by joining their contexts with the table.
+All contexts of all texts are counted, so the tree grows with the corpus. What
+moves between tasks is packed: a chunk of texts sends each of its distinct
+contexts once, sorted and compressed, to the part of the tree that has its latest
+bytes. The tree is weighted in three steps, from eight bytes to five, to two and
+to none, and the probabilities come back the same way. Only contexts of two bytes,
+whose number has a fixed bound, pass through the driver. Chunks then ask for the
+probabilities of their contexts, a share of all chunks at a time, so that the
+answers take little disk.
 
 The unigram baseline counts and looks up words in the same manner. Equal texts are
 worked on once.
@@ -19,6 +22,7 @@ worked on once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +30,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm import bytetext as bt
-from roadpulse.llm.tables import stored, with_size_check
+from roadpulse.llm.tables import stored
 
 DEPTH = 8
 # Depths between which the tree is weighted in separate groups.
 MIDDLE, TOP = 5, 2
-# Text per group of contexts.
-GROUP_BYTES = 500_000
+# Text whose contexts are counted together, and text per part of the tree.
+CHUNK_BYTES, PART_BYTES = 6 << 20, 8 << 20
+# Shares of the chunks that are scored one after the other.
+SHARES = 4
+# Contexts weighted at a time within a part.
+PIECE = 1 << 16
+# Scores travel as whole numbers of this size: 2^-24, about 6e-8.
+STEP = 2.0**-24
 
 # White space of every kind counts as a space, as it does between words.
 _PLAIN = np.where(bt.SPACE, 0x20, bt.LOWER).astype(np.uint8)
@@ -43,8 +53,10 @@ _HALF = np.log(2)
 # longer contexts give to what was seen.
 Nodes = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 NODES = "node short, code long, zeros double, ones double, below double"
-# What the shorter contexts make of a decision: the probability of a one so far, the weight left, and the last estimate.
-STATE = "node short, code long, sure double, rest double, last double"
+NODE_TYPES = (np.int16, np.uint64, np.float64, np.float64, np.float64)
+# Packed columns of n rows. kind: CONTEXTS, WORDS, or for nodes the group of their latest two bytes.
+PACKED = "chunk int, part int, kind int, n int, data binary"
+CONTEXTS, WORDS = -1, -2
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -53,9 +65,20 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5) * (x + 6))
 
 
+_LOG_GAMMA_HALF, _LOG_GAMMA_ONE = (_log_gamma(np.arange(1 << 12) + x) for x in (0.5, 1.0))
+
+
+def _log_gamma_of(counts: np.ndarray, more: float, known: np.ndarray) -> np.ndarray:
+    """The log gamma function of whole ``counts`` plus ``more``; ``known`` has it for small ones."""
+    out = known[np.minimum(counts, len(known) - 1).astype(np.int64)]
+    large = np.flatnonzero(counts >= len(known))
+    out[large] = _log_gamma(counts[large] + more)
+    return out
+
+
 def _weigh(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The log probability of what each node has seen, mixed with the longer contexts, and the weight of its own estimate."""
-    own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+    own = _log_gamma_of(zeros, 0.5, _LOG_GAMMA_HALF) + _log_gamma_of(ones, 0.5, _LOG_GAMMA_HALF) - _log_gamma_of(zeros + ones, 1.0, _LOG_GAMMA_ONE) - np.log(np.pi)
     if depth == DEPTH:
         return own, np.ones(len(own))
     mixed = np.logaddexp(own, below) - _HALF
@@ -95,16 +118,27 @@ def _spread(steps: list[tuple], sure: np.ndarray, rest: np.ndarray, last: np.nda
     return sure, rest, last
 
 
-def _sorted(table: pa.Table) -> list[np.ndarray]:
-    """The columns of a table of nodes or states in the order of (node, code)."""
-    columns = {name: table.column(name).to_numpy() for name in table.column_names}
-    columns["code"] = columns["code"].view(np.uint64)
-    order = np.lexsort((columns["code"], columns["node"]))
-    return [columns[f.split()[0]][order] for f in (NODES if "zeros" in columns else STATE).split(", ")]
+def _pack(*columns: np.ndarray) -> bytes:
+    """Columns of one length, compressed; bytes of the same place in a number stand together."""
+    return pa.compress(b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns), "zstd", asbytes=True)
+
 
+def _unpack(data: bytes, n: int, *types) -> list[np.ndarray]:
+    sizes = [n * np.dtype(t).itemsize for t in types]
+    raw = np.frombuffer(pa.decompress(data, sum(sizes), "zstd", asbytes=True), np.uint8)
+    return [np.ascontiguousarray(c.reshape(-1, n).T).view(t).ravel() for c, t in zip(np.split(raw, np.cumsum(sizes)[:-1]), types)]
 
-def _table(columns, schema: str) -> pa.Table:
-    return pa.table({f.split()[0]: c.view(np.int64) if c.dtype == np.uint64 else c for f, c in zip(schema.split(", "), columns)})
+
+def _packed(rows: list[tuple]) -> pa.Table:
+    types = [pa.int32()] * 4 + [pa.binary()]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)], [f.split()[0] for f in PACKED.split(", ")])
+
+
+def _rows(table: pa.Table) -> Iterator[tuple]:
+    """The rows of a packed table in an order that depends on nothing else."""
+    chunk, part, kind, n = (table.column(c).to_numpy() for c in ("chunk", "part", "kind", "n"))
+    for i in np.lexsort((part, chunk, kind)).tolist():
+        yield int(chunk[i]), int(part[i]), int(kind[i]), int(n[i]), table.column("data")[i].as_py()
 
 
 def _decisions(code: np.ndarray, symbol: np.ndarray, n: np.ndarray) -> tuple[Nodes, np.ndarray, np.ndarray]:
@@ -121,80 +155,277 @@ def _decisions(code: np.ndarray, symbol: np.ndarray, n: np.ndarray) -> tuple[Nod
     return (node[first], codes[first], zeros, ones, np.zeros(len(first))), place.reshape(8, -1), one
 
 
-def _counted(table: pa.Table) -> list[np.ndarray]:
-    code, symbol, n = (table.column(c).to_numpy() for c in ("code", "symbol", "n"))
-    order = np.argsort(code.view(np.uint64))
-    return [code.view(np.uint64)[order], symbol[order], n[order]]
+def _pieces(code: np.ndarray) -> Iterator[slice]:
+    """Cuts sorted contexts into pieces; those that share the latest MIDDLE bytes stay together."""
+    heads = code >> np.uint64(64 - 8 * MIDDLE)
+    cuts = np.unique(np.searchsorted(heads, heads[::PIECE]))
+    return map(slice, cuts.tolist(), [*cuts[1:].tolist(), len(code)])
 
 
-def _group(depth: int, groups: int) -> Column:
-    """The group of a context: the same for all that share the latest ``depth`` bytes."""
-    return F.pmod(F.xxhash64(F.shiftright("code", 64 - 8 * depth)), F.lit(groups)).alias("part")
+def _contexts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The context before every byte and end of some texts, these bytes, and how many each text has."""
+    # ENDs between the texts keep contexts from reaching into the text before.
+    ends = np.full(DEPTH, bt.END, np.uint8)
+    padded = np.concatenate([ends, np.insert(_PLAIN[data], np.repeat(bounds[1:], DEPTH), bt.END)])
+    sizes = np.diff(bounds) + 1
+    at = np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)) * (DEPTH - 1), sizes)
+    return np.ndarray(len(padded) - DEPTH + 1, "<u8", padded, strides=(1,))[at], padded[at + DEPTH], sizes
 
 
-def byte_scores(counts: DataFrame, groups: int) -> DataFrame:
-    """log10 probability of each byte after each context in ``counts`` (code, symbol, n): code, symbol, score.
+def _in_order(code: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorts bytes by (context, byte): the order, where each new pair begins, and the contexts and keys of these pairs.
 
-    ``n`` is how often the training texts have it, 0 for what only other texts have.
+    A key is a context without its latest byte, and the byte after it. It names a
+    pair among those with the same latest byte.
     """
-    middle = stored(
-        counts.groupBy(_group(MIDDLE, groups)).applyInArrow(lambda t: _table(_gather(_decisions(*_counted(t))[0], DEPTH, MIDDLE)[1], NODES), NODES), "contexts-middle"
-    )
-    short = middle.groupBy(_group(TOP, groups)).applyInArrow(lambda t: _table(_gather(_sorted(t), MIDDLE, TOP)[1], NODES), NODES).toArrow()
+    latest = (code >> np.uint64(56)).astype(np.uint8)
+    order = np.argsort(latest, kind="stable")
+    keys = (code << np.uint64(8) | symbol)[order]
+    ends = np.cumsum(np.bincount(latest, minlength=256))
+    new = np.zeros(len(keys), bool)
+    for i, j in zip([0, *ends.tolist()], ends.tolist()):
+        if i < j:
+            by_key = np.argsort(keys[i:j])
+            order[i:j], keys[i:j] = order[i:j][by_key], keys[i:j][by_key]
+            new[i] = True
+            new[i + 1 : j] = keys[i + 1 : j] != keys[i : j - 1]
+    first = np.flatnonzero(new)
+    return order, first, code[order[first]], keys[first]
+
+
+def _distinct(code: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts, keys and counts of the pairs that ``_in_order`` finds, without the order, which takes most of its time."""
+    latest = (code >> np.uint64(56)).astype(np.uint8)
+    keys = (code << np.uint64(8) | symbol)[np.argsort(latest, kind="stable")]
+    sizes = np.bincount(latest, minlength=256)
+    ends = np.cumsum(sizes)
+    for i, j in zip((ends - sizes).tolist(), ends.tolist()):
+        keys[i:j].sort()
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    new[(ends - sizes)[sizes > 0]] = True
+    first = np.flatnonzero(new)
+    keys = keys[first]
+    latest = np.searchsorted(ends, first, "right").astype(np.uint64)
+    return latest << np.uint64(56) | keys >> np.uint64(8), keys, np.diff(np.append(first, len(new)))
+
+
+def _part_limits(texts: DataFrame, parts: int) -> np.ndarray:
+    """The first context of each part of the tree, so that parts are about equal for ``texts``.
+
+    Parts keep contexts together that share the latest MIDDLE bytes, and each has one latest byte.
+    """
+
+    def limits(table: pa.Table) -> pa.Table:
+        code = _distinct(*_contexts(*bt.utf8(table.column("text")))[:2])[0]
+        return pa.table({"code": code[:: max(1, len(code) // parts)].view(np.int64)})
+
+    found = texts.groupBy("chunk").applyInArrow(limits, "code long").toArrow().column("code").to_numpy().view(np.uint64)
+    return np.unique(np.concatenate([np.arange(256, dtype=np.uint64) << np.uint64(56), found & np.uint64((1 << 64) - (1 << 64 - 8 * MIDDLE))]))
+
+
+def _by_part(limits: np.ndarray, code: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """The parts of sorted contexts."""
+    cuts = np.append(np.searchsorted(code, limits), len(code))
+    for part in np.flatnonzero(np.diff(cuts)).tolist():
+        yield part, slice(int(cuts[part]), int(cuts[part + 1]))
+
+
+def _by_rest(words: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The parts of words, and which words each has."""
+    part = (words % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    for p in np.flatnonzero(np.diff(cuts)).tolist():
+        yield p, order[cuts[p] : cuts[p + 1]]
+
+
+def _count(limits: np.ndarray):
+    """Packs what each slice of texts has of every part's contexts and words, with how many training rows have them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw, bounds = bt.utf8(batch.column("text"))
+            learnt = batch.column("learnt").to_numpy()
+            for i, j in bt.slices(bounds, CHUNK_BYTES):
+                data, inside = raw[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i]
+                code, symbol, sizes = _contexts(data, inside)
+                found = [_distinct(code, symbol)]
+                # That counts every text once; what others count more or less is added.
+                more = np.repeat(learnt[i:j] - 1, sizes)
+                if len(other := np.flatnonzero(more)):
+                    order, first, heads, keys = _in_order(code[other], symbol[other])
+                    found.append((heads, keys, np.add.reduceat(more[other][order], first)))
+                rows = [(0, p, CONTEXTS, s.stop - s.start, _pack(keys[s], n[s])) for heads, keys, n in found for p, s in _by_part(limits, heads)]
+                starts, ends, before = bt.word_spans(data, inside)
+                words, which = np.unique(bt.span_hashes(data, starts, ends), return_inverse=True)
+                n = np.bincount(which, np.repeat(learnt[i:j], np.diff(before)), len(words)).astype(np.int64)
+                rows += [(0, p, WORDS, len(at), _pack(words[at], n[at])) for p, at in _by_rest(words, len(limits))]
+                yield from _packed(rows).to_batches()
+
+    return count
+
+
+def _add_up(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of packed rows, sorted, and their counts."""
+    keys, n = (np.concatenate(c) for c in zip(*(_unpack(data, n, np.uint64, np.int64) for *_, n, data in rows)))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = _starts(keys)
+    return keys[first], np.add.reduceat(n[order], first)
+
+
+def _codes(limits: np.ndarray, part: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts and bytes that a part's keys stand for."""
+    return limits[part] >> np.uint64(56) << np.uint64(56) | keys >> np.uint64(8), (keys & np.uint64(255)).astype(np.uint8)
+
+
+def _group(code: np.ndarray, groups: int) -> np.ndarray:
+    """The group of a context: the same for all that share the latest TOP bytes."""
+    return (bt.mix(code >> np.uint64(64 - 8 * TOP)) % np.uint64(groups)).astype(np.int64)
+
+
+def _merge(limits: np.ndarray, groups: int):
+    """Adds up a part's counts, and weighs its contexts down to MIDDLE bytes."""
+
+    def merge(table: pa.Table) -> pa.Table:
+        rows, out = list(_rows(table)), []
+        part = rows[0][1]
+        for kind in (CONTEXTS, WORDS):
+            if some := [r for r in rows if r[2] == kind]:
+                keys, n = _add_up(some)
+                out.append((0, part, kind, len(keys), _pack(keys, n)))
+                if kind == CONTEXTS:
+                    code, symbol = _codes(limits, part, keys)
+                    found = [_gather(_decisions(code[s], symbol[s], n[s])[0], DEPTH, MIDDLE)[1] for s in _pieces(code)]
+                    nodes = [np.concatenate(c) for c in zip(*found)]
+                    group = _group(nodes[1], groups)
+                    out += [(0, part, g, int((group == g).sum()), _pack(*(c[group == g] for c in nodes))) for g in np.unique(group).tolist()]
+        return _packed(out)
+
+    return merge
+
+
+def _nodes(rows: list[tuple]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The nodes of packed rows by (node, code), after that order."""
+    nodes = [np.concatenate(c) for c in zip(*(_unpack(data, n, *NODE_TYPES) for *_, n, data in rows))]
+    order = np.lexsort((nodes[1], nodes[0]))
+    return order, [c[order] for c in nodes]
+
+
+def _short(table: pa.Table) -> pa.Table:
+    columns = _gather(_nodes(list(_rows(table)))[1], MIDDLE, TOP)[1]
+    return pa.table({f.split()[0]: c.view(np.int64) if c.dtype == np.uint64 else c for f, c in zip(NODES.split(", "), columns)})
+
+
+def _weighted(counts: DataFrame, limits: np.ndarray, groups: int, tasks: int) -> DataFrame:
+    """The score of every byte after every context in ``counts``, packed by part."""
+    grouped = counts.where("kind >= 0").repartition(groups, "kind").groupBy("kind")
+    short = grouped.applyInArrow(_short, NODES).toArrow()
     if not short.num_rows:
-        return counts.select("code", "symbol", F.lit(0.0).alias("score"))
-    nodes = _sorted(short)
+        return counts.limit(0)
+    nodes = [short.column(f.split()[0]).to_numpy() for f in NODES.split(", ")]
+    nodes[1] = nodes[1].view(np.uint64)
+    order = np.lexsort((nodes[1], nodes[0]))
+    nodes = [c[order] for c in nodes]
     steps, (_, _, zeros, ones, below) = _gather(nodes, TOP, 0)
     weight, estimate = _weigh(zeros, ones, below, 0)[1], (ones + 0.5) / (zeros + ones + 1)
     top = counts.sparkSession.sparkContext.broadcast((nodes[0].astype(np.int64), nodes[1], _spread(steps, weight * estimate, 1 - weight, estimate)))
 
     def from_top(table: pa.Table) -> pa.Table:
-        nodes = _sorted(table)
+        """What the shorter contexts make of each decision: the probability of a one so far, the weight left, and the last estimate."""
+        rows = list(_rows(table))
+        order, nodes = _nodes(rows)
         steps, (node, code, *_) = _gather(nodes, MIDDLE, TOP)
         # Two bytes of context and the node make one number.
         key = lambda node, code: node.astype(np.int64) << 16 | (code >> np.uint64(48)).astype(np.int64)
         at = np.searchsorted(key(*top.value[:2]), key(node, code))
-        return _table([*nodes[:2], *_spread(steps, *(x[at] for x in top.value[2]))], STATE)
+        states = np.empty((3, len(order)))
+        states[:, order] = _spread(steps, *(x[at] for x in top.value[2]))
+        cuts = np.cumsum([0] + [r[3] for r in rows])
+        return _packed([(0, part, kind, n, _pack(*states[:, i : i + n])) for (_, part, kind, n, _), i in zip(rows, cuts.tolist())])
 
     def from_middle(table: pa.Table, states: pa.Table) -> pa.Table:
-        code, symbol, n = _counted(table)
-        nodes, place, one = _decisions(code, symbol, n)
-        # Both sides have the same nodes in the same order.
-        sure = _spread(_gather(nodes, DEPTH, MIDDLE)[0], *_sorted(states)[2:])[0]
-        return pa.table({"code": code.view(np.int64), "symbol": symbol, "score": np.log10(np.where(one, sure[place], 1 - sure[place])).sum(0)})
-
-    states = middle.groupBy(_group(TOP, groups)).applyInArrow(from_top, STATE)
-    return counts.groupBy(_group(MIDDLE, groups)).cogroup(states.groupBy(_group(MIDDLE, groups))).applyInArrow(from_middle, "code long, symbol short, score double")
-
-
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Bytes and row bounds of some texts at a time, with their numbers and how many training rows have them."""
-    for batch in batches:
-        raw, bounds = bt.utf8(batch.column("text"))
-        number, learnt = batch.column("number").to_numpy(), batch.column("learnt").to_numpy()
-        for i, j in bt.slices(bounds, 1 << 20):
-            yield raw[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i], number[i:j], learnt[i:j]
-
-
-def _bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every byte and end with the context before it."""
-    for data, bounds, number, learnt in _parts(batches):
-        # ENDs between the texts keep contexts from reaching into the text before.
-        ends = np.full(DEPTH, bt.END, np.uint8)
-        padded = np.concatenate([ends, np.insert(_PLAIN[data], np.repeat(bounds[1:], DEPTH), bt.END)])
-        sizes = np.diff(bounds) + 1
-        at = np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)) * (DEPTH - 1), sizes)
-        code = np.ndarray(len(padded) - DEPTH + 1, "<u8", padded, strides=(1,))[at]
-        columns = [np.repeat(number, sizes), np.repeat(learnt, sizes), code.view(np.int64), padded[at + DEPTH].astype(np.int16)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["number", "learnt", "code", "symbol"])
-
-
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of every word."""
-    for data, bounds, number, learnt in _parts(batches):
+        (_, part, _, size, data), = _rows(table)
+        keys, n = _unpack(data, size, np.uint64, np.int64)
+        code, symbol = _codes(limits, part, keys)
+        known = {kind: (_unpack(data, n, *[np.float64] * 3), [0]) for _, _, kind, n, data in _rows(states)}
+        scores = []
+        for s in _pieces(code):
+            nodes, place, one = _decisions(code[s], symbol[s], n[s])
+            steps, (_, short, *_) = _gather(nodes, DEPTH, MIDDLE)
+            # Each group's states come in the order of its nodes.
+            group, state = _group(short, groups), np.empty((3, len(short)))
+            for g in np.unique(group).tolist():
+                at, (values, done) = np.flatnonzero(group == g), known[g]
+                state[:, at] = [v[done[0] : done[0] + len(at)] for v in values]
+                done[0] += len(at)
+            sure = _spread(steps, *state)[0]
+            scores.append(np.log10(np.where(one, sure[place], 1 - sure[place])).sum(0))
+        return _packed([(0, part, CONTEXTS, size, _pack(keys, np.rint(np.concatenate(scores) / STEP).astype(np.int64)))])
+
+    states = grouped.applyInArrow(from_top, PACKED).repartition(tasks, "part").groupBy("part")
+    return counts.where(F.col("kind") == CONTEXTS).repartition(tasks, "part").groupBy("part").cogroup(states).applyInArrow(from_middle, PACKED)
+
+
+def _ask(limits: np.ndarray):
+    """Packs the distinct contexts and words of a chunk of texts by part."""
+
+    def ask(table: pa.Table) -> pa.Table:
+        chunk = table.column("chunk")[0].as_py()
+        data, bounds = bt.utf8(table.column("text"))
+        code, keys, _ = _distinct(*_contexts(data, bounds)[:2])
+        words = np.unique(bt.span_hashes(data, *bt.word_spans(data, bounds)[:2]))
+        rows = [(chunk, p, CONTEXTS, s.stop - s.start, _pack(keys[s])) for p, s in _by_part(limits, code)]
+        return _packed(rows + [(chunk, p, WORDS, len(at), _pack(words[at])) for p, at in _by_rest(words, len(limits))])
+
+    return ask
+
+
+def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """The scores of the contexts and the counts of the words that chunks ask a part for."""
+    out = []
+    tables = {kind: _unpack(data, n, np.uint64, np.int64) for _, _, kind, n, data in _rows(known)} if asked.num_rows else {}
+    for chunk, part, kind, n, data in _rows(asked):
+        keys, values = tables[kind]
+        found = values[np.searchsorted(keys, _unpack(data, n, np.uint64)[0])]
+        out.append((chunk, part, kind, n, _pack(found.astype(np.int32) if kind == CONTEXTS else found)))
+    return _packed(out)
+
+
+def _sums(limits: np.ndarray):
+    """Adds up the answers for each text of a chunk."""
+
+    def sums(table: pa.Table, answers: pa.Table) -> pa.Table:
+        data, bounds = bt.utf8(table.column("text"))
+        code, symbol, sizes = _contexts(data, bounds)
+        order, first, *_ = _in_order(code, symbol)
+        rows = list(_rows(answers))
+        # Parts follow each other as sorted contexts do.
+        found = np.concatenate([_unpack(data, n, np.int32)[0] for _, _, kind, n, data in rows if kind == CONTEXTS])
+        scores = np.empty(len(order), np.int64)
+        scores[order] = np.repeat(found, np.diff(np.append(first, len(order))))
         starts, ends, before = bt.word_spans(data, bounds)
-        columns = [np.repeat(number, np.diff(before)), np.repeat(learnt, np.diff(before)), bt.span_hashes(data, starts, ends).view(np.int64)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["number", "learnt", "word"])
+        words, which = np.unique(bt.span_hashes(data, starts, ends), return_inverse=True)
+        n = np.zeros(len(words), np.int64)
+        of_part = {part: (size, packed) for _, part, kind, size, packed in rows if kind == WORDS}
+        for part, at in _by_rest(words, len(limits)):
+            n[at] = _unpack(of_part[part][1], of_part[part][0], np.int64)[0]
+        known, logs = (np.concatenate([[0], np.cumsum(x[which])])[before] for x in (n > 0, np.log10(n + 1)))
+        return pa.table({
+            "key": table.column("key"), "score": np.add.reduceat(scores, np.cumsum(sizes) - sizes) * STEP, "n_bytes": sizes,
+            "words": np.diff(before), "known": np.diff(known).astype(np.int64), "logs": np.diff(logs),
+        })
+
+    return sums
+
+
+def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many training words each part has, and how many different ones."""
+    for batch in batches:
+        for *_, size, data in _rows(pa.Table.from_batches([batch])):
+            n = _unpack(data, size, np.uint64, np.int64)[1]
+            yield pa.RecordBatch.from_arrays([pa.array([int(n.sum())]), pa.array([int((n > 0).sum())])], ["n", "kinds"])
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -209,31 +440,38 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("train"))
     key = F.unhex(F.sha2("text", 256)).alias("key")
-    texts = stored(rows.groupBy("text").agg(F.sum(F.col("train").cast("long")).alias("learnt")).select("text", "learnt", key, F.monotonically_increasing_id().alias("number")), "texts")
+    texts = stored(rows.groupBy("text").agg(F.sum(F.col("train").cast("long")).alias("learnt")).select("text", "learnt", key), "texts")
     total, learnt = texts.agg(F.sum(F.octet_length("text") + 1), F.sum("learnt")).first()
-    groups = max(16, -(-(total or 0) // GROUP_BYTES))
-
-    letters = texts.mapInArrow(_bytes, "number long, learnt long, code long, symbol short")
-    counts = stored(letters.groupBy("code", "symbol").agg(F.sum("learnt").alias("n")), "contexts")
-    by_bytes = letters.join(byte_scores(counts, groups), ["code", "symbol"]).groupBy("number").agg(F.sum("score").alias("score"), F.count("*").alias("n_bytes"))
-
-    words = texts.mapInArrow(_words, "number long, learnt long, word long")
-    word_counts = stored(words.groupBy("word").agg(F.sum("learnt").alias("n")), "words")
-    n_words, distinct = word_counts.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
-    in_text = words.groupBy("number", "word").agg(F.count("*").alias("times"))
-    by_words = in_text.join(with_size_check(word_counts), "word").groupBy("number").agg(
-        F.sum("times").alias("words"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs")
-    )
+    chunks, parts = (max(1, -(-(total or 0) // size)) for size in (CHUNK_BYTES, PART_BYTES))
+    groups = max(8, parts // 4)
+    texts = texts.withColumn("chunk", F.pmod(F.xxhash64("key"), F.lit(chunks)).cast("int"))
+
+    limits = _part_limits(texts.where("chunk = 0").select("chunk", "text"), max(16, parts))
+    # Many parts are small: those of bytes that are rare.
+    tasks = max(8, parts)
+    packed = texts.select("text", "learnt").mapInArrow(_count(limits), PACKED)
+    counts = stored(packed.repartition(tasks, "part").groupBy("part").applyInArrow(_merge(limits, groups), PACKED), "contexts")
+    words = counts.where(F.col("kind") == WORDS)
+    n_words, distinct = words.mapInArrow(_totals, "n long, kinds long").agg(F.sum("n"), F.coalesce(F.sum("kinds"), F.lit(0))).first()
+    known = stored(_weighted(counts, limits, groups, tasks), "context-scores").unionByName(words)
+
+    found = []
+    shares = min(SHARES, chunks)
+    for share in range(shares):
+        some = texts.where(F.col("chunk") % shares == share).select("chunk", "key", "text").repartition(-(-chunks // shares), "chunk").groupBy("chunk")
+        asked = some.applyInArrow(_ask(limits), PACKED).repartition(tasks, "part").groupBy("part")
+        answers = asked.cogroup(known.repartition(tasks, "part").groupBy("part")).applyInArrow(_answer, PACKED)
+        sums = some.cogroup(answers.repartition(-(-chunks // shares), "chunk").groupBy("chunk")).applyInArrow(
+            _sums(limits), "key binary, score double, n_bytes long, words long, known long, logs double"
+        )
+        found.append(stored(sums, "scores"))
     # The end of a text counts as a word that every text has.
     ends = learnt or 0
     tokens, kinds = (n_words or 0) + ends, distinct + (ends > 0)
-    n_tokens = F.coalesce("words", F.lit(0)) + 1
-    scored = stored(
-        texts.select("key", "number").join(by_bytes, "number").join(by_words, "number", "left").select(
-            "key", n_tokens.alias("n_tokens"), (F.coalesce("known", F.lit(0)) + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-            (F.coalesce("logs", F.lit(0.0)) + float(np.log10(ends + 1)) - n_tokens * float(np.log10(tokens + kinds + 1))).alias("base_score"), "score",
-            (-F.col("score") / float(np.log10(2)) / F.col("n_bytes")).alias("bits_per_byte"),
-        ),
-        "scores",
+    n_tokens = F.col("words") + 1
+    scored = reduce(DataFrame.union, found).select(
+        "key", n_tokens.alias("n_tokens"), (F.col("known") + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") + float(np.log10(ends + 1)) - n_tokens * float(np.log10(tokens + kinds + 1))).alias("base_score"), "score",
+        (-F.col("score") / float(np.log10(2)) / F.col("n_bytes")).alias("bits_per_byte"),
     )
     return rows.select(F.col("id").alias(id_col), F.col("train").alias("learnt"), key).join(scored, "key").drop("key")

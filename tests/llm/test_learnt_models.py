@@ -75,6 +75,25 @@ def test_words_of_copied_texts_are_counted_once_for_all_copies(spark, monkeypatc
     assert out[7].base_score == pytest.approx(of(501, 500, 501)) and out[501].base_score == pytest.approx(of(0, 1, 501))
 
 
+def test_contexts_travel_packed_and_chunks_do_not_change_scores(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(language_model, "stored", lambda df, label: tables.setdefault(label, stored(df, label)) if label != "scores" else stored(df, label))
+    rng = random.Random(5)
+    # Made-up texts: random words, some texts in several copies.
+    texts = ["".join(rng.choices("abcde é\n", k=rng.randrange(2000))) for _ in range(60)]
+    docs = spark.createDataFrame([(i, texts[i % 60], i % 7 != 2) for i in range(90)], "doc_id long, text string, train boolean")
+    score = lambda: {r.doc_id: r for r in language_model.score_texts(docs, F.col("train")).collect()}
+    whole = score()
+    # Not a row for each of the contexts, of which nearly every byte has its own.
+    assert len(whole) == 90 and tables["contexts"].count() < sum(map(len, texts)) / 20
+    tables.clear()
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 5000)
+    monkeypatch.setattr(language_model, "PART_BYTES", 3000)
+    for i, r in score().items():
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (whole[i].n_tokens, whole[i].n_known, whole[i].train_tokens)
+        assert (r.score, r.base_score) == pytest.approx((whole[i].score, whole[i].base_score), rel=1e-6)
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(1)
     # Made-up texts: sentences are good, runs of capitals and signs are not.
