@@ -41,8 +41,8 @@ CHUNK_BYTES, PART_BYTES = 6 << 20, 8 << 20
 SHARES = 4
 # Contexts weighted at a time within a part.
 PIECE = 1 << 16
-# Scores travel as whole numbers of this size: 2^-24, about 6e-8.
-STEP = 2.0**-24
+# Scores travel as whole numbers of this size: 2^-32, about 2e-10.
+STEP = 2.0**-32
 
 # White space of every kind counts as a space, as it does between words.
 _PLAIN = np.where(bt.SPACE, 0x20, bt.LOWER).astype(np.uint8)
@@ -389,7 +389,7 @@ def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
     for chunk, part, kind, n, data in _rows(asked):
         keys, values = tables[kind]
         found = values[np.searchsorted(keys, _unpack(data, n, np.uint64)[0])]
-        out.append((chunk, part, kind, n, _pack(found.astype(np.int32) if kind == CONTEXTS else found)))
+        out.append((chunk, part, kind, n, _pack(found)))
     return _packed(out)
 
 
@@ -402,7 +402,7 @@ def _sums(limits: np.ndarray):
         order, first, *_ = _in_order(code, symbol)
         rows = list(_rows(answers))
         # Parts follow each other as sorted contexts do.
-        found = np.concatenate([_unpack(data, n, np.int32)[0] for _, _, kind, n, data in rows if kind == CONTEXTS])
+        found = np.concatenate([_unpack(data, n, np.int64)[0] for _, _, kind, n, data in rows if kind == CONTEXTS])
         scores = np.empty(len(order), np.int64)
         scores[order] = np.repeat(found, np.diff(np.append(first, len(order))))
         starts, ends, before = bt.word_spans(data, bounds)
