@@ -73,6 +73,7 @@ def _parsed(raw: DataFrame) -> DataFrame:
 
     ``_m`` is null when the value is null, not UTF-8, malformed or not one JSON
     object; otherwise its fields are null where absent, null or of the wrong type.
+    It has the timestamp as sent and as ``event_time``, null if it is no date and time.
 
     The parse and the check are each produced by a one-row generator. A filter on a column derived
     from a projection is pushed below that projection with the expression
@@ -100,6 +101,7 @@ def _parsed(raw: DataFrame) -> DataFrame:
     message = F.struct(
         F.when(F.schema_of_variant(p["sensor_id"]) == "STRING", p["sensor_id"].cast("string")).alias("sensor_id"),
         p["timestamp"].alias("timestamp"),
+        parse_event_time(p["timestamp"]).alias("event_time"),
         p["vehicle_count"].alias("vehicle_count"),
         F.when(is_speed, speed.cast("double")).alias("avg_speed_kmh"),
     )
@@ -122,7 +124,7 @@ def decode_messages(raw: DataFrame, processing_time: Column | None = None) -> Da
         m["sensor_id"].alias("sensor_id"),
         m["vehicle_count"].alias("vehicle_count"),
         m["avg_speed_kmh"].alias("avg_speed"),
-        parse_event_time(m["timestamp"]).alias("event_time"),
+        m["event_time"].alias("event_time"),
         now.alias("processing_time"),
         "ingested_at",
     )
@@ -151,7 +153,7 @@ def conform_messages(raw: DataFrame) -> DataFrame:
         # The untyped parse only runs for the rare message with a null typed field.
         F.when(m.isNotNull() & some_null, F.from_json(text, MESSAGE_TEXT_SCHEMA)).alias("_t"),
         m["sensor_id"].alias("sensor_id"),
-        parse_event_time(m["timestamp"]).alias("event_time"),
+        m["event_time"].alias("event_time"),
         m["vehicle_count"].alias("vehicle_count"),
         m["avg_speed_kmh"].alias("speed"),
         half_away(m["avg_speed_kmh"], config.SPEED_TYPE).alias("avg_speed"),

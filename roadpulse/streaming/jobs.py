@@ -365,8 +365,12 @@ def start_congestion_windows(
     """The five-minute window job: update mode, 10-minute watermark, a revision per trigger.
 
     Revisions have the columns of ``congestion_windows``; ``windows.correct_windows``
-    completes the windows that missed late readings.
+    completes the windows that missed late readings. With ``state_partitions``, each
+    micro-batch is dealt out to as many tasks before it is parsed, which takes most of
+    the time: a source may give one task a whole file.
     """
+    if state_partitions:
+        raw = raw.repartition(state_partitions)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         windows.store_revisions(congestion.congestion_measures(batch, congestion.MESSAGE_SPEED_SCALE), windows_path, batch_id)

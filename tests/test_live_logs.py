@@ -41,6 +41,22 @@ def forget_last_commit(checkpoint: str) -> None:
             os.remove(path)
 
 
+def test_messages_of_one_file_are_parsed_by_several_tasks(spark):
+    work = tempfile.mkdtemp(prefix="window-tasks-")
+    topic_file(f"{work}/topic", 0, [message(count=i) for i in range(1, 10)])
+    # Without a closing batch that has no messages, the query's last plan is that of the file.
+    closing = "spark.sql.streaming.noDataMicroBatches.enabled"
+    spark.conf.set(closing, "false")
+    try:
+        q = streams.start_congestion_windows(streams.file_source(spark, f"{work}/topic"), f"{work}/windows", f"{work}/chk", True, state_partitions=3)
+        q.awaitTermination()
+    finally:
+        spark.conf.unset(closing)
+    plan = q._jsq.explainInternal(False)
+    assert plan.rindex("RoundRobinPartitioning(3)") > plan.rindex("from_json")
+    assert sum(r.total_vehicle_count for r in windows.read_window_log(spark, f"{work}/windows").collect()) == 45
+
+
 def test_late_readings_reach_the_window_log_by_a_correction(spark):
     work = tempfile.mkdtemp(prefix="window-log-")
 
