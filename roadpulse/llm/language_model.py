@@ -39,6 +39,8 @@ MIDDLE, TOP = 5, 2
 CHUNK_BYTES, PART_BYTES = 6 << 20, 8 << 20
 # Shares of the chunks that are scored one after the other.
 SHARES = 4
+# Contexts sorted at a time, about.
+SORTED = 1 << 20
 # Contexts weighted at a time within a part.
 PIECE = 1 << 16
 # Scores travel as whole numbers of this size: 2^-32, about 2e-10.
@@ -168,8 +170,23 @@ def _contexts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     ends = np.full(DEPTH, bt.END, np.uint8)
     padded = np.concatenate([ends, np.insert(_PLAIN[data], np.repeat(bounds[1:], DEPTH), bt.END)])
     sizes = np.diff(bounds) + 1
-    at = np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)) * (DEPTH - 1), sizes)
-    return np.ndarray(len(padded) - DEPTH + 1, "<u8", padded, strides=(1,))[at], padded[at + DEPTH], sizes
+    at = np.repeat(np.arange(len(sizes)) * (DEPTH - 1), sizes)
+    at += np.arange(len(at))
+    code = np.ndarray(len(padded) - DEPTH + 1, "<u8", padded, strides=(1,))[at]
+    at += DEPTH
+    return code, padded[at], sizes
+
+
+def _by_latest(code: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of the contexts, some latest bytes at a time, in the order of these bytes.
+
+    Sorting takes several times the memory of what is sorted.
+    """
+    latest = (code >> np.uint64(56)).astype(np.uint8)
+    sizes = np.bincount(latest, minlength=256)
+    group = (np.cumsum(sizes) - sizes) // SORTED
+    for g in np.unique(group[sizes > 0]).tolist():
+        yield np.flatnonzero((group == g)[latest])
 
 
 def _in_order(code: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -250,13 +267,16 @@ def _count(limits: np.ndarray):
             for i, j in bt.slices(bounds, CHUNK_BYTES):
                 data, inside = raw[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i]
                 code, symbol, sizes = _contexts(data, inside)
-                found = [_distinct(code, symbol)]
-                # That counts every text once; what others count more or less is added.
                 more = np.repeat(learnt[i:j] - 1, sizes)
-                if len(other := np.flatnonzero(more)):
-                    order, first, heads, keys = _in_order(code[other], symbol[other])
-                    found.append((heads, keys, np.add.reduceat(more[other][order], first)))
-                rows = [(0, p, CONTEXTS, s.stop - s.start, _pack(keys[s], n[s])) for heads, keys, n in found for p, s in _by_part(limits, heads)]
+                rows = []
+                for at in _by_latest(code):
+                    found = [_distinct(code[at], symbol[at])]
+                    # That counts every text once; what others count more or less is added.
+                    if len(other := at[more[at] != 0]):
+                        order, first, heads, keys = _in_order(code[other], symbol[other])
+                        found.append((heads, keys, np.add.reduceat(more[other][order], first)))
+                    rows += [(0, p, CONTEXTS, s.stop - s.start, _pack(keys[s], n[s])) for heads, keys, n in found for p, s in _by_part(limits, heads)]
+                del code, symbol, more
                 starts, ends, before = bt.word_spans(data, inside)
                 words, which = np.unique(bt.span_hashes(data, starts, ends), return_inverse=True)
                 n = np.bincount(which, np.repeat(learnt[i:j], np.diff(before)), len(words)).astype(np.int64)
@@ -374,9 +394,13 @@ def _ask(limits: np.ndarray):
     def ask(table: pa.Table) -> pa.Table:
         chunk = table.column("chunk")[0].as_py()
         data, bounds = bt.utf8(table.column("text"))
-        code, keys, _ = _distinct(*_contexts(data, bounds)[:2])
+        code, symbol, _ = _contexts(data, bounds)
+        rows = []
+        for at in _by_latest(code):
+            heads, keys, _ = _distinct(code[at], symbol[at])
+            rows += [(chunk, p, CONTEXTS, s.stop - s.start, _pack(keys[s])) for p, s in _by_part(limits, heads)]
+        del code, symbol
         words = np.unique(bt.span_hashes(data, *bt.word_spans(data, bounds)[:2]))
-        rows = [(chunk, p, CONTEXTS, s.stop - s.start, _pack(keys[s])) for p, s in _by_part(limits, code)]
         return _packed(rows + [(chunk, p, WORDS, len(at), _pack(words[at])) for p, at in _by_rest(words, len(limits))])
 
     return ask
@@ -399,12 +423,15 @@ def _sums(limits: np.ndarray):
     def sums(table: pa.Table, answers: pa.Table) -> pa.Table:
         data, bounds = bt.utf8(table.column("text"))
         code, symbol, sizes = _contexts(data, bounds)
-        order, first, *_ = _in_order(code, symbol)
         rows = list(_rows(answers))
         # Parts follow each other as sorted contexts do.
         found = np.concatenate([_unpack(data, n, np.int64)[0] for _, _, kind, n, data in rows if kind == CONTEXTS])
-        scores = np.empty(len(order), np.int64)
-        scores[order] = np.repeat(found, np.diff(np.append(first, len(order))))
+        scores, done = np.empty(len(code), np.int64), 0
+        for at in _by_latest(code):
+            order, first, *_ = _in_order(code[at], symbol[at])
+            scores[at[order]] = np.repeat(found[done : done + len(first)], np.diff(np.append(first, len(order))))
+            done += len(first)
+        del code, symbol, found
         starts, ends, before = bt.word_spans(data, bounds)
         words, which = np.unique(bt.span_hashes(data, starts, ends), return_inverse=True)
         n = np.zeros(len(words), np.int64)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +119,17 @@ def test_every_language_is_learnt_however_long_its_texts(spark):
     docs = spark.createDataFrame(long + short, "doc_id long, lang string, text string")
     for size in (1, 100, 1000):
         assert language.learn(docs, F.lit(True), sample_bytes=size).languages == ["de", "en"]
+
+
+def test_counting_contexts_takes_bounded_memory():
+    text = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=3 << 20))
+    batch = pa.RecordBatch.from_arrays([pa.array([text]), pa.array([1])], ["text", "learnt"])
+    limits = np.arange(256, dtype=np.uint64) << np.uint64(56)
+    tracemalloc.start()
+    try:
+        packed = list(language_model._count(limits)(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert packed
+    assert most < 60 * len(text)
