@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,17 +158,18 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf(f"struct<lang: string, score: double>")
-    def predict(texts: pd.Series, letters: pd.Series) -> pd.DataFrame:
+    # Arrow's own arrays: pandas would hold every text of a batch twice more.
+    @F.arrow_udf("struct<lang: string, score: double>")
+    def predict(texts: pa.Array, letters: pa.Array) -> pa.Array:
         m = shared.value
         lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-        some = letters.fillna(False).to_numpy(bool)
+        some = letters.to_numpy(zero_copy_only=False)
         if m.languages and some.any():
-            nats = m.text_lengths(pa.array(texts[some], pa.large_string()))
+            nats = m.text_lengths(texts)[some]
             best = nats.argmin(axis=1)
             lang[some] = np.array(m.languages, object)[best]
             score[some] = 1 / np.exp(np.clip(nats.min(axis=1, keepdims=True) - nats, -700, 0)).sum(axis=1)
-        return pd.DataFrame({"lang": lang, "score": score})
+        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score)], ["lang", "score"])
 
     made = predict(F.col(text_col), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)))
     out = docs.withColumn("_language", made)

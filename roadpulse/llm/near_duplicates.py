@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm import bytetext as bt
 from roadpulse.llm.components import connected_components
-from roadpulse.llm.tables import stored, with_size_check
+from roadpulse.llm.tables import FEW_ROWS, stored, with_size_check
 
 ROWS_PER_BAND = 6
 BANDS = 32
@@ -210,7 +210,7 @@ def _pairs_across(members: DataFrame, percent: int) -> DataFrame:
         counts[row.column("slot").to_numpy()] = row.column("n").to_numpy()
     rare = members.mapInArrow(_rarest(counts, percent), "k binary, component binary, n long, m long, e array<long>, odd array<long>")
     odd = [f"odd{i}" for i in range(PARITIES)]
-    entries = stored(rare.select("k", "component", "n", "m", *[F.col("odd")[i].alias(c) for i, c in enumerate(odd)], F.posexplode("e").alias("at", "e")), "rare-shingles")
+    entries = stored(rare.select("k", "component", "n", "m", *[F.col("odd")[i].alias(c) for i, c in enumerate(odd)], F.posexplode("e").alias("at", "e")), "rare-shingles", FEW_ROWS)
     mixed = entries.groupBy("e").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("e")
     entries = entries.join(mixed, "e")
     small = entries.where("at < m").select("e", F.col("k").alias("a"), F.col("component").alias("c_a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"), *[F.col(c).alias(f"{c}_a") for c in odd])
@@ -263,7 +263,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = stored(rows.mapInArrow(_sketch(shingle_words), "id long, n long, k binary, bands array<long>"), "sketches")
+    found = stored(rows.mapInArrow(_sketch(shingle_words), "id long, n long, k binary, bands array<long>"), "sketches", FEW_ROWS)
     sets = stored(
         found.where("n > 0 and id is not null").groupBy("k").agg(F.min("id").alias("id"), F.max("n").alias("n"), F.max("bands").alias("bands")), "classes"
     )
@@ -273,7 +273,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = shared.select("k").distinct().join(sets.select("k", "id"), "k").select("id").distinct()
     texts = rows.join(with_size_check(members), "id", "left_semi").select("text")
     full = stored(
-        texts.mapInArrow(_full_sets(shingle_words), "k binary, s array<long>").where("size(s) > 0").groupBy("k").agg(F.first("s").alias("s")), "sets"
+        texts.mapInArrow(_full_sets(shingle_words), "k binary, s array<long>").where("size(s) > 0").groupBy("k").agg(F.first("s").alias("s")), "sets", FEW_ROWS
     )
     stars = shared.where("k != a").select("a", F.col("k").alias("b")).distinct()
     links = stored(_confirmed(stars, full, percent), "links")

@@ -10,24 +10,33 @@ from roadpulse.session import new_run_dir
 # Frees a query's shuffle files as soon as it ends, not when the driver next collects garbage.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Rows that Python gets at a time.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# As many long values as take little memory at once.
+FEW_ROWS = 1_000
+
 # A side with more rows than this is joined by shuffling instead of broadcasting.
 BROADCAST_ROWS = 1_000_000
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, batch_rows: int | None = None) -> DataFrame:
     """``df`` written once to the shared work folder and read back, which cuts its lineage.
 
     Its shuffle files are freed, since nothing needs them once it is written.
+    Python functions in ``df`` get at most ``batch_rows`` rows at a time, if given.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
     schema = df.schema
-    before = spark.conf.get(FREE_SHUFFLES, "false")
+    before = {FREE_SHUFFLES: spark.conf.get(FREE_SHUFFLES, "false"), BATCH_ROWS: spark.conf.get(BATCH_ROWS)}
     spark.conf.set(FREE_SHUFFLES, "true")
+    if batch_rows:
+        spark.conf.set(BATCH_ROWS, batch_rows)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -6,6 +6,7 @@ import random
 import re
 
 from roadpulse.llm import near_duplicates as near_duplicates_module
+from roadpulse.llm import tables
 from roadpulse.llm.near_duplicates import near_duplicates
 
 SCHEMA = "doc_id long, text string, n string"
@@ -83,3 +84,22 @@ def test_repeated_and_null_ids_and_an_empty_table(spark):
     out = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
     assert out == {(1, 1, True), (2, 1, False), (None, None, True)}
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_texts_are_sketched_a_few_at_a_time(spark, monkeypatch):
+    sizes = spark.sparkContext.accumulator(0)
+    sketch = near_duplicates_module._sketch
+
+    def watched(width):
+        def too_many(batches):
+            for batch in batches:
+                sizes.add(int(batch.num_rows > tables.FEW_ROWS))
+                yield batch
+
+        return lambda batches: sketch(width)(too_many(batches))
+
+    monkeypatch.setattr(near_duplicates_module, "_sketch", watched)
+    before = spark.conf.get(tables.BATCH_ROWS)
+    docs = spark.range(5000).coalesce(1).selectExpr("id as doc_id", "concat('road ', id) as text")
+    assert near_duplicates(docs).where("kept").count() == 5000
+    assert sizes.value == 0 and spark.conf.get(tables.BATCH_ROWS) == before
