@@ -121,14 +121,30 @@ def _spread(steps: list[tuple], sure: np.ndarray, rest: np.ndarray, last: np.nda
 
 
 def _pack(*columns: np.ndarray) -> bytes:
-    """Columns of one length, compressed; bytes of the same place in a number stand together."""
-    return pa.compress(b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns), "zstd", asbytes=True)
+    """Columns of one length, compressed; bytes of the same place in a number stand together, and places that are zero in every number are left out."""
+    used, places = [], []
+    for c in map(np.ascontiguousarray, columns):
+        whole = np.bitwise_or.reduce(c.view(f"u{c.itemsize}"), keepdims=True).view(np.uint8) != 0
+        of_place = c.view(np.uint8).reshape(len(c), -1)
+        used.append(whole)
+        places += [of_place[:, k] for k in np.flatnonzero(whole).tolist()]
+    raw = np.empty((len(places), len(columns[0])), np.uint8)
+    for row, place in zip(raw, places):
+        row[:] = place
+    return np.packbits(np.concatenate(used)).tobytes() + pa.compress(raw.ravel(), "zstd", asbytes=True)
 
 
 def _unpack(data: bytes, n: int, *types) -> list[np.ndarray]:
-    sizes = [n * np.dtype(t).itemsize for t in types]
-    raw = np.frombuffer(pa.decompress(data, sum(sizes), "zstd", asbytes=True), np.uint8)
-    return [np.ascontiguousarray(c.reshape(-1, n).T).view(t).ravel() for c, t in zip(np.split(raw, np.cumsum(sizes)[:-1]), types)]
+    sizes = [np.dtype(t).itemsize for t in types]
+    head = -(-sum(sizes) // 8)
+    used = np.unpackbits(np.frombuffer(data, np.uint8, head), count=sum(sizes))
+    places = iter(np.frombuffer(pa.decompress(memoryview(data)[head:], int(used.sum()) * n, "zstd"), np.uint8).reshape(-1, n))
+    out = []
+    for t, of_column in zip(types, np.split(used, np.cumsum(sizes)[:-1])):
+        out.append(np.zeros(n, t))
+        for k in np.flatnonzero(of_column).tolist():
+            out[-1].view(np.uint8).reshape(n, -1)[:, k] = next(places)
+    return out
 
 
 def _packed(rows: list[tuple]) -> pa.Table:
@@ -164,47 +180,52 @@ def _pieces(code: np.ndarray) -> Iterator[slice]:
     return map(slice, cuts.tolist(), [*cuts[1:].tolist(), len(code)])
 
 
-def _contexts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The context before every byte and end of some texts, these bytes, and how many each text has."""
+def _by_latest(data: np.ndarray, bounds: np.ndarray) -> tuple[Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], np.ndarray]:
+    """Every byte and end of some texts by the byte before it, some of these latest bytes at a time, and how many each text has.
+
+    Gives their places, the contexts before them and the bytes themselves. Sorting
+    takes several times the memory of what is sorted, so contexts are made for one
+    group at a time.
+    """
     # ENDs between the texts keep contexts from reaching into the text before.
     ends = np.full(DEPTH, bt.END, np.uint8)
     padded = np.concatenate([ends, np.insert(_PLAIN[data], np.repeat(bounds[1:], DEPTH), bt.END)])
     sizes = np.diff(bounds) + 1
-    at = np.repeat(np.arange(len(sizes)) * (DEPTH - 1), sizes)
-    at += np.arange(len(at))
-    code = np.ndarray(len(padded) - DEPTH + 1, "<u8", padded, strides=(1,))[at]
-    at += DEPTH
-    return code, padded[at], sizes
+    small = np.min_scalar_type(len(padded))
+    at = np.repeat(np.arange(len(sizes), dtype=small) * small.type(DEPTH - 1), sizes)
+    at += np.arange(len(at), dtype=small)
+    latest = padded[DEPTH - 1 :][at]
+    order = np.argsort(latest, kind="stable").astype(small)
+    contexts = np.ndarray(len(padded) - DEPTH + 1, "<u8", padded, strides=(1,))
 
+    def groups() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        up_to = np.cumsum(np.bincount(latest, minlength=256))
+        cuts = up_to[np.append(np.diff(up_to // SORTED) > 0, True)].tolist()
+        for i, j in zip([0, *cuts], cuts):
+            if i < j:
+                start = at[order[i:j]].astype(np.intp)
+                yield order[i:j], contexts[start], padded[DEPTH:][start]
 
-def _by_latest(code: np.ndarray) -> Iterator[np.ndarray]:
-    """The places of the contexts, some latest bytes at a time, in the order of these bytes.
-
-    Sorting takes several times the memory of what is sorted.
-    """
-    latest = (code >> np.uint64(56)).astype(np.uint8)
-    sizes = np.bincount(latest, minlength=256)
-    group = (np.cumsum(sizes) - sizes) // SORTED
-    for g in np.unique(group[sizes > 0]).tolist():
-        yield np.flatnonzero((group == g)[latest])
+    return groups(), sizes
 
 
-def _in_order(code: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sorts bytes by (context, byte): the order, where each new pair begins, and the contexts and keys of these pairs.
+def _keys(code: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of bytes in the order of the latest byte before them, and where each latest byte ends.
 
     A key is a context without its latest byte, and the byte after it. It names a
-    pair among those with the same latest byte.
+    pair of both among those with the same latest byte.
     """
-    latest = (code >> np.uint64(56)).astype(np.uint8)
-    order = np.argsort(latest, kind="stable")
-    keys = (code << np.uint64(8) | symbol)[order]
-    ends = np.cumsum(np.bincount(latest, minlength=256))
-    new = np.zeros(len(keys), bool)
+    return code << np.uint64(8) | symbol, np.cumsum(np.bincount((code >> np.uint64(56)).astype(np.uint8), minlength=256))
+
+
+def _in_order(code: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorts bytes, given by latest byte, by (context, byte): the order, where each new pair begins, and the contexts and keys of these pairs."""
+    keys, ends = _keys(code, symbol)
+    order, new = np.empty(len(keys), np.int64), np.ones(len(keys), bool)
     for i, j in zip([0, *ends.tolist()], ends.tolist()):
         if i < j:
             by_key = np.argsort(keys[i:j])
-            order[i:j], keys[i:j] = order[i:j][by_key], keys[i:j][by_key]
-            new[i] = True
+            order[i:j], keys[i:j] = by_key + i, keys[i:j][by_key]
             new[i + 1 : j] = keys[i + 1 : j] != keys[i : j - 1]
     first = np.flatnonzero(new)
     return order, first, code[order[first]], keys[first]
@@ -212,19 +233,27 @@ def _in_order(code: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _distinct(code: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The contexts, keys and counts of the pairs that ``_in_order`` finds, without the order, which takes most of its time."""
-    latest = (code >> np.uint64(56)).astype(np.uint8)
-    keys = (code << np.uint64(8) | symbol)[np.argsort(latest, kind="stable")]
-    sizes = np.bincount(latest, minlength=256)
-    ends = np.cumsum(sizes)
-    for i, j in zip((ends - sizes).tolist(), ends.tolist()):
-        keys[i:j].sort()
+    keys, ends = _keys(code, symbol)
     new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    new[(ends - sizes)[sizes > 0]] = True
+    for i, j in zip([0, *ends.tolist()], ends.tolist()):
+        if i < j:
+            keys[i:j].sort()
+            new[i + 1 : j] = keys[i + 1 : j] != keys[i : j - 1]
     first = np.flatnonzero(new)
     keys = keys[first]
-    latest = np.searchsorted(ends, first, "right").astype(np.uint64)
-    return latest << np.uint64(56) | keys >> np.uint64(8), keys, np.diff(np.append(first, len(new)))
+    latest = np.repeat(np.arange(256, dtype=np.uint64) << np.uint64(56), np.diff(np.searchsorted(first, ends), prepend=0))
+    return latest | keys >> np.uint64(8), keys, np.diff(np.append(first, len(new)))
+
+
+def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, and how many words each text has."""
+    hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for i, j in bt.slices(bounds):
+        some = data[bounds[i] : bounds[j]]
+        starts, ends, before = bt.word_spans(some, bounds[i : j + 1] - bounds[i])
+        hashes.append(bt.span_hashes(some, starts, ends))
+        sizes.append(np.diff(before))
+    return np.concatenate(hashes), np.concatenate(sizes)
 
 
 def _part_limits(texts: DataFrame, parts: int) -> np.ndarray:
@@ -234,7 +263,7 @@ def _part_limits(texts: DataFrame, parts: int) -> np.ndarray:
     """
 
     def limits(table: pa.Table) -> pa.Table:
-        code = _distinct(*_contexts(*bt.utf8(table.column("text")))[:2])[0]
+        code = np.concatenate([_distinct(code, symbol)[0] for _, code, symbol in _by_latest(*bt.utf8(table.column("text")))[0]])
         return pa.table({"code": code[:: max(1, len(code) // parts)].view(np.int64)})
 
     found = texts.groupBy("chunk").applyInArrow(limits, "code long").toArrow().column("code").to_numpy().view(np.uint64)
@@ -266,20 +295,22 @@ def _count(limits: np.ndarray):
             learnt = batch.column("learnt").to_numpy()
             for i, j in bt.slices(bounds, CHUNK_BYTES):
                 data, inside = raw[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i]
-                code, symbol, sizes = _contexts(data, inside)
-                more = np.repeat(learnt[i:j] - 1, sizes)
+                groups, sizes = _by_latest(data, inside)
+                more = learnt[i:j] - 1
+                more = np.repeat(more.astype(np.result_type(*map(np.min_scalar_type, (more.min(), more.max())))), sizes)
                 rows = []
-                for at in _by_latest(code):
-                    found = [_distinct(code[at], symbol[at])]
+                for at, code, symbol in groups:
+                    found = [_distinct(code, symbol)]
                     # That counts every text once; what others count more or less is added.
-                    if len(other := at[more[at] != 0]):
+                    n = more[at]
+                    if len(other := np.flatnonzero(n)):
                         order, first, heads, keys = _in_order(code[other], symbol[other])
-                        found.append((heads, keys, np.add.reduceat(more[other][order], first)))
+                        found.append((heads, keys, np.add.reduceat(n[other][order], first, dtype=np.int64)))
                     rows += [(0, p, CONTEXTS, s.stop - s.start, _pack(keys[s], n[s])) for heads, keys, n in found for p, s in _by_part(limits, heads)]
-                del code, symbol, more
-                starts, ends, before = bt.word_spans(data, inside)
-                words, which = np.unique(bt.span_hashes(data, starts, ends), return_inverse=True)
-                n = np.bincount(which, np.repeat(learnt[i:j], np.diff(before)), len(words)).astype(np.int64)
+                del groups, more
+                words, n_words = _words(data, inside)
+                words, which = np.unique(words, return_inverse=True)
+                n = np.bincount(which, np.repeat(learnt[i:j], n_words), len(words)).astype(np.int64)
                 rows += [(0, p, WORDS, len(at), _pack(words[at], n[at])) for p, at in _by_rest(words, len(limits))]
                 yield from _packed(rows).to_batches()
 
@@ -394,13 +425,12 @@ def _ask(limits: np.ndarray):
     def ask(table: pa.Table) -> pa.Table:
         chunk = table.column("chunk")[0].as_py()
         data, bounds = bt.utf8(table.column("text"))
-        code, symbol, _ = _contexts(data, bounds)
         rows = []
-        for at in _by_latest(code):
-            heads, keys, _ = _distinct(code[at], symbol[at])
+        for _, code, symbol in _by_latest(data, bounds)[0]:
+            heads, keys, _ = _distinct(code, symbol)
             rows += [(chunk, p, CONTEXTS, s.stop - s.start, _pack(keys[s])) for p, s in _by_part(limits, heads)]
-        del code, symbol
-        words = np.unique(bt.span_hashes(data, *bt.word_spans(data, bounds)[:2]))
+        words = np.sort(_words(data, bounds)[0])
+        words = words[_starts(words)]
         return _packed(rows + [(chunk, p, WORDS, len(at), _pack(words[at])) for p, at in _by_rest(words, len(limits))])
 
     return ask
@@ -422,26 +452,27 @@ def _sums(limits: np.ndarray):
 
     def sums(table: pa.Table, answers: pa.Table) -> pa.Table:
         data, bounds = bt.utf8(table.column("text"))
-        code, symbol, sizes = _contexts(data, bounds)
+        groups, sizes = _by_latest(data, bounds)
         rows = list(_rows(answers))
         # Parts follow each other as sorted contexts do.
         found = np.concatenate([_unpack(data, n, np.int64)[0] for _, _, kind, n, data in rows if kind == CONTEXTS])
-        scores, done = np.empty(len(code), np.int64), 0
-        for at in _by_latest(code):
-            order, first, *_ = _in_order(code[at], symbol[at])
+        scores, done = np.empty(sizes.sum(), np.int64), 0
+        for at, code, symbol in groups:
+            order, first, *_ = _in_order(code, symbol)
             scores[at[order]] = np.repeat(found[done : done + len(first)], np.diff(np.append(first, len(order))))
             done += len(first)
-        del code, symbol, found
-        starts, ends, before = bt.word_spans(data, bounds)
-        words, which = np.unique(bt.span_hashes(data, starts, ends), return_inverse=True)
+        del groups, found
+        words, n_words = _words(data, bounds)
+        words, which = np.unique(words, return_inverse=True)
         n = np.zeros(len(words), np.int64)
         of_part = {part: (size, packed) for _, part, kind, size, packed in rows if kind == WORDS}
         for part, at in _by_rest(words, len(limits)):
             n[at] = _unpack(of_part[part][1], of_part[part][0], np.int64)[0]
+        before = np.concatenate([[0], np.cumsum(n_words)])
         known, logs = (np.concatenate([[0], np.cumsum(x[which])])[before] for x in (n > 0, np.log10(n + 1)))
         return pa.table({
             "key": table.column("key"), "score": np.add.reduceat(scores, np.cumsum(sizes) - sizes) * STEP, "n_bytes": sizes,
-            "words": np.diff(before), "known": np.diff(known).astype(np.int64), "logs": np.diff(logs),
+            "words": n_words, "known": np.diff(known).astype(np.int64), "logs": np.diff(logs),
         })
 
     return sums

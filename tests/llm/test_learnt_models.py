@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.llm import jobs, language, language_model, quality
+from roadpulse.llm import bytetext, jobs, language, language_model, quality
 from roadpulse.llm.tables import stored
 
 from ..conftest import data_dir
@@ -97,6 +97,25 @@ def test_contexts_travel_packed_and_chunks_do_not_change_scores(spark, monkeypat
         assert (r.score, r.base_score) == pytest.approx((whole[i].score, whole[i].base_score), rel=1e-6)
 
 
+def test_words_of_many_texts_are_hashed_with_kept_tables(monkeypatch):
+    asked = []
+    power = bytetext._power
+    monkeypatch.setattr(bytetext, "_power", lambda name, base, n: asked.append(n) or power(name, base, n))
+    # Made-up texts, together longer than what is hashed at a time.
+    texts = [f"road {i} is calm " * 100 for i in range(1000)]
+    table = pa.table({"chunk": pa.array([0] * 1000, pa.int32()), "text": texts})
+    out = language_model._ask(np.arange(256, dtype=np.uint64) << np.uint64(56))(table)
+    n = sum(r["n"] for r in out.to_pylist() if r["kind"] == language_model.WORDS)
+    assert n == 1003 and 0 < max(asked) <= bytetext.SLICE_BYTES + 1 < sum(map(len, texts))
+
+
+def test_packed_columns_come_back_without_their_zero_bytes():
+    none, few, all_ = np.zeros(5000, np.int64), np.arange(5000) % 7, np.random.default_rng(1).standard_normal(5000)
+    assert [x.tolist() for x in language_model._unpack(language_model._pack(none), 5000, np.int64)] == [none.tolist()]
+    back = language_model._unpack(language_model._pack(none, few - 3, few, all_), 5000, *[np.int64] * 3, np.float64)
+    assert [x.tolist() for x in back] == [none.tolist(), (few - 3).tolist(), few.tolist(), all_.tolist()]
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(1)
     # Made-up texts: sentences are good, runs of capitals and signs are not.
